@@ -12,8 +12,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import audit, build, rules
-from forecourt.plans.suite import run_dealership_suite
+from forecourt.plans import analytics, audit, build, identity, review, rules
+from forecourt.plans.suite import dealership_checks, run_dealership_suite
 from forecourt.session import resolve_as_of
 from forecourt.sources import TableStore, load_sources, new_run_id, publish_views, row_counts
 
@@ -190,3 +190,104 @@ def mart_total_variances(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     return audit.mart_total_variances(m["fct_service_orders"], m["fct_service_line_items"])
 
+
+
+# ---------------------------------------------------------------- reports
+
+def future_dated_records(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Staged rows dated after the as-of date, per checked column."""
+    as_of = resolve_as_of(spark, as_of)
+    return analytics.future_dated_records(_models(spark, root, as_of), as_of)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.payment_reconciliation(m["stg_payments"], m["fct_sales_transactions"], m["fct_service_orders"])
+
+
+def odometer_rollbacks(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.odometer_rollbacks(_models(spark, root)["stg_service_orders"])
+
+
+def completed_without_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.completed_without_timestamp(_raw(spark, root)["raw_service_orders"])
+
+
+def duplicate_vin_groups(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_vin_groups(_models(spark, root)["dim_vehicles"])
+
+
+def exact_duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.exact_duplicate_raw_rows(_raw(spark, root))
+
+
+def dealership_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.dealership_monthly_kpis(m["mart_sales_performance"], m["mart_service_revenue"])
+
+
+def top_salespeople_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_salespeople_monthly(_models(spark, root)["mart_sales_performance"])
+
+
+def technician_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.technician_monthly_workload(_models(spark, root)["fct_service_orders"])
+
+
+def part_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.part_usage_summary(m["fct_service_line_items"], m["dim_parts"])
+
+
+def days_to_sale(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.days_to_sale(m["fct_sales_transactions"], m["dim_vehicles"])
+
+
+def lead_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lead_conversion_by_channel(_models(spark, root)["stg_leads"])
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.customer_lifetime_value(m["dim_customers"], m["fct_sales_transactions"], m["fct_service_orders"])
+
+
+def inventory_aging(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, as_of)
+    return analytics.inventory_aging(_models(spark, root, as_of)["dim_vehicles"], as_of)
+
+
+def flag_rates_by_table(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    return analytics.flag_rates_by_table(_models(spark, root, as_of))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(_models(spark, root)["fct_sales_transactions"])
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_models(spark, root)["fct_service_orders"])
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_identity_clusters(_models(spark, root)["dim_customers"])
+
+
+# ---------------------------------------------------------------- review tables
+
+def reject_report(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Every dropped raw row with its first reason, written as a quarantine table beside the marts."""
+    raw = _raw(spark, root)
+    report = review.reject_report(raw, build.build_models(raw, resolve_as_of(spark)))
+    return _publish_one(spark, "reject_report", report, warehouse)
+
+
+def raw_type_validation(spark: SparkSession, root: str) -> DataFrame:
+    return review.raw_type_validation(_raw(spark, root))
+
+
+def check_failure_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The violating rows of every check, stored for later inspection."""
+    rows = review.check_failure_rows(dealership_checks(_models(spark, root)))
+    return _publish_one(spark, "check_failure_rows", rows, warehouse)
