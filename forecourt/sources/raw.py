@@ -55,6 +55,8 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
         .option("enforceSchema", False)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
