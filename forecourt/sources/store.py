@@ -95,3 +95,44 @@ class TableStore:
         if run_id is None:
             raise FileNotFoundError(f"no published version of {table} under {self.root}")
         return self.read_version(table, run_id)
+
+    def exists(self, table: str) -> bool:
+        return self.current_run(table) is not None
+
+    def published_runs(self, table: str) -> list[str]:
+        """Every published run id of a table, oldest first."""
+        rows = (self.publications().where(F.col("table_name") == table)
+                .orderBy("published_at", "run_id").select("run_id").collect())
+        return [r["run_id"] for r in rows]
+
+    def merge(
+        self,
+        table: str,
+        changes: DataFrame,
+        keys: list[str],
+        run_id: str,
+        deletes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Upsert ``changes`` by ``keys`` (NULL equal to NULL) into a new published version.
+
+        Rows of the current version whose keys appear in ``changes`` or in
+        ``deletes`` are replaced or removed. Applying the same changes twice
+        gives the same table, so a replayed batch changes nothing.
+        """
+        if self.exists(table):
+            current = self.read(table).select(*changes.columns)
+            drop_keys = changes.select(*keys)
+            if deletes is not None:
+                drop_keys = drop_keys.unionByName(deletes.select(*keys))
+            drop_keys = drop_keys.distinct()
+            cond = None
+            for k in keys:
+                c = current[k].eqNullSafe(drop_keys[k])
+                cond = c if cond is None else cond & c
+            merged = current.join(drop_keys, cond, "left_anti").unionByName(changes)
+        else:
+            merged = changes
+        self.write(table, merged, run_id)
+        stored = self.read_version(table, run_id)
+        self.publish(run_id, {table: None})
+        return stored
