@@ -12,9 +12,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import analytics, audit, build, identity, review, rules
+from forecourt.plans import analytics, audit, build, identity, lead_scoring, review, rules
 from forecourt.plans.suite import dealership_checks, run_dealership_suite
-from forecourt.session import resolve_as_of
+from forecourt.session import reliable_checkpoint, resolve_as_of
 from forecourt.sources import TableStore, load_sources, new_run_id, publish_views, row_counts
 
 
@@ -31,7 +31,7 @@ def _publish_one(spark: SparkSession, name: str, df: DataFrame, warehouse: str |
     store = TableStore(spark, warehouse)
     run_id = new_run_id()
     store.write(name, df, run_id)
-    stored = store.read_version(name, run_id)
+    stored = store.read_version(name, run_id, df.schema)
     store.publish(run_id, {name: stored.count()})
     return stored
 
@@ -52,9 +52,16 @@ def build_marts(spark: SparkSession, root: str, as_of: date | None = None, wareh
     return counts
 
 
-def run_quality_suite(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
-    """Every check's failing-row count and status (pass, warn or error)."""
-    return run_dealership_suite(_models(spark, root, as_of))
+def run_quality_suite(
+    spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Every check's failing-row count and status (pass, warn or error).
+
+    The models are written once as an unpublished run and checked from there.
+    """
+    store = TableStore(spark, warehouse)
+    models = build.materialize_models(_raw(spark, root), store, resolve_as_of(spark, as_of), new_run_id())
+    return run_dealership_suite(models)
 
 
 def full_build(spark: SparkSession, root: str, as_of: date | None = None, warehouse: str | None = None) -> DataFrame:
@@ -291,3 +298,14 @@ def check_failure_rows(spark: SparkSession, root: str, warehouse: str | None = N
     """The violating rows of every check, stored for later inspection."""
     rows = review.check_failure_rows(dealership_checks(_models(spark, root)))
     return _publish_one(spark, "check_failure_rows", rows, warehouse)
+
+
+# ---------------------------------------------------------------- lead scoring
+
+def lead_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the lead conversion model on earlier leads and score every lead."""
+    m = _models(spark, root)
+    feats = lead_scoring.lead_features(m["stg_leads"], m["stg_sales_transactions"], m["stg_service_orders"])
+    feats = reliable_checkpoint(feats)
+    model = lead_scoring.train_lead_model(feats)
+    return lead_scoring.score_leads(model, feats)

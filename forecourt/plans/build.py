@@ -114,7 +114,7 @@ def _write_layer(store: TableStore, run_id: str, tables: Mapping[str, DataFrame]
         futures = {name: pool.submit(store.write, name, df, run_id) for name, df in tables.items()}
         for f in futures.values():
             f.result()
-    return {name: store.read_version(name, run_id) for name in tables}
+    return {name: store.read_version(name, run_id, df.schema) for name, df in tables.items()}
 
 
 def write_marts(
@@ -133,6 +133,21 @@ def write_marts(
     return models, stored
 
 
+def materialize_models(raw: Mapping[str, DataFrame], store: TableStore, as_of: date, run_id: str) -> Models:
+    """Write all 25 models of one run (unpublished) and return them as stored tables.
+
+    Checks read every model several times; reading each stored model once
+    per check is far cheaper than recomputing its lineage each time.
+    """
+    layers = (STAGING_MODELS, INTERMEDIATE_MODELS + DIMENSIONS, FACTS, ROLLUPS)
+    models = Models(raw, as_of)
+    stored: dict[str, DataFrame] = {}
+    for layer in layers:
+        stored.update(_write_layer(store, run_id, {name: models[name] for name in layer}))
+        models = Models(raw, as_of, stored)
+    return models
+
+
 def staging_views(models: Models) -> dict[str, DataFrame]:
     return {name: models[name] for name in STAGING_MODELS + INTERMEDIATE_MODELS}
 
@@ -169,7 +184,8 @@ def full_build(
     Returns (published, check report with a ``published`` column).
     """
     run_id = run_id or new_run_id()
-    models, stored = write_marts(raw, store, as_of, run_id)
+    models = materialize_models(raw, store, as_of, run_id)
+    stored = {name: models[name] for name in MARTS}
     publish_views(staging_views(models))
     report_rows = run_dealership_suite(models).orderBy("check_order").collect()
     blocked = any(r["status"] == "error" for r in report_rows)

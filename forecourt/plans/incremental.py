@@ -189,15 +189,17 @@ def refresh_marts(
     stored: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
         store.write(name, models[name], run_id)
-        stored[name] = store.read_version(name, run_id)
+        stored[name] = store.read_version(name, run_id, models[name].schema)
     stored_models = Models(models.raw, as_of, {**{n: models[n] for n in ("stg_sales_transactions",
                                                                        "stg_service_orders",
                                                                        "stg_service_line_items")}, **stored})
     touched = _orders_to_refresh(store, models, batch)
     stored.update(refresh_service_chain(store, stored_models, touched, run_id))
-    store.write("fct_sales_transactions", stored_models["fct_sales_transactions"], run_id)
-    stored["fct_sales_transactions"] = store.read_version("fct_sales_transactions", run_id)
-    store.write("mart_sales_performance", mm.mart_sales_performance(stored["fct_sales_transactions"]), run_id)
-    stored["mart_sales_performance"] = store.read_version("mart_sales_performance", run_id)
+    sales = stored_models["fct_sales_transactions"]
+    store.write("fct_sales_transactions", sales, run_id)
+    stored["fct_sales_transactions"] = store.read_version("fct_sales_transactions", run_id, sales.schema)
+    perf = mm.mart_sales_performance(stored["fct_sales_transactions"])
+    store.write("mart_sales_performance", perf, run_id)
+    stored["mart_sales_performance"] = store.read_version("mart_sales_performance", run_id, perf.schema)
     store.publish(run_id, {name: None for name in DIMENSIONS + ("fct_sales_transactions", "mart_sales_performance")})
     return stored

@@ -60,8 +60,10 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def read_version(self, table: str, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.version_path(table, run_id))
+    def read_version(self, table: str, run_id: str, schema=None) -> DataFrame:
+        """One stored version; passing the known schema skips the schema-inference job."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.version_path(table, run_id))
 
     def publish(self, run_id: str, row_counts: Mapping[str, int | None]) -> None:
         """Make the run's tables current in one committed append."""
@@ -133,6 +135,6 @@ class TableStore:
         else:
             merged = changes
         self.write(table, merged, run_id)
-        stored = self.read_version(table, run_id)
+        stored = self.read_version(table, run_id, merged.schema)
         self.publish(run_id, {table: None})
         return stored
