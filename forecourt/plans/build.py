@@ -46,6 +46,7 @@ class Models(Mapping[str, DataFrame]):
         self.raw = raw
         self.as_of = as_of
         self._built: dict[str, DataFrame] = dict(overrides or {})
+        self._given = set(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
@@ -54,6 +55,15 @@ class Models(Mapping[str, DataFrame]):
             self._built[name] = _BUILDERS[name](self)
         return self._built[name]
 
+    def keys_of(self, dimension: str, staged: str) -> DataFrame:
+        """The rows whose keys a dimension holds: the stored dimension when there is one, else its staging model.
+
+        A dimension has exactly one row per staged row, so for existence tests
+        the staged model gives the same keys without computing the
+        dimension's flags and canonical ids.
+        """
+        return self._built[dimension] if dimension in self._given else self[staged]
+
     def __iter__(self):
         return iter(ALL_MODELS)
 
@@ -89,13 +99,16 @@ _BUILDERS = {
     "dim_vehicles": lambda m: mm.dim_vehicles(m["stg_vehicles"], m["stg_sales_transactions"]),
     "dim_parts": lambda m: mm.dim_parts(m["stg_parts"]),
     "fct_sales_transactions": lambda m: mm.fct_sales_transactions(
-        m["stg_sales_transactions"], m["dim_customers"], m["dim_vehicles"]
+        m["stg_sales_transactions"], m.keys_of("dim_customers", "stg_customers"),
+        m.keys_of("dim_vehicles", "stg_vehicles"),
     ),
     "fct_service_line_items": lambda m: mm.fct_service_line_items(
-        m["stg_service_line_items"], m["stg_service_orders"], m["dim_technicians"], m["dim_parts"]
+        m["stg_service_line_items"], m["stg_service_orders"], m.keys_of("dim_technicians", "stg_technicians"),
+        m.keys_of("dim_parts", "stg_parts"),
     ),
     "fct_service_orders": lambda m: mm.fct_service_orders(
-        m["stg_service_orders"], m["dim_technicians"], mm.priced_lines(m["stg_service_line_items"])
+        m["stg_service_orders"], m.keys_of("dim_technicians", "stg_technicians"),
+        mm.priced_lines(m["stg_service_line_items"]),
     ),
     "mart_sales_performance": lambda m: mm.mart_sales_performance(m["fct_sales_transactions"]),
     "mart_service_revenue": lambda m: mm.mart_service_revenue(m["fct_service_orders"]),
