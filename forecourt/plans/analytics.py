@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt import functions as fx
 from forecourt.functions.money import cents, exact_mean, money_sum
 from forecourt.operators import null_safe_lookup
+from forecourt.operators.sequence import previous_in_sequence
 from forecourt.plans.rules import payment_totals, with_reference_total
 from forecourt.quality.checks import future_predicate
 
@@ -124,15 +125,18 @@ def payment_reconciliation(stg_payments: DataFrame, fct_sales: DataFrame, fct_or
 
 
 def odometer_rollbacks(stg_service_orders: DataFrame) -> DataFrame:
-    """Orders whose odometer reads lower than the vehicle's previous order (by start, then id)."""
+    """Orders whose odometer reads lower than the vehicle's previous order (by start, then id).
+
+    The previous order is found per vehicle and month of start, then stitched
+    across months, so a vehicle with a very long history is not one task.
+    """
     orders = stg_service_orders.where(F.col("vehicle_id").isNotNull()).select(
         "service_order_id", "vehicle_id", "started_at", "odometer_reading"
     )
-    w = Window.partitionBy("vehicle_id").orderBy(F.col("started_at").asc_nulls_last(), "service_order_id")
-    with_prev = orders.select(
-        "*",
-        F.lag("service_order_id").over(w).alias("previous_service_order_id"),
-        F.lag("odometer_reading").over(w).alias("previous_odometer_reading"),
+    with_prev = previous_in_sequence(
+        orders, "vehicle_id", ["started_at", "service_order_id"],
+        {"service_order_id": "previous_service_order_id", "odometer_reading": "previous_odometer_reading"},
+        F.trunc(F.col("started_at").cast("date"), "month"),
     )
     return with_prev.where(F.col("odometer_reading") < F.col("previous_odometer_reading"))
 

@@ -18,9 +18,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sequence import running_sums
+
 NUMERIC_FEATURES = ["has_campaign", "campaign_words", "known_customer", "prior_purchases", "prior_service_visits",
                     "lead_month_of_year"]
 # Share of the labelled leads, by creation time, used for training.
@@ -49,13 +51,12 @@ def lead_features(stg_leads: DataFrame, stg_sales: DataFrame, stg_orders: DataFr
             F.lit(None).cast("long").alias("lead_id"), F.lit(0).alias("purchase"), F.lit(1).alias("visit")))
         .where(F.col("customer_id").isNotNull() & F.col("t").isNotNull())
     )
-    # Events strictly before the lead: at equal times the lead sorts first.
-    w = (Window.partitionBy("customer_id").orderBy("t", "kind", "lead_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    history = timeline.select(
-        "lead_id", "kind", F.sum("purchase").over(w).alias("prior_purchases"),
-        F.sum("visit").over(w).alias("prior_service_visits"),
-    ).where(F.col("kind") == 0).drop("kind")
+    # Events strictly before the lead: at equal times the lead sorts first,
+    # and its own row adds nothing. Sums run per customer and month.
+    history = running_sums(
+        timeline.withColumn("__seq", F.monotonically_increasing_id()), "customer_id", ["t", "kind", "__seq"],
+        {"purchase": "prior_purchases", "visit": "prior_service_visits"}, F.trunc(F.col("t").cast("date"), "month"),
+    ).where(F.col("kind") == 0).select("lead_id", "prior_purchases", "prior_service_visits")
     feats = leads.join(history, "lead_id", "left")
     return feats.select(
         "lead_id", "customer_id", "created_at",

@@ -86,3 +86,40 @@ def test_identity_clusters_follow_phone_email_and_address(spark):
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
            for r in customer_identity_clusters(spark.createDataFrame(rows, cols)).collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1)}
+
+
+def test_previous_in_sequence_matches_a_plain_window(spark):
+    from datetime import datetime
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from forecourt.operators.sequence import previous_in_sequence
+
+    # made up for the test: one hot key over many months, ties in time, a NULL time and a lone key
+    rows = [(1, i, datetime(2023 + (i % 3), 1 + (i % 12), 1 + (i % 27), i % 24), 1000 - i) for i in range(300)]
+    rows += [(1, 900, datetime(2023, 1, 1, 0), 5), (1, 901, None, 7), (2, 950, datetime(2024, 5, 5), 10)]
+    df = spark.createDataFrame(rows, "k long, id long, t timestamp_ntz, v int")
+    got = previous_in_sequence(df, "k", ["t", "id"], {"id": "prev_id", "v": "prev_v"},
+                               F.trunc(F.col("t").cast("date"), "month"))
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), "id")
+    want = df.select("*", F.lag("id").over(w).alias("prev_id"), F.lag("v").over(w).alias("prev_v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_running_sums_match_a_plain_window(spark):
+    from datetime import datetime
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from forecourt.operators.sequence import running_sums
+
+    # made up for the test: a hot key spread over months and a second key
+    rows = [(1, i, datetime(2023 + (i % 2), 1 + (i % 12), 1 + (i % 20)), i % 3) for i in range(200)]
+    rows += [(2, 500, datetime(2024, 1, 1), 4), (2, 501, datetime(2024, 3, 1), 6)]
+    df = spark.createDataFrame(rows, "k long, id long, t timestamp_ntz, v int")
+    got = running_sums(df, "k", ["t", "id"], {"v": "run_v"}, F.trunc(F.col("t").cast("date"), "month"))
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("*", F.sum("v").over(w).alias("run_v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
