@@ -309,3 +309,17 @@ def lead_conversion_model(spark: SparkSession, root: str) -> DataFrame:
     feats = reliable_checkpoint(feats)
     model = lead_scoring.train_lead_model(feats)
     return lead_scoring.score_leads(model, feats)
+
+
+def vehicle_gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.vehicle_gross_margin(m["fct_sales_transactions"], m["dim_vehicles"])
+
+
+def payment_aging(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return analytics.payment_aging(m["stg_payments"], m["fct_sales_transactions"], m["fct_service_orders"])
+
+
+def technician_rework_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.technician_rework_rate(_models(spark, root)["fct_service_orders"])

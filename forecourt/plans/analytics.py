@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecourt import functions as fx
 from forecourt.functions.money import cents, exact_mean, money_sum
 from forecourt.operators import null_safe_lookup
-from forecourt.operators.sequence import previous_in_sequence
+from forecourt.operators.sequence import previous_in_sequence, running_sums
 from forecourt.plans.rules import payment_totals, with_reference_total
 from forecourt.quality.checks import future_predicate
 
@@ -311,3 +311,81 @@ def approx_order_value_quantiles(fct_orders: DataFrame) -> DataFrame:
     return completed.groupBy("dealership_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("__q")).select(
         "dealership_id", "orders", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
     )
+
+
+def vehicle_gross_margin(fct_sales: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
+    """Completed sales against vehicle cost per month, dealership and make; loss sales counted."""
+    completed = fct_sales.where(F.col("sale_status") == COMPLETED).select("vehicle_id", "dealership_id", "sale_date",
+                                                                           "sale_price")
+    joined = completed.join(dim_vehicles.select("vehicle_id", "make", "cost"), "vehicle_id")
+    has_cost = F.col("cost").isNotNull()
+    return joined.groupBy(fx.month_start("sale_date").alias("sale_month"), "dealership_id", "make").agg(
+        F.count(F.lit(1)).alias("sales"),
+        money_sum("sale_price").cast("double").alias("revenue"),
+        money_sum("cost").cast("double").alias("vehicle_cost"),
+        F.sum(F.when(has_cost, cents("sale_price") - cents("cost"))).cast("double").alias("gross_margin"),
+        F.count_if(F.col("sale_price") < F.col("cost")).cast("long").alias("loss_sales"),
+    )
+
+
+def payment_aging(stg_payments: DataFrame, fct_sales: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Days from each completed sale or service order to the day its payments first cover its total.
+
+    Payments are summed per reference and day before the running total, and
+    running totals are split by month, so a heavily paid reference is not one
+    sorted task. References never covered stay ``open``.
+    """
+    refs = (
+        fct_sales.where(F.col("sale_status") == COMPLETED).select(
+            F.lit("sale").alias("reference_type"), F.col("transaction_id").alias("reference_id"),
+            F.col("sale_date").alias("reference_date"), F.col("sale_price").alias("reference_total"))
+        .unionByName(fct_orders.where(F.col("status") == COMPLETED).select(
+            F.lit("service").alias("reference_type"), F.col("service_order_id").alias("reference_id"),
+            F.col("completed_at").cast("date").alias("reference_date"),
+            F.col("total_amount").alias("reference_total")))
+    )
+    daily = stg_payments.where(F.col("payment_date").isNotNull()).groupBy(
+        "reference_type", "reference_id", "payment_date").agg(money_sum("amount").alias("paid_on_day"))
+    daily = daily.join(refs.select("reference_type", "reference_id"), ["reference_type", "reference_id"], "left_semi")
+    keyed = daily.withColumn("__ref", F.struct("reference_type", "reference_id"))
+    running = running_sums(
+        keyed.withColumn("paid_on_day", F.coalesce(F.col("paid_on_day"), F.lit(0).cast("decimal(28,2)"))),
+        "__ref", ["payment_date"], {"paid_on_day": "paid_to_date"}, F.trunc("payment_date", "month"),
+    )
+    totals = refs.select("reference_type", "reference_id", cents("reference_total").alias("__total"))
+    covered = running.join(totals, ["reference_type", "reference_id"]).where(
+        F.col("paid_to_date") >= F.col("__total") - F.lit(CENT).cast("decimal(18,2)"))
+    first_cover = covered.groupBy("reference_type", "reference_id").agg(
+        F.min("payment_date").alias("paid_in_full_date"))
+    paid = daily.groupBy("reference_type", "reference_id").agg(F.sum("paid_on_day").alias("__paid"))
+    out = refs.join(paid, ["reference_type", "reference_id"], "left").join(
+        first_cover, ["reference_type", "reference_id"], "left")
+    return out.select(
+        "reference_type", "reference_id", "reference_date", "reference_total",
+        F.coalesce(F.col("__paid"), F.lit(0).cast("decimal(38,2)")).cast("double").alias("total_paid"),
+        "paid_in_full_date",
+        F.datediff("paid_in_full_date", "reference_date").alias("days_to_paid"),
+        F.when(F.col("paid_in_full_date").isNotNull(), F.lit("paid")).otherwise(F.lit("open")).alias("status"),
+    )
+
+
+REWORK_DAYS = 30
+
+
+def technician_rework_rate(fct_orders: DataFrame) -> DataFrame:
+    """Per technician and month, completed orders followed on the same vehicle by another order within 30 days."""
+    orders = fct_orders.where(F.col("vehicle_id").isNotNull() & F.col("started_at").isNotNull()).select(
+        "service_order_id", "vehicle_id", "technician_id", "started_at", "status",
+        (-F.unix_micros(F.col("started_at").cast("timestamp"))).alias("__desc_t"),
+        (-F.col("service_order_id")).alias("__desc_id"),
+    )
+    month_index = F.year("started_at") * 12 + F.month("started_at")
+    with_next = previous_in_sequence(
+        orders, "vehicle_id", ["__desc_t", "__desc_id"], {"started_at": "next_started_at"}, -month_index,
+    )
+    done = with_next.where(F.col("status") == COMPLETED)
+    rework = F.col("next_started_at").isNotNull() & (
+        F.col("next_started_at") <= F.col("started_at") + F.expr(f"INTERVAL {REWORK_DAYS} DAYS"))
+    agg = done.groupBy(fx.month_start("started_at").alias("service_month"), "technician_id").agg(
+        F.count(F.lit(1)).alias("completed_orders"), F.count_if(rework).cast("long").alias("reworked_orders"))
+    return agg.withColumn("rework_rate", F.col("reworked_orders") / F.col("completed_orders"))
