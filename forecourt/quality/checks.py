@@ -133,7 +133,7 @@ def run_checks(checks: Iterable[Check]) -> DataFrame:
 
     Row-level checks of one model become one aggregate; every other check is
     a count over its violations. All counts are unioned into one query, so
-    only the small report ever reaches the driver.
+    only the small report ever reaches the Spark driver.
     """
     checks = list(checks)
     order = {c.name: i for i, c in enumerate(checks)}
