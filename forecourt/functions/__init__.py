@@ -18,6 +18,7 @@ from forecourt.functions.cleaning import (
     title_case,
     to_date,
     to_timestamp,
+    to_temporal,
     to_timestamp_lenient,
 )
 from forecourt.functions.money import (
@@ -58,6 +59,7 @@ __all__ = [
     "title_case",
     "to_date",
     "to_money",
+    "to_temporal",
     "to_timestamp",
     "to_timestamp_lenient",
 ]

@@ -156,3 +156,14 @@ def month_start(c) -> Column:
 def month_start_timestamp(c) -> Column:
     """Midnight of the first day of the month, as a timestamp without zone."""
     return month_start(c).cast("timestamp_ntz")
+
+
+def to_temporal(c, type_: str = "timestamp", strict: bool = True) -> Column:
+    """Cast text to ``date`` or ``timestamp`` (without zone).
+
+    Strict casts fail the job on bad text; the lenient timestamp accepts only
+    a full date with an optional time and gives NULL otherwise.
+    """
+    if type_ == "date":
+        return to_date(c) if strict else F.when(as_col(c).rlike(FULL_TIMESTAMP_PATTERN), as_col(c).try_cast("date"))
+    return to_timestamp(c) if strict else to_timestamp_lenient(c)

@@ -16,6 +16,7 @@ from forecourt.operators.keys import (
     keyed_lookup,
     null_orphans,
     null_safe_lookup,
+    repair_interval,
     resolve_polymorphic,
 )
 from forecourt.operators.preview import preview
@@ -44,6 +45,7 @@ __all__ = [
     "null_safe_lookup",
     "preview",
     "reconcile_totals",
+    "repair_interval",
     "recompute_total",
     "resolve_polymorphic",
     "sum_by_key",

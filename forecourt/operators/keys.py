@@ -110,3 +110,13 @@ def null_safe_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         cond = c if cond is None else cond & c
     out = df.join(renamed, cond, how)
     return out.drop(*[f"__lk_{k}" for k in keys])
+
+
+def repair_interval(df: DataFrame, start: str, end: str, flag: str) -> DataFrame:
+    """NULL an interval end that precedes its start, and flag the row.
+
+    The flag is computed from the original values and is NULL when either
+    side is NULL; an end equal to the start is kept.
+    """
+    before = F.col(end) < F.col(start)
+    return df.withColumns({flag: before, end: F.when(before, F.lit(None)).otherwise(F.col(end))})

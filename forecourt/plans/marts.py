@@ -24,6 +24,7 @@ from forecourt.operators import (
     null_orphans,
     reconcile_totals,
     recompute_total,
+    repair_interval,
 )
 
 # Cleaned contact fields that link staged customers as likely duplicates.
@@ -169,12 +170,9 @@ def fct_service_orders(
     totals, and the staged form skips a join.
     """
     orders = drop_orphans(stg_service_orders, "technician_id", dim_technicians, "technician_id")
-    anomaly = F.col("completed_at") < F.col("started_at")
-    orders = orders.select(
+    orders = repair_interval(orders, "started_at", "completed_at", "has_timestamp_anomaly").select(
         "service_order_id", "vehicle_id", "customer_id", "technician_id", "dealership_id", "started_at",
-        F.when(anomaly, F.lit(None)).otherwise(F.col("completed_at")).alias("completed_at"),
-        anomaly.alias("has_timestamp_anomaly"),
-        "odometer_reading", "status", "total_amount",
+        "completed_at", "has_timestamp_anomaly", "odometer_reading", "status", "total_amount",
     )
     return recompute_total(
         orders, service_lines.select("service_order_id", "line_total", "is_valid_line"), "service_order_id",
