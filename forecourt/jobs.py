@@ -296,7 +296,9 @@ def raw_type_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def check_failure_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The violating rows of every check, stored for later inspection."""
-    rows = review.check_failure_rows(dealership_checks(_models(spark, root)))
+    store = TableStore(spark, warehouse)
+    models = build.materialize_models(_raw(spark, root), store, resolve_as_of(spark), new_run_id())
+    rows = review.check_failure_rows(dealership_checks(models))
     return _publish_one(spark, "check_failure_rows", rows, warehouse)
 
 
