@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 _SPREAD_BUCKETS = 1 << 20
 
 
-def _spread_key(df: DataFrame, fk: str) -> Column:
-    """The key, or for NULL keys a row-hash value in a range no real key is matched from."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+def _spread_key(df: DataFrame, fk: str, spread_by: Sequence[str] | None) -> Column:
+    """The key, or for NULL keys a row-hash value in a range no real key is matched from.
+
+    The hash is deterministic, so a recomputed task sends every row to the
+    same partition again.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or df.columns)])
     return F.coalesce(F.col(fk), F.lit(-1) - F.pmod(row_hash, F.lit(_SPREAD_BUCKETS)))
 
 
-def keyed_lookup(df: DataFrame, lookup: DataFrame, fk: str, key: str, how: str = "left") -> DataFrame:
+def keyed_lookup(
+    df: DataFrame, lookup: DataFrame, fk: str, key: str, how: str = "left", spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Join ``lookup`` (unique in ``key``) to ``df`` on ``df[fk] == lookup[key]``.
 
-    NULL foreign keys are spread over partitions and never match.
+    NULL foreign keys are spread over partitions by a hash of ``spread_by``
+    (the row's id, when there is one; all columns otherwise) and never match.
     """
     tmp = "__spread_key"
     lk = "__lookup_key"
     right = lookup.withColumnRenamed(key, lk)
-    left = df.withColumn(tmp, _spread_key(df, fk))
+    left = df.withColumn(tmp, _spread_key(df, fk, spread_by))
     cond = (left[tmp] == right[lk]) & left[fk].isNotNull()
     return left.join(right, cond, how).drop(tmp)
 
@@ -50,18 +57,22 @@ def cascade_drop(
     return drop_orphans(child, fk, kept_parents, parent_pk)
 
 
-def null_orphans(df: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def null_orphans(
+    df: DataFrame, fk: str, parent: DataFrame, pk: str, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Keep every row, but NULL an optional key that has no parent."""
     cols = df.columns
     keys = parent.select(F.col(pk).alias("__parent_key")).distinct()
-    joined = keyed_lookup(df, keys, fk, "__parent_key")
+    joined = keyed_lookup(df, keys, fk, "__parent_key", spread_by=spread_by)
     return joined.select(*[F.col("__lookup_key").alias(fk) if c == fk else F.col(c) for c in cols])
 
 
-def flag_exists(df: DataFrame, fk: str, other: DataFrame, other_key: str, flag: str) -> DataFrame:
+def flag_exists(
+    df: DataFrame, fk: str, other: DataFrame, other_key: str, flag: str, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Add a never-NULL flag: does ``other`` have at least one row with this key."""
     keys = other.select(F.col(other_key).alias("__exists_key")).distinct().withColumn("__exists", F.lit(True))
-    joined = keyed_lookup(df, keys, fk, "__exists_key")
+    joined = keyed_lookup(df, keys, fk, "__exists_key", spread_by=spread_by)
     return joined.withColumn(flag, F.coalesce(F.col("__exists"), F.lit(False))).drop("__exists", "__lookup_key")
 
 

@@ -56,7 +56,7 @@ def int_service_order_totals(stg_service_orders: DataFrame, stg_service_line_ite
 
 def _with_sale_status(stg_vehicles: DataFrame, stg_sales_transactions: DataFrame) -> DataFrame:
     completed = stg_sales_transactions.where(F.col("sale_status") == COMPLETED)
-    flagged = flag_exists(stg_vehicles, "vehicle_id", completed, "vehicle_id", "__has_sale")
+    flagged = flag_exists(stg_vehicles, "vehicle_id", completed, "vehicle_id", "__has_sale", spread_by=["vehicle_id"])
     corrected, matches = fx.correct_status(F.col("status"), F.col("__has_sale"))
     return flagged.withColumn("__actual_status", corrected).withColumn("__status_matches", matches)
 
@@ -137,7 +137,8 @@ def fct_sales_transactions(
     booked = dedupe_keep_first(priced, SALE_BOOKING_KEYS, ["transaction_id"])
     known = drop_orphans(booked, "customer_id", dim_customers, "customer_id")
     known = drop_orphans(known, "vehicle_id", dim_vehicles, "vehicle_id")
-    return null_orphans(known, "trade_in_vehicle_id", dim_vehicles, "vehicle_id").select(*cols)
+    return null_orphans(known, "trade_in_vehicle_id", dim_vehicles, "vehicle_id",
+                        spread_by=["transaction_id"]).select(*cols)
 
 
 def priced_lines(stg_service_line_items: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def fct_service_line_items(
         stg_service_line_items, "service_order_id", stg_service_orders, "service_order_id", "technician_id",
         dim_technicians, "technician_id",
     )
-    kept = null_orphans(kept, "part_id", dim_parts, "part_id")
+    kept = null_orphans(kept, "part_id", dim_parts, "part_id", spread_by=["line_item_id"])
     return priced_lines(kept)
 
 
