@@ -50,8 +50,8 @@ def round_money(c) -> Column:
 
 
 def cents_exact(c) -> Column:
-    """A double as a decimal with enough places to round it to cents afterwards."""
-    return as_col(c).cast("decimal(20,6)")
+    """A double as a decimal holding its shortest decimal form, to round to cents afterwards."""
+    return as_col(c).cast("decimal(38,18)")
 
 
 def line_amount(quantity, unit_price) -> Column:

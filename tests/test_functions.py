@@ -109,3 +109,7 @@ def test_cleaning_is_idempotent(spark):
                        (fx.title_case, [" HONDA"])]:
         once = apply(spark, fn, values)
         assert apply(spark, fn, once) == once
+
+
+def test_round_money_does_not_round_twice(spark):
+    assert apply(spark, fx.round_money, [1.0049999999, 123456.785, -2.5e-3], "double") == [1.0, 123456.79, -0.0]
