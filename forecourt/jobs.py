@@ -131,69 +131,84 @@ mart_service_revenue = _mart("mart_service_revenue")
 # ---------------------------------------------------------------- business rules
 
 def line_total_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Warn: staged lines whose recorded total is more than a cent from quantity times price."""
     return rules.line_total_drift(_models(spark, root)["stg_service_line_items"])
 
 
 def orphaned_sale_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Error: sales-fact rows whose vehicle is not in the vehicle dimension."""
     m = _models(spark, root)
     return rules.orphaned_sale_vehicles(m["fct_sales_transactions"], m["dim_vehicles"])
 
 
 def sales_before_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    """Error: sales dated strictly before their vehicle's acquisition."""
     m = _models(spark, root)
     return rules.sales_before_acquisition(m["fct_sales_transactions"], m["dim_vehicles"])
 
 
 def overpaid_references(spark: SparkSession, root: str) -> DataFrame:
+    """Warn: sales or service orders paid more than 50 above their mart total."""
     m = _models(spark, root)
     return rules.overpaid_references(m["stg_payments"], m["fct_sales_transactions"], m["fct_service_orders"])
 
 
 def completed_before_started(spark: SparkSession, root: str) -> DataFrame:
+    """Error: service-fact orders completed before they started."""
     return rules.completed_before_started(_models(spark, root)["fct_service_orders"])
 
 
 def unreconciled_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Error: fact orders more than a cent from the sum of their valid lines."""
     m = _models(spark, root)
     return rules.unreconciled_order_totals(m["fct_service_orders"], m["fct_service_line_items"])
 
 
 def salvage_listed_as_certified(spark: SparkSession, root: str) -> DataFrame:
+    """Warn: in-stock certified vehicles with a salvage title."""
     return rules.salvage_listed_as_certified(_models(spark, root)["dim_vehicles"])
 
 
 def vehicles_sold_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Error: vehicles with more than one completed sale."""
     return rules.vehicles_sold_twice(_models(spark, root)["fct_sales_transactions"])
 
 
 # ---------------------------------------------------------------- audit previews
 
 def raw_phone_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: the eight lowest-id raw customer phones as typed."""
     return audit.raw_phone_sample(_raw(spark, root)["raw_customers"])
 
 
 def raw_state_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: up to twelve distinct raw state spellings."""
     return audit.raw_state_variants(_raw(spark, root)["raw_customers"])
 
 
 def raw_duplicate_vins(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: up to five raw VINs on more than one row."""
     return audit.raw_duplicate_vins(_raw(spark, root)["raw_vehicles"])
 
 
 def raw_total_variances(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: up to five raw orders whose total disagrees with their raw lines."""
     raw = _raw(spark, root)
     return audit.raw_total_variances(raw["raw_service_orders"], raw["raw_service_line_items"])
 
 
 def clean_phone_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: the eight lowest-id cleaned customer phones."""
     return audit.clean_phone_sample(_models(spark, root)["dim_customers"])
 
 
 def clean_state_values(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: up to twelve distinct cleaned customer states."""
     return audit.clean_state_values(_models(spark, root)["dim_customers"])
 
 
 def mart_total_variances(spark: SparkSession, root: str) -> DataFrame:
+    """Audit: up to five fact orders still unreconciled after repair."""
     m = _models(spark, root)
     return audit.mart_total_variances(m["fct_service_orders"], m["fct_service_line_items"])
 
@@ -208,76 +223,93 @@ def future_dated_records(spark: SparkSession, root: str, as_of: date | None = No
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every paid sale or order as matched, overpaid, underpaid or unknown_reference."""
     m = _models(spark, root)
     return analytics.payment_reconciliation(m["stg_payments"], m["fct_sales_transactions"], m["fct_service_orders"])
 
 
 def odometer_rollbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Service orders reading a lower odometer than the vehicle's previous order."""
     return analytics.odometer_rollbacks(_models(spark, root)["stg_service_orders"])
 
 
 def completed_without_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Completed service orders without a usable completion time."""
     return analytics.completed_without_timestamp(_raw(spark, root)["raw_service_orders"])
 
 
 def duplicate_vin_groups(spark: SparkSession, root: str) -> DataFrame:
+    """VINs shared by several vehicles in the dimension, with their ids."""
     return analytics.duplicate_vin_groups(_models(spark, root)["dim_vehicles"])
 
 
 def exact_duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw customers, vehicles and sales repeating another row in all but the id."""
     return analytics.exact_duplicate_raw_rows(_raw(spark, root))
 
 
 def dealership_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly completed sales and service revenue per dealership."""
     m = _models(spark, root)
     return analytics.dealership_monthly_kpis(m["mart_sales_performance"], m["mart_service_revenue"])
 
 
 def top_salespeople_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The three best salespeople by revenue per dealership and month, ties kept."""
     return analytics.top_salespeople_monthly(_models(spark, root)["mart_sales_performance"])
 
 
 def technician_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders, revenue and mean repair hours per technician and month."""
     return analytics.technician_monthly_workload(_models(spark, root)["fct_service_orders"])
 
 
 def part_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, quantity and revenue per part on valid service lines."""
     m = _models(spark, root)
     return analytics.part_usage_summary(m["fct_service_line_items"], m["dim_parts"])
 
 
 def days_to_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest days from acquisition to completed sale per dealership and make."""
     m = _models(spark, root)
     return analytics.days_to_sale(m["fct_sales_transactions"], m["dim_vehicles"])
 
 
 def lead_conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly leads and conversion rate per cleaned source channel."""
     return analytics.lead_conversion_by_channel(_models(spark, root)["stg_leads"])
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales and service revenue per canonical customer."""
     m = _models(spark, root)
     return analytics.customer_lifetime_value(m["dim_customers"], m["fct_sales_transactions"], m["fct_service_orders"])
 
 
 def inventory_aging(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """In-stock vehicles per dealership and make with mean and oldest age."""
     as_of = resolve_as_of(spark, as_of)
     return analytics.inventory_aging(_models(spark, root, as_of)["dim_vehicles"], as_of)
 
 
 def flag_rates_by_table(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """True, false and NULL counts of every quality flag on the models."""
     return analytics.flag_rates_by_table(_models(spark, root, as_of))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-estimated distinct buying customers per month and dealership."""
     return analytics.approx_distinct_customers_by_month(_models(spark, root)["fct_sales_transactions"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of completed order value per dealership."""
     return analytics.approx_order_value_quantiles(_models(spark, root)["fct_service_orders"])
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customers linked through shared phone, email or full address, as clusters."""
     return identity.customer_identity_clusters(_models(spark, root)["dim_customers"])
 
 
@@ -291,6 +323,7 @@ def reject_report(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def raw_type_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values a strict staging conversion would reject."""
     return review.raw_type_validation(_raw(spark, root))
 
 
@@ -314,14 +347,17 @@ def lead_conversion_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales against vehicle cost per month, dealership and make."""
     m = _models(spark, root)
     return analytics.vehicle_gross_margin(m["fct_sales_transactions"], m["dim_vehicles"])
 
 
 def payment_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each completed sale or order to the day its payments cover it."""
     m = _models(spark, root)
     return analytics.payment_aging(m["stg_payments"], m["fct_sales_transactions"], m["fct_service_orders"])
 
 
 def technician_rework_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per technician and month, completed orders followed by a revisit within 30 days."""
     return analytics.technician_rework_rate(_models(spark, root)["fct_service_orders"])
