@@ -7,6 +7,7 @@ from forecourt.functions.cleaning import (
     clean_phone,
     clean_state,
     digits_only,
+    epoch_micros,
     extract_integer,
     is_plausible_age,
     is_valid_email,
@@ -41,6 +42,7 @@ __all__ = [
     "clean_state",
     "correct_status",
     "digits_only",
+    "epoch_micros",
     "exact_mean",
     "extract_integer",
     "is_plausible_age",

@@ -167,3 +167,9 @@ def to_temporal(c, type_: str = "timestamp", strict: bool = True) -> Column:
     if type_ == "date":
         return to_date(c) if strict else F.when(as_col(c).rlike(FULL_TIMESTAMP_PATTERN), as_col(c).try_cast("date"))
     return to_timestamp(c) if strict else to_timestamp_lenient(c)
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without zone, with no time-zone conversion."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, as_col(c).cast("timestamp_ntz"))

@@ -376,7 +376,7 @@ def technician_rework_rate(fct_orders: DataFrame) -> DataFrame:
     """Per technician and month, completed orders followed on the same vehicle by another order within 30 days."""
     orders = fct_orders.where(F.col("vehicle_id").isNotNull() & F.col("started_at").isNotNull()).select(
         "service_order_id", "vehicle_id", "technician_id", "started_at", "status",
-        (-F.unix_micros(F.col("started_at").cast("timestamp"))).alias("__desc_t"),
+        (-fx.epoch_micros("started_at")).alias("__desc_t"),
         (-F.col("service_order_id")).alias("__desc_id"),
     )
     month_index = F.year("started_at") * 12 + F.month("started_at")

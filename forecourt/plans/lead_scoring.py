@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions import epoch_micros
 from forecourt.operators.sequence import running_sums
 
 NUMERIC_FEATURES = ["has_campaign", "campaign_words", "known_customer", "prior_purchases", "prior_service_visits",
@@ -84,10 +85,10 @@ def _pipeline() -> Pipeline:
 def train_lead_model(features: DataFrame) -> LeadModel:
     """Fit on the earlier labelled leads; report the area under ROC on the later ones."""
     labelled = features.where(F.col("label").isNotNull() & F.col("created_at").isNotNull())
-    ts = labelled.select(F.unix_micros(F.col("created_at").cast("timestamp")).alias("us"))
+    ts = labelled.select(epoch_micros("created_at").alias("us"))
     q = ts.approxQuantile("us", [TRAIN_SHARE], 0.001)
     cutoff = q[0] if q else None
-    us = F.unix_micros(F.col("created_at").cast("timestamp"))
+    us = epoch_micros("created_at")
     train = labelled if cutoff is None else labelled.where(us <= cutoff)
     test = labelled if cutoff is None else labelled.where(us > cutoff)
     model = _pipeline().fit(train)
@@ -99,7 +100,7 @@ def train_lead_model(features: DataFrame) -> LeadModel:
 
 def score_leads(lead_model: LeadModel, features: DataFrame) -> DataFrame:
     """Every lead with its conversion probability and whether it was in the training window."""
-    us = F.unix_micros(F.col("created_at").cast("timestamp"))
+    us = epoch_micros("created_at")
     scored = lead_model.model.transform(features)
     in_training = F.col("label").isNotNull() & (us <= F.lit(lead_model.cutoff)) if lead_model.cutoff is not None \
         else F.col("label").isNotNull()

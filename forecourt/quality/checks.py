@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,8 +103,8 @@ def check_valid_phone_format(df: DataFrame, col: str, table: str, severity: str
 
 def future_predicate(col: str, as_of: date) -> Column:
     """Later than midnight at the start of ``as_of``."""
-    midnight = datetime(as_of.year, as_of.month, as_of.day)
-    return F.col(col).cast("timestamp_ntz") > F.lit(midnight).cast("timestamp_ntz")
+    midnight = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return F.col(col).cast("timestamp_ntz") > midnight
 
 
 def check_no_future_date(df: DataFrame, col: str, as_of: date, table: str, severity: str = ERROR,
