@@ -96,3 +96,18 @@ def test_csv_round_trip(spark, scratch_dir, data_dir):
     back = read_raw_csv(spark, f"{scratch_dir}/csv/raw_customers", RAW_SCHEMAS["raw_customers"])
     norm = lambda df: sorted(tuple("" if v is None else v for v in r) for r in df.collect())
     assert norm(back) == norm(src)
+
+
+def test_models_from_csv_sources_equal_parquet(spark, scratch_dir, data_dir):
+    from forecourt.plans.build import build_models
+    from forecourt.sources import RAW_TABLES
+
+    parquet = load_sources(spark, f"{data_dir}/sf0.001")
+    for name in RAW_TABLES:
+        (parquet[name].write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(f"{scratch_dir}/csv/{name}.csv"))
+    csv = load_sources(spark, f"{scratch_dir}/csv", fmt="csv")
+    for name in ["fct_service_orders", "mart_sales_performance"]:
+        a = build_models(parquet, AS_OF)[name].collect()
+        b = build_models(csv, AS_OF)[name].collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b)), name
