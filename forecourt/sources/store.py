@@ -2,8 +2,8 @@
 
 Each run writes its tables into fresh directories ``<root>/<table>/v_<run_id>``
 and never touches earlier versions. A run becomes visible only when it is
-published: one small append to the ``<root>/_publications`` log, committed as a
-single file. Readers take the latest published version, so a failed or
+published: one small file in its own folder under ``<root>/_publications``,
+committed as a single job. Readers take the latest published version, so a failed or
 unpublished run never leaves a partial table behind.
 """
 
@@ -66,16 +66,21 @@ class TableStore:
         return reader.parquet(self.version_path(table, run_id))
 
     def publish(self, run_id: str, row_counts: Mapping[str, int | None]) -> None:
-        """Make the run's tables current in one committed append."""
+        """Make the run's tables current in one committed write.
+
+        Each publication is its own folder, so concurrent publishers never
+        share a commit; an unfinished one holds only hidden files, which
+        readers skip.
+        """
         now = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()) + f".{time.time_ns() % 1_000_000_000:09d}"
         rows = [(name, run_id, None if n is None else int(n), now) for name, n in row_counts.items()]
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-        log.write.mode("append").parquet(f"{self.root}/{PUBLICATIONS}")
+        log.write.mode("errorifexists").parquet(f"{self.root}/{PUBLICATIONS}/p_{uuid.uuid4().hex}")
 
     def publications(self) -> DataFrame:
         path = f"{self.root}/{PUBLICATIONS}"
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(path)
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
         except Exception:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 

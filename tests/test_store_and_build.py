@@ -111,3 +111,12 @@ def test_models_from_csv_sources_equal_parquet(spark, scratch_dir, data_dir):
         a = build_models(parquet, AS_OF)[name].collect()
         b = build_models(csv, AS_OF)[name].collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b)), name
+
+
+def test_concurrent_publications_all_land(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = TableStore(spark, f"{scratch_dir}/marts")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda i: store.publish(f"run{i}", {"t": i}), range(8)))
+    assert sorted(store.published_runs("t")) == sorted(f"run{i}" for i in range(8))
