@@ -33,6 +33,18 @@ BATCH_MARKER = "_raw_batch"
 ATTEMPT_SEP = "~"
 SERVICE_MARTS = ("fct_service_line_items", "fct_service_orders", "mart_service_revenue")
 
+# Raw tables each rebuilt mart depends on; a mart whose sources got no rows keeps its published version.
+MART_SOURCES = {
+    "dim_dealerships": ("raw_dealerships",),
+    "dim_salespeople": ("raw_salespeople",),
+    "dim_technicians": ("raw_technicians",),
+    "dim_customers": ("raw_customers",),
+    "dim_vehicles": ("raw_vehicles", "raw_sales_transactions"),
+    "dim_parts": ("raw_parts",),
+    "fct_sales_transactions": ("raw_sales_transactions", "raw_customers", "raw_vehicles"),
+    "mart_sales_performance": ("raw_sales_transactions", "raw_customers", "raw_vehicles"),
+}
+
 
 def _ledger_table(name: str) -> str:
     return f"_ledger_{name}"
@@ -181,25 +193,38 @@ def refresh_marts(
 ) -> dict[str, DataFrame]:
     """Bring all eleven marts up to date after one batch; returns the stored marts."""
     ledger.append(batch_id, batch)
-    if all(batch_done(store, name, batch_id) for name in ("mart_sales_performance", "mart_service_revenue")):
+    if batch_done(store, "_refreshed", batch_id):
         return {name: store.read(name) for name in MARTS}
     run_id = attempt_id(batch_id)
     batch = {k: batch.get(k, spark.createDataFrame([], RAW_SCHEMAS[k])) for k in RAW_SCHEMAS}
+    arrived = {t for t in RAW_TABLES if batch[t].limit(1).count()}
+    stale = {name for name, sources in MART_SOURCES.items()
+             if not store.exists(name) or arrived.intersection(sources)}
     models = Models(ledger.raw(), as_of)
     stored: dict[str, DataFrame] = {}
     for name in DIMENSIONS:
-        store.write(name, models[name], run_id)
-        stored[name] = store.read_version(name, run_id, models[name].schema)
+        if name in stale:
+            store.write(name, models[name], run_id)
+            stored[name] = store.read_version(name, run_id, models[name].schema)
+        else:
+            stored[name] = store.read(name)
     stored_models = Models(models.raw, as_of, {**{n: models[n] for n in ("stg_sales_transactions",
                                                                        "stg_service_orders",
                                                                        "stg_service_line_items")}, **stored})
     touched = _orders_to_refresh(store, models, batch)
-    stored.update(refresh_service_chain(store, stored_models, touched, run_id))
-    sales = stored_models["fct_sales_transactions"]
-    store.write("fct_sales_transactions", sales, run_id)
-    stored["fct_sales_transactions"] = store.read_version("fct_sales_transactions", run_id, sales.schema)
-    perf = mm.mart_sales_performance(stored["fct_sales_transactions"])
-    store.write("mart_sales_performance", perf, run_id)
-    stored["mart_sales_performance"] = store.read_version("mart_sales_performance", run_id, perf.schema)
-    store.publish(run_id, {name: None for name in DIMENSIONS + ("fct_sales_transactions", "mart_sales_performance")})
+    if arrived.intersection(("raw_service_orders", "raw_service_line_items", "raw_technicians", "raw_parts")) \
+            or not store.exists("mart_service_revenue"):
+        stored.update(refresh_service_chain(store, stored_models, touched, run_id))
+    else:
+        stored.update({name: store.read(name) for name in SERVICE_MARTS})
+    for name in ("fct_sales_transactions", "mart_sales_performance"):
+        if name in stale:
+            df = (stored_models["fct_sales_transactions"] if name == "fct_sales_transactions"
+                  else mm.mart_sales_performance(stored["fct_sales_transactions"]))
+            store.write(name, df, run_id)
+            stored[name] = store.read_version(name, run_id, df.schema)
+        else:
+            stored[name] = store.read(name)
+    rebuilt = [n for n in MART_SOURCES if n in stale]
+    store.publish(run_id, {name: None for name in rebuilt} | {"_refreshed": None})
     return stored

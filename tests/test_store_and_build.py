@@ -120,3 +120,28 @@ def test_concurrent_publications_all_land(spark, scratch_dir):
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(lambda i: store.publish(f"run{i}", {"t": i}), range(8)))
     assert sorted(store.published_runs("t")) == sorted(f"run{i}" for i in range(8))
+
+
+def test_incremental_refresh_with_partial_batches_equals_full_build(spark, scratch_dir):
+    from forecourt.plans.build import build_models
+    from forecourt.plans.incremental import RawLedger, refresh_marts
+    from forecourt.sources import RAW_SCHEMAS
+
+    first = clean_dataset(spark)
+    # made up for the test: a late line for the existing order, then a batch holding only a payment
+    late_line = {"raw_service_line_items": spark.createDataFrame(
+        [(12, 1, None, "labor", "extra work", 1, 30.0, 30.0)], RAW_SCHEMAS["raw_service_line_items"])}
+    payment_only = {"raw_payments": spark.createDataFrame(
+        [(3, "service", 1, "2024-03-02", 30.0, "card")], RAW_SCHEMAS["raw_payments"])}
+    store = TableStore(spark, f"{scratch_dir}/incremental")
+    ledger = RawLedger(store)
+    for i, batch in enumerate([first, late_line, payment_only]):
+        refresh_marts(spark, store, ledger, f"b{i}", batch, AS_OF)
+    refresh_marts(spark, store, ledger, "b1", late_line, AS_OF)
+    union = {name: first[name].unionByName(late_line.get(name, first[name].limit(0)))
+             .unionByName(payment_only.get(name, first[name].limit(0))) for name in first}
+    full = build_models(union, AS_OF)
+    for name in MARTS:
+        got = sorted(map(tuple, store.read(name).select(*full[name].columns).collect()))
+        assert got == sorted(map(tuple, full[name].collect())), name
+    assert store.read("fct_service_orders").first().total_amount == 48.0
