@@ -9,6 +9,8 @@ from forecourt.functions.cleaning import (
     digits_only,
     epoch_micros,
     extract_integer,
+    is_full_timestamp_text,
+    is_iso_date_text,
     is_plausible_age,
     is_valid_email,
     month_start,
@@ -45,6 +47,8 @@ __all__ = [
     "epoch_micros",
     "exact_mean",
     "extract_integer",
+    "is_full_timestamp_text",
+    "is_iso_date_text",
     "is_plausible_age",
     "is_valid_email",
     "is_valid_pricing",

@@ -34,6 +34,9 @@ FULL_TIMESTAMP_PATTERN = (
     "([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?\\z"
 )
 
+# An ISO calendar date, YYYY-MM-DD.
+ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+
 # Letters followed by digits, the shape that gets a hyphen in a part number.
 _PART_NUMBER_SHAPE = "^([A-Z]+)([0-9]+)\\z"
 
@@ -132,14 +135,31 @@ def nullable_id(c) -> Column:
     return F.nullif(as_col(c), F.lit("")).cast("long")
 
 
+def is_iso_date_text(c) -> Column:
+    """Text that is a real ISO date (YYYY-MM-DD); NULL for NULL."""
+    col = as_col(c)
+    return col.rlike(ISO_DATE_PATTERN) & col.try_cast("date").isNotNull()
+
+
+def is_full_timestamp_text(c) -> Column:
+    """Text that is a real date with an optional time of up to six fractional digits; NULL for NULL."""
+    col = as_col(c)
+    return col.rlike(FULL_TIMESTAMP_PATTERN) & col.try_cast("timestamp_ntz").isNotNull()
+
+
 def to_date(c) -> Column:
-    """Strict date cast: text that is not a date fails the job."""
-    return as_col(c).cast("date")
+    """Strict ISO date: text that is not YYYY-MM-DD or not a real date fails the job; NULL stays NULL."""
+    col = as_col(c)
+    bad = F.raise_error(F.concat(F.lit("not an ISO date: "), col))
+    return F.when(col.isNull(), F.lit(None).cast("date")).when(is_iso_date_text(col), col.cast("date")).otherwise(bad)
 
 
 def to_timestamp(c) -> Column:
-    """Strict timestamp (without zone) cast."""
-    return as_col(c).cast("timestamp_ntz")
+    """Strict timestamp without zone: text that is not a full date and time fails the job; NULL stays NULL."""
+    col = as_col(c)
+    bad = F.raise_error(F.concat(F.lit("not a timestamp: "), col))
+    return (F.when(col.isNull(), F.lit(None).cast("timestamp_ntz"))
+            .when(is_full_timestamp_text(col), col.cast("timestamp_ntz")).otherwise(bad))
 
 
 def to_timestamp_lenient(c) -> Column:

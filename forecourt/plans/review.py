@@ -81,11 +81,11 @@ def reject_report(raw: dict[str, DataFrame], models) -> DataFrame:
 
 
 def _date_fails(c: str) -> Column:
-    return F.col(c).isNotNull() & F.col(c).try_cast("date").isNull()
+    return F.col(c).isNotNull() & ~fx.is_iso_date_text(c)
 
 
 def _timestamp_fails(c: str) -> Column:
-    return F.col(c).isNotNull() & F.col(c).try_cast("timestamp_ntz").isNull()
+    return F.col(c).isNotNull() & ~fx.is_full_timestamp_text(c)
 
 
 def _id_fails(c: str) -> Column:

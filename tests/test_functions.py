@@ -113,3 +113,33 @@ def test_cleaning_is_idempotent(spark):
 
 def test_round_money_does_not_round_twice(spark):
     assert apply(spark, fx.round_money, [1.0049999999, 123456.785, -2.5e-3], "double") == [1.0, 123456.79, -0.0]
+
+
+def test_strict_dates_and_times(spark):
+    assert apply(spark, fx.to_date, ["2024-03-05", None]) == [date(2024, 3, 5), None]
+    assert apply(spark, fx.to_timestamp, ["2024-03-05 10:11:12", "2024-03-05", None]) == [
+        datetime(2024, 3, 5, 10, 11, 12), datetime(2024, 3, 5), None]
+    for bad in ["2024", "2024-3-5", "2024-02-30", "05/03/2024"]:
+        with pytest.raises(Exception):
+            apply(spark, fx.to_date, [bad])
+    for bad in ["2024-03", "soon", "2024-03-05 25:00:00"]:
+        with pytest.raises(Exception):
+            apply(spark, fx.to_timestamp, [bad])
+
+
+def test_type_validation_flags_what_staging_rejects(spark):
+    from forecourt.plans.review import raw_type_validation
+    from scenario import raw_tables
+
+    # made-up rows: one good and one bad value per checked column
+    raw = raw_tables(spark,
+                     raw_salespeople=[(1, 1, "A", "B", None, None, "2020-01-01"), (2, 1, "A", "B", None, None, "2020")],
+                     raw_vehicles=[(1, None, None, None, None, None, None, "12 mi", None, "2024-01-01", None, None, None,
+                                    None, None),
+                                   (2, None, None, None, None, None, None, "n/a", None, "2024-1-1", None, None, None,
+                                    None, None)],
+                     raw_leads=[(1, "", None, None, "2024-01-01 10:00:00", None), (2, "x1", None, None, "2024-01", None)])
+    got = sorted((r.table_name, r.record_id, r.column_name) for r in raw_type_validation(raw).collect())
+    assert got == [("raw_leads", 2, "created_at"), ("raw_leads", 2, "customer_id"),
+                   ("raw_salespeople", 2, "hire_date"), ("raw_vehicles", 2, "acquisition_date"),
+                   ("raw_vehicles", 2, "mileage")]
