@@ -361,3 +361,17 @@ def payment_aging(spark: SparkSession, root: str) -> DataFrame:
 def technician_rework_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per technician and month, completed orders followed by a revisit within 30 days."""
     return analytics.technician_rework_rate(_models(spark, root)["fct_service_orders"])
+
+
+def parts_reorder_report(spark: SparkSession, root: str) -> DataFrame:
+    """Parts whose stock on hand is below their average monthly use on valid service lines."""
+    m = _models(spark, root)
+    return analytics.parts_reorder_report(m["fct_service_line_items"], m["fct_service_orders"], m["dim_parts"])
+
+
+def customer_churn_risk(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Customers with service history but no visit or purchase in the twelve months before the as-of date."""
+    as_of = resolve_as_of(spark, as_of)
+    m = _models(spark, root, as_of)
+    return analytics.customer_churn_risk(m["dim_customers"], m["fct_sales_transactions"], m["fct_service_orders"],
+                                         as_of)

@@ -389,3 +389,50 @@ def technician_rework_rate(fct_orders: DataFrame) -> DataFrame:
     agg = done.groupBy(fx.month_start("started_at").alias("service_month"), "technician_id").agg(
         F.count(F.lit(1)).alias("completed_orders"), F.count_if(rework).cast("long").alias("reworked_orders"))
     return agg.withColumn("rework_rate", F.col("reworked_orders") / F.col("completed_orders"))
+
+
+def parts_reorder_report(fct_lines: DataFrame, fct_orders: DataFrame, dim_parts: DataFrame) -> DataFrame:
+    """Parts whose stock on hand is below their average monthly use on valid service lines.
+
+    Monthly use is the part's valid-line quantity over the number of months
+    with any service order (a scalar subquery, computed once); usage is
+    aggregated per part before the join to the catalogue, so a part on a
+    large share of the lines is one partial sum.
+    """
+    months = fct_orders.select(fx.month_start("started_at").alias("m")).where(F.col("m").isNotNull()) \
+        .agg(F.count_distinct("m")).scalar()
+    kept_orders = fct_orders.select("service_order_id")
+    usage = (fct_lines.where(F.col("is_valid_line") & F.col("part_id").isNotNull())
+             .join(kept_orders, "service_order_id", "left_semi")
+             .groupBy("part_id").agg(F.sum("quantity").cast("long").alias("total_quantity")))
+    parts = dim_parts.select("part_id", "part_number", "dealership_id", "quantity_on_hand")
+    avg_use = F.col("total_quantity").cast("decimal(38,0)") / months
+    out = usage.join(parts, "part_id").withColumn("avg_monthly_use", F.round(avg_use, 2).cast("double"))
+    return out.where(F.col("quantity_on_hand") < avg_use).select(
+        "part_id", "part_number", "dealership_id", "quantity_on_hand", "total_quantity", "avg_monthly_use",
+        F.round(avg_use - F.col("quantity_on_hand"), 2).cast("double").alias("shortfall"),
+    )
+
+
+CHURN_MONTHS = 12
+
+
+def customer_churn_risk(
+    dim_customers: DataFrame, fct_sales: DataFrame, fct_orders: DataFrame, as_of: date
+) -> DataFrame:
+    """Customers with past service visits and no visit or completed purchase in the 12 months before ``as_of``."""
+    visits = fct_orders.where(F.col("started_at").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("service_visits"),
+        F.max("started_at").alias("last_visit"),
+        F.max_by("dealership_id", F.struct("started_at", "service_order_id")).alias("last_dealership_id"),
+    )
+    purchases = fct_sales.where(F.col("sale_status") == COMPLETED).groupBy("customer_id").agg(
+        F.max("sale_date").alias("last_purchase"))
+    cutoff = F.add_months(F.lit(as_of), -CHURN_MONTHS)
+    joined = (dim_customers.select("customer_id").join(visits, "customer_id")
+              .join(purchases, "customer_id", "left"))
+    last_activity = F.greatest(F.col("last_visit").cast("date"), F.col("last_purchase"))
+    return joined.where(last_activity < cutoff).select(
+        "customer_id", "last_dealership_id", "service_visits", F.col("last_visit").cast("date").alias("last_visit"),
+        "last_purchase",
+    )
