@@ -14,6 +14,7 @@ SKEWED_QUERIES = [
     "dim_customers", "int_customer_dedup", "stg_customers", "dim_vehicles", "fct_sales_transactions",
     "fct_service_line_items", "fct_service_orders", "part_usage_summary", "odometer_rollbacks",
     "customer_identity_clusters", "payment_reconciliation", "technician_rework_rate", "reject_report",
+    "parts_reorder_report", "customer_churn_risk", "payment_aging", "vehicle_gross_margin",
 ]
 
 
