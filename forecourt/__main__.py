@@ -17,11 +17,13 @@ from forecourt import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="forecourt", description="Run a dealership data job on Spark.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("raw", help="folder holding raw_<table>.parquet")

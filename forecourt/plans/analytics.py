@@ -176,6 +176,7 @@ def exact_duplicate_rows(raw: DataFrame, table: str, id_col: str) -> DataFrame:
 
 
 def exact_duplicate_raw_rows(raw: dict[str, DataFrame]) -> DataFrame:
+    """Exact repeats (all columns but the id) in raw customers, vehicles and sales."""
     return _union([
         exact_duplicate_rows(raw["raw_customers"], "raw_customers", "customer_id"),
         exact_duplicate_rows(raw["raw_vehicles"], "raw_vehicles", "vehicle_id"),
@@ -215,6 +216,7 @@ def top_salespeople_monthly(mart_sales: DataFrame, top: int = 3) -> DataFrame:
 
 
 def technician_monthly_workload(fct_orders: DataFrame) -> DataFrame:
+    """Completed orders, exact revenue and mean repair hours per technician and month of start."""
     completed = fct_orders.where(F.col("status") == COMPLETED)
     hours = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("completed_at")) / F.lit(3_600_000_000.0)
     return completed.groupBy(fx.month_start("started_at").alias("service_month"), "technician_id").agg(
@@ -237,6 +239,7 @@ def part_usage_summary(fct_lines: DataFrame, dim_parts: DataFrame) -> DataFrame:
 
 
 def days_to_sale(fct_sales: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
+    """Completed sales per dealership and make: count, mean and longest days from acquisition to sale."""
     completed = fct_sales.where(F.col("sale_status") == COMPLETED).select("vehicle_id", "dealership_id", "sale_date")
     vehicles = dim_vehicles.select("vehicle_id", "make", "acquisition_date")
     days = F.datediff("sale_date", "acquisition_date")
@@ -283,6 +286,7 @@ def customer_lifetime_value(dim_customers: DataFrame, fct_sales: DataFrame, fct_
 
 
 def inventory_aging(dim_vehicles: DataFrame, as_of: date) -> DataFrame:
+    """In-stock vehicles per dealership and make: count, mean age in days and oldest acquisition."""
     stock = dim_vehicles.where((F.col("status") == "in_stock") & F.col("acquisition_date").isNotNull())
     age = F.datediff(F.lit(as_of), F.col("acquisition_date"))
     return stock.groupBy("dealership_id", "make").agg(

@@ -15,6 +15,7 @@ VARIANCE_SAMPLE = 5
 
 
 def raw_phone_sample(raw_customers: DataFrame) -> DataFrame:
+    """The eight lowest-id raw customer phones, as typed."""
     return preview(raw_customers.select("customer_id", "phone"), PHONE_SAMPLE, ["customer_id"])
 
 
@@ -24,11 +25,13 @@ def raw_state_variants(raw_customers: DataFrame) -> DataFrame:
 
 
 def raw_duplicate_vins(raw_vehicles: DataFrame) -> DataFrame:
+    """Up to five raw VINs on more than one row, most repeated first."""
     dups = duplicate_keys(raw_vehicles, ["vin"], "row_count")
     return preview(dups, VARIANCE_SAMPLE, [F.col("row_count").desc(), F.col("vin").asc_nulls_last()])
 
 
 def raw_total_variances(raw_service_orders: DataFrame, raw_service_line_items: DataFrame) -> DataFrame:
+    """Up to five raw orders whose recorded total is more than a cent from their raw lines."""
     sums = sum_by_key(raw_service_line_items, "service_order_id", "line_total", "__line_sum")
     joined = raw_service_orders.select("service_order_id", "total_amount").join(sums, "service_order_id")
     diff = cents("total_amount") - F.col("__line_sum")
@@ -44,14 +47,17 @@ def raw_total_variances(raw_service_orders: DataFrame, raw_service_line_items: D
 
 
 def clean_phone_sample(dim_customers: DataFrame) -> DataFrame:
+    """The eight lowest-id cleaned customer phones."""
     return preview(dim_customers.select("customer_id", "phone"), PHONE_SAMPLE, ["customer_id"])
 
 
 def clean_state_values(dim_customers: DataFrame) -> DataFrame:
+    """Up to twelve distinct cleaned customer states in byte order, NULL last."""
     return preview(dim_customers.select("state").distinct(), STATE_SAMPLE, ["state"])
 
 
 def mart_total_variances(fct_service_orders: DataFrame, fct_service_line_items: DataFrame) -> DataFrame:
+    """Up to five fact orders still unreconciled after repair, largest variance first."""
     off = unreconciled_order_totals(fct_service_orders, fct_service_line_items)
     diff = F.round(cents("total_amount") - cents("line_item_sum"), 2)
     off = off.withColumn("__variance", diff)

@@ -162,15 +162,18 @@ def materialize_models(raw: Mapping[str, DataFrame], store: TableStore, as_of: d
 
 
 def staging_views(models: Models) -> dict[str, DataFrame]:
+    """The staging and intermediate models, to publish as temp views."""
     return {name: models[name] for name in STAGING_MODELS + INTERMEDIATE_MODELS}
 
 
 def mart_counts(stored: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of the stored marts, computed in one job."""
     rows = row_counts({name: stored[name] for name in MARTS}).collect()
     return {r["table_name"]: r["row_count"] for r in rows}
 
 
 def counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """A table_name / row_count DataFrame from a mapping."""
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "table_name string, row_count bigint")
 
 

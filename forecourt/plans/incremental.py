@@ -60,6 +60,7 @@ def _batch_of(run_id: str) -> str:
 
 
 def batch_done(store: TableStore, table: str, batch_id: str) -> bool:
+    """Whether some attempt at ``batch_id`` has published ``table``."""
     return any(_batch_of(r) == batch_id for r in store.published_runs(table))
 
 

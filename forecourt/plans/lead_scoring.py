@@ -32,6 +32,7 @@ TRAIN_SHARE = 0.8
 
 @dataclass
 class LeadModel:
+    """A fitted lead pipeline, its training cut-off and its held-out AUC."""
     model: PipelineModel
     cutoff: object
     holdout_auc: float | None

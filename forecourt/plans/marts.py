@@ -37,6 +37,7 @@ COMPLETED = "completed"
 # ---------------------------------------------------------------- intermediate
 
 def int_customer_dedup(stg_customers: DataFrame) -> DataFrame:
+    """Each staged customer with the lowest id of its (phone, address, city, zip) group."""
     linked = assign_canonical_id(
         stg_customers.select("customer_id", *CUSTOMER_MATCH_KEYS),
         "customer_id",
@@ -62,6 +63,7 @@ def _with_sale_status(stg_vehicles: DataFrame, stg_sales_transactions: DataFrame
 
 
 def int_vehicle_sale_status(stg_vehicles: DataFrame, stg_sales_transactions: DataFrame) -> DataFrame:
+    """Each staged vehicle's recorded status, corrected status and whether they agree."""
     v = _with_sale_status(stg_vehicles.select("vehicle_id", "status"), stg_sales_transactions)
     return v.select(
         "vehicle_id",
@@ -74,24 +76,28 @@ def int_vehicle_sale_status(stg_vehicles: DataFrame, stg_sales_transactions: Dat
 # ---------------------------------------------------------------- dimensions
 
 def dim_dealerships(stg_dealerships: DataFrame) -> DataFrame:
+    """The dealership dimension: staged dealerships as they are."""
     return stg_dealerships.select(
         "dealership_id", "dealership_name", "address", "city", "state", "zip", "phone", "region"
     )
 
 
 def dim_salespeople(stg_salespeople: DataFrame) -> DataFrame:
+    """The salesperson dimension: staged salespeople as they are."""
     return stg_salespeople.select(
         "salesperson_id", "dealership_id", "first_name", "last_name", "email", "phone", "hire_date"
     )
 
 
 def dim_technicians(stg_technicians: DataFrame) -> DataFrame:
+    """The technician dimension: staged technicians as they are."""
     return stg_technicians.select(
         "technician_id", "dealership_id", "first_name", "last_name", "certification_level", "hire_date"
     )
 
 
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
+    """Staged customers with canonical id and likely-duplicate flag; email is the cleaned one."""
     linked = assign_canonical_id(
         stg_customers, "customer_id", CUSTOMER_MATCH_KEYS,
         canonical="canonical_customer_id", flag="is_likely_duplicate",
@@ -104,6 +110,7 @@ def dim_customers(stg_customers: DataFrame) -> DataFrame:
 
 
 def dim_vehicles(stg_vehicles: DataFrame, stg_sales_transactions: DataFrame) -> DataFrame:
+    """Staged vehicles with corrected status, pricing flag and duplicate-VIN flag."""
     v = _with_sale_status(stg_vehicles, stg_sales_transactions)
     v = flag_duplicates(v, ["vin"], "is_duplicate_vin")
     return v.select(
@@ -119,6 +126,7 @@ def dim_vehicles(stg_vehicles: DataFrame, stg_sales_transactions: DataFrame) ->
 
 
 def dim_parts(stg_parts: DataFrame) -> DataFrame:
+    """Staged parts with pricing and stock validity flags."""
     return stg_parts.select(
         "*",
         fx.is_valid_pricing("unit_cost", "unit_price").alias("is_valid_pricing"),
@@ -184,6 +192,7 @@ def fct_service_orders(
 # ---------------------------------------------------------------- rollups
 
 def mart_sales_performance(fct_sales_transactions: DataFrame) -> DataFrame:
+    """Completed sales per month, dealership and salesperson: count, revenue, mean price."""
     completed = fct_sales_transactions.where(F.col("sale_status") == COMPLETED)
     return monthly_rollup(
         completed, fx.month_start("sale_date"), "sale_month", ["dealership_id", "salesperson_id"], "sale_price",
@@ -192,6 +201,7 @@ def mart_sales_performance(fct_sales_transactions: DataFrame) -> DataFrame:
 
 
 def mart_service_revenue(fct_service_orders: DataFrame) -> DataFrame:
+    """Completed orders per month of start and dealership: count, revenue, mean value."""
     completed = fct_service_orders.where(F.col("status") == COMPLETED)
     return monthly_rollup(
         completed, fx.month_start_timestamp("started_at"), "service_month", ["dealership_id"], "total_amount",

@@ -38,12 +38,14 @@ def line_total_drift(stg_service_line_items: DataFrame) -> DataFrame:
 
 
 def orphaned_sale_vehicles(fct_sales_transactions: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
+    """Sales-fact rows whose vehicle id (NULL included) is not in the vehicle dimension."""
     return find_orphans(
         fct_sales_transactions.select("transaction_id", "vehicle_id"), "vehicle_id", dim_vehicles, "vehicle_id"
     )
 
 
 def sales_before_acquisition(fct_sales_transactions: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
+    """Sales dated strictly before their vehicle's acquisition date."""
     sales = fct_sales_transactions.select("transaction_id", "vehicle_id", "sale_date")
     vehicles = dim_vehicles.select("vehicle_id", "acquisition_date")
     return (
@@ -88,6 +90,7 @@ def overpaid_references(
 
 
 def completed_before_started(fct_service_orders: DataFrame) -> DataFrame:
+    """Fact orders whose completion precedes their start."""
     return fct_service_orders.where(F.col("completed_at") < F.col("started_at")).select(
         "service_order_id", "started_at", "completed_at"
     )
@@ -105,11 +108,13 @@ def unreconciled_order_totals(fct_service_orders: DataFrame, fct_service_line_it
 
 
 def salvage_listed_as_certified(dim_vehicles: DataFrame) -> DataFrame:
+    """In-stock certified vehicles carrying a salvage title."""
     cond = (F.col("title_status") == "salvage") & (F.col("condition") == "certified") & (F.col("status") == "in_stock")
     return dim_vehicles.where(cond).select("vehicle_id", "title_status", "condition", "status")
 
 
 def vehicles_sold_twice(fct_sales_transactions: DataFrame) -> DataFrame:
+    """Vehicle ids with more than one completed sale in the sales fact."""
     completed = fct_sales_transactions.where(F.col("sale_status") == COMPLETED)
     return (
         completed.groupBy("vehicle_id")

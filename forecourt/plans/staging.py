@@ -28,6 +28,7 @@ VEHICLE_REENTRY_KEYS = ["vin", "make", "model", "model_year", "acquisition_date"
 
 
 def stg_dealerships(raw: DataFrame) -> DataFrame:
+    """Raw dealerships with name renamed and state and phone cleaned."""
     return raw.select(
         "dealership_id",
         F.col("name").alias("dealership_name"),
@@ -41,6 +42,7 @@ def stg_dealerships(raw: DataFrame) -> DataFrame:
 
 
 def stg_salespeople(raw: DataFrame) -> DataFrame:
+    """Raw salespeople with phone cleaned and hire date parsed strictly."""
     return raw.select(
         "salesperson_id",
         "dealership_id",
@@ -53,6 +55,7 @@ def stg_salespeople(raw: DataFrame) -> DataFrame:
 
 
 def stg_technicians(raw: DataFrame) -> DataFrame:
+    """Raw technicians with hire date parsed strictly."""
     return raw.select(
         "technician_id",
         "dealership_id",
@@ -86,6 +89,7 @@ def stg_customers(raw: DataFrame, as_of: date) -> DataFrame:
 
 
 def stg_leads(raw: DataFrame) -> DataFrame:
+    """Raw leads with nullable customer id, cleaned channel and strict creation time."""
     return raw.select(
         "lead_id",
         fx.nullable_id("customer_id").alias("customer_id"),
@@ -119,6 +123,7 @@ def stg_vehicles(raw: DataFrame) -> DataFrame:
 
 
 def stg_sales_transactions(raw: DataFrame) -> DataFrame:
+    """Raw sales with strict sale date, nullable trade-in id and cleaned financing type."""
     return raw.select(
         "transaction_id",
         "vehicle_id",
@@ -134,6 +139,7 @@ def stg_sales_transactions(raw: DataFrame) -> DataFrame:
 
 
 def stg_parts(raw: DataFrame) -> DataFrame:
+    """Raw parts with one canonical part-number format."""
     return raw.select(
         "part_id",
         fx.clean_part_number("part_number").alias("part_number"),
@@ -147,6 +153,7 @@ def stg_parts(raw: DataFrame) -> DataFrame:
 
 
 def stg_service_orders(raw: DataFrame) -> DataFrame:
+    """Raw orders with nullable vehicle id, strict start and lenient completion time."""
     return raw.select(
         "service_order_id",
         fx.nullable_id("vehicle_id").alias("vehicle_id"),
@@ -162,6 +169,7 @@ def stg_service_orders(raw: DataFrame) -> DataFrame:
 
 
 def stg_service_line_items(raw: DataFrame) -> DataFrame:
+    """Raw lines with nullable part id and cleaned line type; recorded totals kept."""
     return raw.select(
         "line_item_id",
         "service_order_id",
@@ -175,6 +183,7 @@ def stg_service_line_items(raw: DataFrame) -> DataFrame:
 
 
 def stg_payments(raw: DataFrame) -> DataFrame:
+    """Raw payments with payment date parsed strictly."""
     return raw.select(
         "payment_id",
         "reference_type",

@@ -55,6 +55,7 @@ def _cond(where: Column | str | None) -> Column:
 
 
 def check_not_null(df: DataFrame, col: str, table: str, severity: str = ERROR, where=None) -> Check:
+    """Rows where the column is NULL."""
     pred = F.col(col).isNull()
     return Check(f"not_null_{table}_{col}", table, severity, _scope(df, where).where(pred), df,
                  F.count_if(_cond(where) & pred))
@@ -89,6 +90,7 @@ def check_accepted_values(
 
 
 def check_positive_value(df: DataFrame, col: str, table: str, severity: str = ERROR, where=None) -> Check:
+    """Rows where the column is zero or negative; NULL passes."""
     pred = F.col(col) <= 0
     return Check(f"positive_value_{table}_{col}", table, severity, _scope(df, where).where(pred), df,
                  F.count_if(_cond(where) & pred))
@@ -109,6 +111,7 @@ def future_predicate(col: str, as_of: date) -> Column:
 
 def check_no_future_date(df: DataFrame, col: str, as_of: date, table: str, severity: str = ERROR,
                          where=None) -> Check:
+    """Rows dated after midnight at the start of ``as_of``."""
     pred = future_predicate(col, as_of)
     return Check(f"no_future_date_{table}_{col}", table, severity, _scope(df, where).where(pred), df,
                  F.count_if(_cond(where) & pred))
@@ -125,6 +128,7 @@ def custom_check(name: str, table: str, violations: DataFrame, severity: str = E
 
 
 def status_column(failures: Column, severity: Column) -> Column:
+    """pass when there are no failures, else the check's severity."""
     return F.when(failures == 0, F.lit("pass")).otherwise(severity)
 
 

@@ -63,6 +63,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def source_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Where a raw table lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
