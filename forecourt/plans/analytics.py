@@ -188,17 +188,17 @@ def dealership_monthly_kpis(mart_sales: DataFrame, mart_service: DataFrame) -> D
     """Monthly sales and service per dealership; months on either side appear."""
     sales = mart_sales.groupBy(F.col("sale_month").alias("month"), "dealership_id").agg(
         F.sum("vehicles_sold").alias("vehicles_sold"), money_sum("total_revenue").alias("__sales")
-    )
+    ).withColumn("__has_sales", F.lit(True))
     service = mart_service.groupBy(F.col("service_month").cast("date").alias("month"), "dealership_id").agg(
         F.sum("service_orders_count").alias("service_orders"), money_sum("total_service_revenue").alias("__service")
     )
     cond = (sales["month"] == service["month"]) & sales["dealership_id"].eqNullSafe(service["dealership_id"])
     joined = sales.join(service, cond, "full_outer")
     zero = F.lit(0).cast("decimal(28,2)")
+    from_sales = F.col("__has_sales").isNotNull()
     return joined.select(
-        F.coalesce(sales["month"], service["month"]).alias("month"),
-        F.when(sales["month"].isNotNull(), sales["dealership_id"]).otherwise(service["dealership_id"])
-        .alias("dealership_id"),
+        F.when(from_sales, sales["month"]).otherwise(service["month"]).alias("month"),
+        F.when(from_sales, sales["dealership_id"]).otherwise(service["dealership_id"]).alias("dealership_id"),
         F.coalesce(F.col("vehicles_sold"), F.lit(0)).cast("long").alias("vehicles_sold"),
         F.coalesce(F.col("__sales"), zero).cast("double").alias("sales_revenue"),
         F.coalesce(F.col("service_orders"), F.lit(0)).cast("long").alias("service_orders"),
