@@ -17,3 +17,13 @@ def test_audit_has_every_section(spark, data_dir):
     got = {(r.section, r.stage) for r in jobs.data_quality_audit(spark, f"{data_dir}/sf0.001").collect()}
     assert {("phone", "before"), ("phone", "after"), ("state", "before"), ("state", "after"),
             ("duplicate_vin", "before"), ("order_total_variance", "before")} <= got
+
+
+def test_full_build_on_delivered_tables_is_blocked(spark, data_dir, scratch_dir):
+    from forecourt.sources import TableStore
+
+    report = jobs.full_build(spark, f"{data_dir}/sf0.001", warehouse=f"{scratch_dir}/marts").collect()
+    assert len(report) == 88
+    assert {r.published for r in report} == {False}
+    assert any(r.status == "error" for r in report)
+    assert TableStore(spark, f"{scratch_dir}/marts").current_run("fct_service_orders") is None
