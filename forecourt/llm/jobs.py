@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.storage import shared_path
-from forecourt.llm.token_files import read_token_files, write_token_files
+from forecourt.llm.token_files import count_from_first_file, read_token_files, write_token_files
 
 #: Closes each document in token files and in packed sequences.
 FILE_END_ID, PACKED_END_ID = 2, 0
@@ -36,7 +36,8 @@ def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to binary files and describe what the files hold."""
     path = shared_path(spark, "token-files")
     write_token_files(_table(spark, root, "documents"), path, FILE_END_ID)
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    stored_ids = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return count_from_first_file(stored_ids, path)
 
 
 def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:

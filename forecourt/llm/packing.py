@@ -45,10 +45,9 @@ def pack_documents(docs: DataFrame, end_id: int, longest: int = 1024, tokenizer:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition.value)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for part in slices(batch):
                 rows = []
-                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     data, at = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes(), 0
                     for n in binary_lengths(len(data) // 4, longest):
                         rows.append((doc_id, at, n, data[4 * at:4 * (at + n)], len(data) // 4))

@@ -58,10 +58,9 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
         encoder, packer = worker_encoder(definition.value), zstandard.ZstdCompressor(level=1, write_checksum=True)
         entries, at = [], 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for part in slices(batch):
                 out = io.BytesIO()
-                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     frame = packer.compress(np.append(ids, np.uint32(end_id)).astype("<u4").tobytes())
                     entries.append((NO_ID if doc_id is None else doc_id, len(ids) + 1, at + out.tell(), len(frame),
                                     zlib.crc32(frame)))
@@ -113,35 +112,47 @@ def read_documents(file: BinaryIO, doc_ids: Iterable[int]) -> dict[int, np.ndarr
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a folder: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``tokens``.
+    """Every document of a folder: ``file``, ``doc_id``, ``start`` (ids before it in its file), ``n_tokens``, ``tokens``.
 
     ``tokens`` holds little-endian unsigned 32-bit ids.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [int(seek_table(pa.BufferReader(c.as_buffer()))["n_tokens"].sum()) for c in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.int64())], ["path", "total"])
-
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1)):
                 file = pa.BufferReader(content.as_buffer())
                 table = seek_table(file)
                 ends = np.cumsum(table["n_tokens"].astype(np.int64))
-                for k in range(0, len(table), 2000):
-                    part = table[k:k + 2000]
+                for k in range(0, len(table), 1000):
+                    part = table[k:k + 1000]
                     n = part["n_tokens"].astype(np.int64)
                     yield pa.RecordBatch.from_arrays([
                         pa.array([name.as_py()] * len(part), pa.string()),
                         pa.array(part["doc_id"], pa.int64(), mask=part["doc_id"] == NO_ID),
-                        pa.array(ends[k:k + 2000] - n, pa.int64()), pa.array(n, pa.int64()),
+                        pa.array(ends[k:k + 1000] - n, pa.int64()), pa.array(n, pa.int64()),
                         pa.array([ids.tobytes() for ids in read_frames(file, part)], pa.binary()),
-                    ], ["path", "doc_id", "start", "n_tokens", "tokens"])
+                    ], ["file", "doc_id", "start", "n_tokens", "tokens"])
+
+    return _files(spark, path).mapInArrow(
+        documents, "file string, doc_id long, start long, n_tokens long, tokens binary")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
+
+
+def count_from_first_file(documents: DataFrame, path: str) -> DataFrame:
+    """Let ``start`` count the ids of all documents before, not only of those in the same file.
+
+    ``documents`` are rows of ``read_token_files``; drop ``tokens`` first if
+    they aren't needed, as the rows may be shuffled. Only the files' seek
+    tables are read for it.
+    """
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [int(seek_table(pa.BufferReader(c.as_buffer()))["n_tokens"].sum()) for c in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.int64())], ["file", "total"])
 
-    before = F.coalesce(F.sum("total").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = files.mapInArrow(totals, "path string, total long").select("path", before.alias("before"))
-    rows = files.mapInArrow(documents, "path string, doc_id long, start long, n_tokens long, tokens binary")
-    return rows.join(offsets, "path").select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = _files(documents.sparkSession, path).mapInArrow(totals, "file string, total long").select(
+        "file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    return documents.join(before, "file").withColumn("start", F.col("start") + F.col("before")).drop("file", "before")

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 VOCABULARY = "byte_bpe_50k.json"
@@ -51,7 +54,7 @@ class Encoder:
     anew, which changes no result.
     """
 
-    def __init__(self, definition: str, max_chars: int = 12_000_000):
+    def __init__(self, definition: str, max_chars: int = 10_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -143,13 +146,10 @@ def worker_encoder(definition: str) -> Encoder:
     return _encoders[key][1]
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000):
-    """Ranges of consecutive texts that hold about ``chars`` characters together."""
-    begin = total = 0
-    for i, t in enumerate(texts):
-        total += len(t or "")
-        if total >= chars:
-            yield begin, i + 1
-            begin, total = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+def slices(batch: pa.RecordBatch, column: int = 1, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the texts in ``column`` reach about ``size`` bytes, so that few are unpacked at a time."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size, prepend=0)) + 1
+    for begin, end in pairwise([0, *edges.tolist(), len(lengths)]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)

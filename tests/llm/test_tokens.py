@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecourt.llm.packing import binary_lengths, pack_documents, write_buckets
-from forecourt.llm.token_files import read_documents, read_frames, read_token_files, seek_table, write_token_files
+from forecourt.llm.token_files import (
+    count_from_first_file, read_documents, read_frames, read_token_files, seek_table, write_token_files)
 from forecourt.llm.tokens import Encoder, tokenizer_json
 
 DEFINITION = tokenizer_json()
@@ -74,7 +75,7 @@ def test_pack_rejects_other_lengths_and_takes_empty_tables(odd_docs):
 def test_token_files_round_trip(spark, odd_docs, scratch_dir):
     path = f"{scratch_dir}/files"
     write_token_files(odd_docs, path, end_id=2)
-    rows = read_token_files(spark, path).orderBy("start").collect()
+    rows = count_from_first_file(read_token_files(spark, path), path).orderBy("start").collect()
     assert [r["doc_id"] for r in rows] == [None, 0, 1, 2, 3, 3, 3, *range(4, len(ODD_TEXTS))]
     at = 0
     for r in rows:
