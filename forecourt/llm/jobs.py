@@ -7,14 +7,22 @@ digest of its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.embedding_dedup import embedding_groups
+from forecourt.llm.html_extract import extract_main_text
+from forecourt.llm.language_id import identify_languages, learn_profiles
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.sharding import assign_shards
+from forecourt.llm.simhash_dedup import simhash_groups
 from forecourt.llm.storage import shared_path
 from forecourt.llm.token_files import count_from_first_file, read_token_files, write_token_files
 
+#: Cosine from which embeddings are near duplicates.
+EMBEDDING_COSINE = 0.93
+#: Words of a shingle and differing bits, at most, of near duplicates by SimHash.
+SIMHASH_SHINGLE, SIMHASH_DISTANCE = 4, 4
 #: Closes each document in token files and in packed sequences.
 FILE_END_ID, PACKED_END_ID = 2, 0
 
@@ -44,3 +52,34 @@ def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Cut every document into power-of-two sequences of at most 1024 tokens."""
     return pack_documents(_table(spark, root, "documents"), PACKED_END_ID).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    groups = simhash_groups(_table(spark, root, "documents"), SIMHASH_SHINGLE, SIMHASH_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return _table(spark, root, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, to measure accuracy: a third of them, by the hash of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, by profiles learnt from the labelled documents that are not held out."""
+    docs = _table(spark, root, "documents")
+    profiles = learn_profiles(docs.where(~held_out()))
+    return identify_languages(docs, profiles).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near duplicates and their group."""
+    return embedding_groups(_table(spark, root, "embeddings"), EMBEDDING_COSINE).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
