@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.decontamination import find_benchmark_passages
 from forecourt.llm.embedding_dedup import embedding_groups
 from forecourt.llm.html_extract import extract_main_text
 from forecourt.llm.language_id import identify_languages, learn_profiles
@@ -83,3 +84,8 @@ def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's number of near duplicates and their group."""
     return embedding_groups(_table(spark, root, "embeddings"), EMBEDDING_COSINE).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the passage's place and similarity."""
+    return find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
