@@ -18,6 +18,7 @@ from forecourt.llm.packing import pack_documents
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.simhash_dedup import simhash_groups
 from forecourt.llm.storage import shared_path
+from forecourt.llm.substring_dedup import remove_repeated_strings
 from forecourt.llm.token_files import count_from_first_file, read_token_files, write_token_files
 
 #: Cosine from which embeddings are near duplicates.
@@ -89,3 +90,9 @@ def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the passage's place and similarity."""
     return find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that occur earlier."""
+    return remove_repeated_strings(_table(spark, root, "documents"), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
