@@ -15,6 +15,7 @@ from forecourt.llm.embedding_dedup import embedding_groups
 from forecourt.llm.html_extract import extract_main_text
 from forecourt.llm.language_id import identify_languages, learn_profiles
 from forecourt.llm.packing import pack_documents
+from forecourt.llm.quality import learn_quality, score_quality
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.simhash_dedup import simhash_groups
 from forecourt.llm.storage import shared_path
@@ -96,3 +97,11 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the strings of 100 bytes that occur earlier."""
     return remove_repeated_strings(_table(spark, root, "documents"), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being good and whether it is kept, learnt from labels that are not held out."""
+    docs = _table(spark, root, "documents")
+    model = learn_quality(docs.where(~held_out()), _table(spark, root, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))
