@@ -26,7 +26,7 @@ from forecourt.llm.storage import stored
 from forecourt.operators.graph import link_components
 
 #: Distinct vectors for each pivot, and the most pivots there are; the pivots reach every task.
-VECTORS_PER_PIVOT, MOST_PIVOTS = 1000, 256
+VECTORS_PER_PIVOT, MOST_PIVOTS = 20_000, 256
 #: Vectors of a cell in one block.
 BLOCK = 4000
 #: Added to the radius of replication, far above rounding errors of angles; the comparison itself is exact.
