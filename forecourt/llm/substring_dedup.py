@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,41 +173,45 @@ def _merged(length: int):
     return find
 
 
-def _removed(length: int):
+def _without(length: int):
     """Take the bytes under the removed windows out of each text."""
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for doc_id, text, runs in zip(*(part.column(i) for i in range(3))):
-                    data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                    kept, end, n_spans = [], 0, 0
-                    for start, windows in sorted((r["start"], r["windows"]) for r in runs.as_py() or ()):
-                        if start > end or not n_spans:
-                            kept.append(data[end:start])
-                            n_spans += 1
-                        end = max(end, start + windows + length - 1)
-                    kept = b"".join([*kept, data[end:]])
-                    rows.append((doc_id.as_py(), len(data), len(data) - len(kept), n_spans, kept))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary()))],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return remove
+    def remove(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, own in zip(texts, runs):
+            data = (text or "").encode("utf-8", "replace")
+            kept, end, n_spans = [], 0, 0
+            for start, windows in sorted((r["start"], r["windows"]) for r in (own if own is not None else ())):
+                if start > end or not n_spans:
+                    kept.append(data[end:start])
+                    n_spans += 1
+                end = max(end, start + windows + length - 1)
+            kept = b"".join([*kept, data[end:]])
+            rows.append((len(data), len(data) - len(kept), n_spans, kept))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    return F.pandas_udf(remove, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Reads ``doc_id`` and ``text`` of ``docs``; texts are UTF-8 bytes, null is
-    empty. Earlier means in a document with a smaller id or further up in the
+    Adds to the columns of ``docs``: ``n_bytes``, ``n_removed``, ``n_spans``
+    (maximal removed runs) and ``kept``, the remaining bytes of ``text``;
+    columns of these names are replaced. Texts are UTF-8 bytes, null is empty.
+    Earlier means in a document with a smaller ``doc_id`` or further up in the
     same one. What repeats is judged on the input: strings may overlap each
-    other and what is removed. Returns one row per document: ``doc_id``,
-    ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the remaining bytes. Rows without an id are kept whole and repeat
+    other and what is removed. Rows without an id are kept whole and repeat
     nothing. Rows that share an id must share the text; each is cut like one
     document.
     """
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
+    cut = docs.join(_repeated_runs(docs, length), "doc_id", "left").withColumn(
+        "_cut", _without(length)(F.col("text"), F.col("_runs")))
+    return cut.select(*docs.columns, "_cut.*")
+
+
+def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
+    """The windows to remove from each document, as runs of consecutive windows: ``doc_id``, ``_runs``."""
     with_id = docs.where("doc_id is not null").select("doc_id", "text")
     total = with_id.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + total // TEXT_PER_GROUP
@@ -231,10 +236,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     merged = dealt.select("cell", "low", "high", "doc_id", "start", "windows", "piece").groupBy(
         "cell", "low", "high").applyInArrow(_merged(length), "doc_id long, start long, windows long")
 
-    runs = compared.where("removed").select("doc_id", "start", "windows").unionByName(merged).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
-    nothing = F.lit(None).cast("array<struct<start: bigint, windows: bigint>>")
-    whole = docs.where("doc_id is null").select("doc_id", "text", nothing.alias("runs"))
-    return with_id.join(runs, "doc_id", "left").unionByName(whole).mapInArrow(
-        _removed(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-
+    return compared.where("removed").select("doc_id", "start", "windows").unionByName(merged).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("_runs"))
