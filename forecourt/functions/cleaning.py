@@ -85,9 +85,17 @@ def is_valid_email(c) -> Column:
 
 
 def parse_date(c, formats=("M/d/yyyy", "yyyy-M-d")) -> Column:
-    """Trimmed text read with the first format that parses; otherwise NULL."""
+    """Trimmed text read with the first format that parses; otherwise NULL.
+
+    Years have four digits, months and days one or two. The parser alone would
+    also take leading zeros beyond that, so the shape is tested first.
+    """
     t = F.trim(as_col(c))
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+
+    def shape(f: str) -> str:
+        return "^" + f.replace("yyyy", "[0-9]{4}").replace("M", "[0-9]{1,2}").replace("d", "[0-9]{1,2}") + "\\z"
+
+    return F.coalesce(*[F.when(t.rlike(shape(f)), F.try_to_date(t, f)) for f in formats])
 
 
 def is_plausible_age(c, as_of, lo: int = 16, hi: int = 100) -> Column:

@@ -38,10 +38,15 @@ def round_half_away(c, scale: int = 2) -> Column:
 def exact_mean(total, count, scale: int = 2) -> Column:
     """``total / count`` rounded half away from zero, as a double.
 
-    ``total`` is a decimal; the quotient keeps at least twelve places before
-    the final rounding, which makes the result exact for any realistic count.
+    ``total`` is a decimal of at most two places. It is divided in whole units
+    of the last place, so the result is rounded once, whatever the count.
     """
-    return F.round(as_col(total).cast("decimal(38,2)") / as_col(count), scale).cast("double")
+    unit = F.lit(10**scale).cast("decimal(5,0)")
+    units = F.abs(as_col(total)).cast("decimal(30,2)") * unit
+    twice = units.cast("decimal(35,0)") * F.lit(2).cast("decimal(1,0)")
+    n = as_col(count).cast("decimal(20,0)")
+    rounded = F.call_function("div", twice + n, n * F.lit(2).cast("decimal(1,0)")).cast("decimal(20,0)") / unit
+    return F.when(as_col(total) < 0, -rounded).otherwise(rounded).cast("double")
 
 
 def round_money(c) -> Column:

@@ -192,7 +192,7 @@ def dealership_monthly_kpis(mart_sales: DataFrame, mart_service: DataFrame) -> D
     service = mart_service.groupBy(F.col("service_month").cast("date").alias("month"), "dealership_id").agg(
         F.sum("service_orders_count").alias("service_orders"), money_sum("total_service_revenue").alias("__service")
     )
-    cond = (sales["month"] == service["month"]) & sales["dealership_id"].eqNullSafe(service["dealership_id"])
+    cond = sales["month"].eqNullSafe(service["month"]) & sales["dealership_id"].eqNullSafe(service["dealership_id"])
     joined = sales.join(service, cond, "full_outer")
     zero = F.lit(0).cast("decimal(28,2)")
     from_sales = F.col("__has_sales").isNotNull()
@@ -348,7 +348,8 @@ def payment_aging(stg_payments: DataFrame, fct_sales: DataFrame, fct_orders: Dat
             F.col("completed_at").cast("date").alias("reference_date"),
             F.col("total_amount").alias("reference_total")))
     )
-    daily = stg_payments.where(F.col("payment_date").isNotNull()).groupBy(
+    # Deliveries repeat payments; a payment counts once.
+    daily = stg_payments.where(F.col("payment_date").isNotNull()).dropDuplicates(["payment_id"]).groupBy(
         "reference_type", "reference_id", "payment_date").agg(money_sum("amount").alias("paid_on_day"))
     daily = daily.join(refs.select("reference_type", "reference_id"), ["reference_type", "reference_id"], "left_semi")
     keyed = daily.withColumn("__ref", F.struct("reference_type", "reference_id"))
@@ -405,9 +406,7 @@ def parts_reorder_report(fct_lines: DataFrame, fct_orders: DataFrame, dim_parts:
     """
     months = fct_orders.select(fx.month_start("started_at").alias("m")).where(F.col("m").isNotNull()) \
         .agg(F.count_distinct("m")).scalar()
-    kept_orders = fct_orders.select("service_order_id")
     usage = (fct_lines.where(F.col("is_valid_line") & F.col("part_id").isNotNull())
-             .join(kept_orders, "service_order_id", "left_semi")
              .groupBy("part_id").agg(F.sum("quantity").cast("long").alias("total_quantity")))
     parts = dim_parts.select("part_id", "part_number", "dealership_id", "quantity_on_hand")
     avg_use = F.col("total_quantity").cast("decimal(38,0)") / months
@@ -424,14 +423,17 @@ CHURN_MONTHS = 12
 def customer_churn_risk(
     dim_customers: DataFrame, fct_sales: DataFrame, fct_orders: DataFrame, as_of: date
 ) -> DataFrame:
-    """Customers with past service visits and no visit or completed purchase in the 12 months before ``as_of``."""
-    visits = fct_orders.where(F.col("started_at").isNotNull()).groupBy("customer_id").agg(
+    """Customers with past service visits and no visit or completed purchase in the 12 months before ``as_of``.
+
+    What happened on or after ``as_of`` isn't known yet and doesn't count.
+    """
+    visits = fct_orders.where(F.col("started_at") < F.lit(as_of)).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("service_visits"),
         F.max("started_at").alias("last_visit"),
         F.max_by("dealership_id", F.struct("started_at", "service_order_id")).alias("last_dealership_id"),
     )
-    purchases = fct_sales.where(F.col("sale_status") == COMPLETED).groupBy("customer_id").agg(
-        F.max("sale_date").alias("last_purchase"))
+    purchases = fct_sales.where((F.col("sale_status") == COMPLETED) & (F.col("sale_date") < F.lit(as_of))).groupBy(
+        "customer_id").agg(F.max("sale_date").alias("last_purchase"))
     cutoff = F.add_months(F.lit(as_of), -CHURN_MONTHS)
     joined = (dim_customers.select("customer_id").join(visits, "customer_id")
               .join(purchases, "customer_id", "left"))

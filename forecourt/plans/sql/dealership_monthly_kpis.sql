@@ -14,4 +14,4 @@ select case when s.present then s.month else v.month end as month,
        cast(coalesce(s.sales_revenue, 0) as double) as sales_revenue,
        cast(coalesce(v.service_orders, 0) as bigint) as service_orders,
        cast(coalesce(v.service_revenue, 0) as double) as service_revenue
-from s full outer join v on s.month = v.month and s.dealership_id is not distinct from v.dealership_id
+from s full outer join v on s.month is not distinct from v.month and s.dealership_id is not distinct from v.dealership_id

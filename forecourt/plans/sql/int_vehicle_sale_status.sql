@@ -1,12 +1,9 @@
-with sold as (
-    select distinct vehicle_id from stg_sales_transactions where sale_status = 'completed'
+select vehicle_id, recorded_status,
+       if(has_sale, 'sold', if(recorded_status = 'sold', 'in_stock', recorded_status)) as actual_sale_status,
+       has_sale = (recorded_status = 'sold') as status_matches
+from (
+    select vehicle_id, status as recorded_status,
+           vehicle_id in (select vehicle_id from stg_sales_transactions
+                          where sale_status = 'completed' and vehicle_id is not null) as has_sale
+    from stg_vehicles
 )
-select
-    v.vehicle_id,
-    v.status as recorded_status,
-    case when s.vehicle_id is not null then 'sold'
-         when v.status = 'sold' then 'in_stock'
-         else v.status end as actual_sale_status,
-    (v.status = 'sold') = (s.vehicle_id is not null) as status_matches
-from stg_vehicles v
-left join sold s on v.vehicle_id = s.vehicle_id

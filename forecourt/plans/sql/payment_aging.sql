@@ -9,7 +9,7 @@ with refs as (
 daily as (
     select reference_type, reference_id, payment_date,
            coalesce(sum(cast(amount as decimal(18,2))), 0) as paid_on_day
-    from stg_payments where payment_date is not null
+    from (select distinct on (payment_id) * from stg_payments where payment_date is not null)
     group by all
 ),
 running as (

@@ -6,7 +6,7 @@ with kept as (
         order by customer_id) = 1
 ),
 parsed as (
-    select *,
+    select *, regexp_replace(phone, '[^0-9]', '', 'g') as digits,
         case
             when regexp_full_match(trim(date_of_birth, ' '), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                 then try_strptime(trim(date_of_birth, ' '), '%m/%d/%Y')::date
@@ -22,9 +22,7 @@ select
     case when email is null or email = '' then null else trim(lower(email), ' ') end as email_cleaned,
     email as email_raw,
     coalesce(regexp_full_match(email, '[^@ \t\n\f\r]+@[^@ \t\n\f\r]+[.][^@ \t\n\f\r]+'), false) as is_valid_email,
-    case when regexp_full_match(phone, '[^0-9]*1([^0-9]*[0-9]){10}[^0-9]*')
-         then substr(regexp_replace(phone, '[^0-9]', '', 'g'), 2)
-         else regexp_replace(phone, '[^0-9]', '', 'g') end as phone,
+    case when length(digits) = 11 and left(digits, 1) = '1' then right(digits, 10) else digits end as phone,
     address,
     city,
     case lower(trim(state, ' '))

@@ -9,8 +9,6 @@ select
         else upper(trim(state, ' '))
     end as state,
     zip,
-    case when regexp_full_match(phone, '[^0-9]*1([^0-9]*[0-9]){10}[^0-9]*')
-         then substr(regexp_replace(phone, '[^0-9]', '', 'g'), 2)
-         else regexp_replace(phone, '[^0-9]', '', 'g') end as phone,
+    case when length(digits) = 11 and left(digits, 1) = '1' then right(digits, 10) else digits end as phone,
     region
-from raw_dealerships
+from (select *, regexp_replace(phone, '[^0-9]', '', 'g') as digits from raw_dealerships)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +35,22 @@ def validate_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-# File schemas already checked in this application, by path. Inferring a
-# Parquet schema runs a Spark job, so each source is inspected once.
-_CHECKED: dict[tuple[str, str], StructType] = {}
+# Files already checked in this application: path, time of change, size and the
+# declared schema. Each file is inspected once, and again when it is replaced.
+_CHECKED: set[tuple] = set()
 
 
 def read_raw_parquet(spark: SparkSession, path: str, schema: StructType, name: str = "") -> DataFrame:
-    """Scan a Parquet source with its declared schema, after checking the file schema once."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
+    """Scan a Parquet source with its declared schema, after checking the schema of every new file."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    files = {(spark.sparkContext.applicationId, f.path, f.modificationTime, f.length, schema.json())
+             for f in listed.select("path", "modificationTime", "length").collect()}
+    new = files - _CHECKED
+    if not files:
         validate_schema(spark.read.parquet(path), schema, name or path)
-        _CHECKED[key] = schema
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda f: validate_schema(spark.read.parquet(f[1]), schema, f"{name} {f[1]}".strip()), new))
+    _CHECKED.update(new)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -72,16 +73,24 @@ class TableStore:
         share a commit; an unfinished one holds only hidden files, which
         readers skip.
         """
-        now = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()) + f".{time.time_ns() % 1_000_000_000:09d}"
+        seconds, fraction = divmod(time.time_ns(), 1_000_000_000)
+        now = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(seconds)) + f".{fraction:09d}"
         rows = [(name, run_id, None if n is None else int(n), now) for name, n in row_counts.items()]
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
         log.write.mode("errorifexists").parquet(f"{self.root}/{PUBLICATIONS}/p_{uuid.uuid4().hex}")
 
     def publications(self) -> DataFrame:
+        """Every publication; none if nothing was ever published.
+
+        Only a missing folder means that. Any other error is raised, or a merge
+        would take the table for new and drop the rows it holds.
+        """
         path = f"{self.root}/{PUBLICATIONS}"
         try:
             return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def current_run(self, table: str) -> str | None:
