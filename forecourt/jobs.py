@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import analytics, audit, build, identity, lead_scoring, review, rules
+from forecourt.plans import analytics, audit, bridge, build, followup, identity, lead_scoring, profile, review, rules
 from forecourt.plans.suite import dealership_checks, run_dealership_suite
 from forecourt.session import reliable_checkpoint, resolve_as_of
 from forecourt.sources import TableStore, load_sources, new_run_id, publish_views, row_counts
@@ -375,3 +375,30 @@ def customer_churn_risk(spark: SparkSession, root: str, as_of: date | None = Non
     m = _models(spark, root, as_of)
     return analytics.customer_churn_risk(m["dim_customers"], m["fct_sales_transactions"], m["fct_service_orders"],
                                          as_of)
+
+
+def lead_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Completed sales and revenue per month, channel and campaign of the lead that came before."""
+    m = _models(spark, root)
+    return followup.lead_revenue_attribution(m["stg_leads"], m["fct_sales_transactions"])
+
+
+def salesperson_lead_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Per salesperson and month, converted leads of their dealership and the share they sold to within 60 days."""
+    m = _models(spark, root)
+    return followup.salesperson_lead_followup(
+        m["stg_leads"], m["dim_salespeople"], m["fct_sales_transactions"], m["fct_service_orders"])
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """How recorded revenue becomes published revenue, per month and dealership."""
+    raw = _raw(spark, root)
+    m = build.build_models(raw, resolve_as_of(spark))
+    return bridge.revenue_bridge(m, review.reject_report(raw, m))
+
+
+def profile_tables(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
+    """Profile every column of the raw tables and of the marts built from them."""
+    raw = _raw(spark, root)
+    m = build.build_models(raw, resolve_as_of(spark, as_of))
+    return profile.profile_tables({**raw, **{name: m[name] for name in build.MARTS}})

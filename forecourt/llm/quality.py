@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Documents with and without a label that are used to fit, at most.
-LABELLED_SAMPLE, UNLABELLED_SAMPLE = 12_000, 12_000
+LABELLED_SAMPLE, UNLABELLED_SAMPLE = 8_000, 8_000
 ROUNDS = 3
 #: Of the unlabelled documents, the part labelled per round and view, and the probability needed.
 LABELLED_PER_ROUND, SURE = 0.1, 0.95
@@ -31,7 +31,7 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _hashed(names) -> np.ndarray:
-    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.int64))
+    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.uint32)).view(np.int32)
 
 
 def _steps(name: str, value: float) -> list[str]:
@@ -82,11 +82,12 @@ class View:
 
     def __init__(self, rows: list[np.ndarray], y: np.ndarray):
         flat, of = np.concatenate(rows), np.repeat(y, list(map(len, rows)))
-        names, at = np.unique(flat, return_inverse=True)
-        n = np.bincount(at)
-        good = np.bincount(at, of)
+        names, n = np.unique(flat, return_counts=True)
+        names, n = names[n >= LEAST_DOCUMENTS], n[n >= LEAST_DOCUMENTS]
+        positive = np.sort(flat[of == 1])
+        good = np.searchsorted(positive, names, "right") - np.searchsorted(positive, names)
         expected = n * y.mean()
-        strength = np.where(n >= LEAST_DOCUMENTS, np.abs(good - expected) / np.sqrt(expected * (1 - y.mean()) + 1e-9), 0)
+        strength = np.abs(good - expected) / np.sqrt(expected * (1 - y.mean()) + 1e-9)
         self.names = np.sort(names[np.argsort(-strength, kind="stable")[:FEATURES]])
         self.weights = _logistic(self._matrix(rows), y, 1.0)
 
@@ -169,7 +170,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     drawn = [ids.where(which).orderBy(F.xxhash64("doc_id")).limit(n) for which, n in (
         ("good is not null", LABELLED_SAMPLE), ("good is null", UNLABELLED_SAMPLE))]
     features = F.pandas_udf(lambda t, s, g: pd.DataFrame(dict(zip(("content", "metadata"), _views(t, s, g)))),
-                            "content array<long>, metadata array<long>")
+                            "content array<int>, metadata array<int>")
     # Bounded by the two sample sizes.
     sample = F.broadcast(drawn[0].unionByName(drawn[1]))
     rows = docs.select("doc_id", "text", "source", "lang").join(sample, "doc_id").select(
