@@ -20,8 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.storage import in_small_batches
+
 #: Documents with and without a label that are used to fit, at most.
-LABELLED_SAMPLE, UNLABELLED_SAMPLE = 8_000, 8_000
+LABELLED_SAMPLE, UNLABELLED_SAMPLE = 5_000, 5_000
 ROUNDS = 3
 #: Of the unlabelled documents, the part labelled per round and view, and the probability needed.
 LABELLED_PER_ROUND, SURE = 0.1, 0.95
@@ -173,7 +175,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                             "content array<int>, metadata array<int>")
     # Bounded by the two sample sizes.
     sample = F.broadcast(drawn[0].unionByName(drawn[1]))
-    rows = docs.select("doc_id", "text", "source", "lang").join(sample, "doc_id").select(
+    rows = in_small_batches(docs).select("doc_id", "text", "source", "lang").join(sample, "doc_id").select(
         "doc_id", "good", features("text", "source", "lang").alias("f")).select("doc_id", "good", "f.*").toPandas()
     rows = rows.sort_values("doc_id", key=lambda ids: pd.util.hash_array(ids.to_numpy()), ignore_index=True)
     return QualityModel((rows["content"].tolist(), rows["metadata"].tolist()), rows["good"].to_numpy(float))
@@ -196,4 +198,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             out.append(shared.value.score(_views(texts[part], sources[part], langs[part])))
         return pd.Series(np.concatenate(out)).where([bool(t and t.strip()) for t in texts], 0.0)
 
-    return docs.withColumn("quality_score", score("text", "source", "lang"))
+    return in_small_batches(docs).withColumn("quality_score", score("text", "source", "lang"))

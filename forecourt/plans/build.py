@@ -172,6 +172,13 @@ def mart_counts(stored: Mapping[str, DataFrame]) -> dict[str, int]:
     return {r["table_name"]: r["row_count"] for r in rows}
 
 
+def clean_up_versions(store: TableStore) -> DataFrame:
+    """Remove replaced and abandoned versions; per mart, the rows it has and the rows left in storage."""
+    store.remove_replaced()
+    return store.spark.createDataFrame([(name, store.read(name).count(), store.stored_rows(name)) for name in MARTS],
+                                       "table_name string, row_count bigint, stored_rows bigint")
+
+
 def counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """A table_name / row_count DataFrame from a mapping."""
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "table_name string, row_count bigint")

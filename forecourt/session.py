@@ -21,6 +21,19 @@ def resolve_as_of(spark: SparkSession, as_of: date | str | None = None) -> date:
     return as_of
 
 
+def shared_warehouse(spark: SparkSession) -> str:
+    """The SQL warehouse folder, if executors can share it.
+
+    A cluster that names no warehouse would write to each machine's own disk;
+    that is refused.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    named = spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None)
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set spark.sql.warehouse.dir or a folder of its own: {folder} is not shared by the cluster")
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -29,7 +42,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        d = shared_warehouse(spark) + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d

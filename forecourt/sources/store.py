@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from forecourt.session import shared_warehouse
+
 PUBLICATIONS = "_publications"
 WAREHOUSE_CONF = "spark.forecourt.warehouse"
 
@@ -28,6 +30,9 @@ _LOG_SCHEMA = StructType([
     StructField("published_at", StringType(), False),
 ])
 
+# Version folders that this process wrote: the only ones it may delete.
+_WRITTEN: set[str] = set()
+
 
 def new_run_id() -> str:
     """A sortable, unique id for one build."""
@@ -39,7 +44,7 @@ def default_warehouse(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/forecourt"
+    return shared_warehouse(spark) + "/forecourt"
 
 
 class TableStore:
@@ -58,6 +63,7 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        _WRITTEN.add(path)
         writer.parquet(path)
         return path
 
@@ -121,6 +127,28 @@ class TableStore:
                 .orderBy("published_at", "run_id").select("run_id").collect())
         return [r["run_id"] for r in rows]
 
+    def remove_replaced(self) -> list[str]:
+        """Delete versions that are no longer or never were published, and return their paths.
+
+        Only versions written by this process are deleted; call it when no
+        build of it is under way. If the publications can't be read, it fails
+        and deletes nothing.
+        """
+        latest = self.publications().groupBy("table_name").agg(
+            F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")).collect()
+        current = {self.version_path(r["table_name"], r["run_id"]) for r in latest}
+        stale = sorted(p for p in _WRITTEN if p.startswith(f"{self.root}/") and p not in current)
+        context = self.spark.sparkContext
+        for p in stale:
+            path = context._jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _WRITTEN.discard(p)
+        return stale
+
+    def stored_rows(self, table: str) -> int:
+        """Rows in all versions of a table that lie in storage, published or not."""
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{table}").count()
+
     def merge(
         self,
         table: str,

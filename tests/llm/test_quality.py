@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from forecourt.llm import quality
 from forecourt.llm.jobs import score_document_quality
 from forecourt.llm.quality import QualityModel, learn_quality, score_quality
 
@@ -17,15 +18,23 @@ def test_held_out_accuracy(spark, data_dir):
     assert n > 900 and right > 0.94 and kept > 0.97
 
 
-def test_views_teach_each_other():
+def test_views_teach_each_other(monkeypatch):
     rng = np.random.default_rng(3)
-    n, good = 4000, rng.integers(0, 2, 4000)
-    # Made-up features: the content view is clear but rarely labelled, the metadata view is noisy.
-    content = [np.unique(np.append(rng.integers(10, 400, 5), g * 2 + rng.integers(0, 2))) for g in good]
+    good = rng.integers(0, 2, 4000)
+    # Made-up features: 150 words tell each class apart, too many for the few labels; the metadata is right 97 times in 100.
+    content = [np.unique(np.append(rng.integers(1000, 1400, 5), g * 200 + rng.integers(0, 150, 3))) for g in good]
     metadata = [np.array([g if rng.random() < 0.97 else 1 - g]) for g in good]
-    labels = np.where(np.arange(n) < 80, good, np.nan)
-    score = QualityModel((content, metadata), labels).score((content, metadata))
-    assert ((score >= 0.5) == good)[80:].mean() > 0.97
+    labels = np.where(np.arange(4000) < 400, good, np.nan)
+
+    def accuracy():
+        model = QualityModel((content, metadata), labels)
+        odds = model.views[0].log_odds(content)
+        return [((x >= 0) == good)[400:].mean() for x in (odds, model.score((content, metadata)) - 0.5)]
+
+    taught = accuracy()
+    monkeypatch.setattr(quality, "ROUNDS", 0)
+    alone = accuracy()
+    assert taught[0] > alone[0] + 0.01 and taught[0] > 0.97 and taught[1] > 0.97
 
 
 def test_odd_rows(spark):
