@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from forecourt.operators.sequence import running_sums
 
 NUMERIC_FEATURES = ["has_campaign", "campaign_words", "known_customer", "prior_purchases", "prior_service_visits",
                     "lead_month_of_year"]
+# Campaigns are open-ended text, so each is hashed to one of this many indicators.
+CAMPAIGN_FEATURES = 256
 # Share of the labelled leads, by creation time, used for training.
 TRAIN_SHARE = 0.8
 
@@ -63,6 +65,7 @@ def lead_features(stg_leads: DataFrame, stg_sales: DataFrame, stg_orders: DataFr
     return feats.select(
         "lead_id", "customer_id", "created_at",
         F.coalesce(F.col("source_channel"), F.lit("unknown")).alias("channel"),
+        F.coalesce(F.lower(F.trim("campaign_name")), F.lit("")).alias("campaign"),
         F.col("campaign_name").isNotNull().cast("double").alias("has_campaign"),
         F.coalesce(F.size(F.split(F.trim(F.col("campaign_name")), " +")), F.lit(0)).cast("double")
         .alias("campaign_words"),
@@ -78,7 +81,8 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="channel", outputCol="channel_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_index"], outputCols=["channel_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["channel_vec", *NUMERIC_FEATURES], outputCol="features"),
+        FeatureHasher(inputCols=["campaign"], outputCol="campaign_vec", numFeatures=CAMPAIGN_FEATURES),
+        VectorAssembler(inputCols=["channel_vec", "campaign_vec", *NUMERIC_FEATURES], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
