@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from forecourt.llm.tokens import slices
+from forecourt.llm.storage import in_small_batches
+from forecourt.llm.tokens import forget_encoders, slices
 
 #: N-grams in a profile and, at most, taken of a document.
 PROFILE_SIZE = 400
@@ -62,6 +63,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
     Only ``size`` n-grams per language reach the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         totals: dict[str, list] = {}
         for batch in batches:
             for part in slices(batch, size=500_000):
@@ -75,7 +77,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
-    counted = docs.select("lang", "text").dropna().mapInArrow(count, "lang string, gram long, n long")
+    counted = in_small_batches(docs).select("lang", "text").dropna().mapInArrow(count, "lang string, gram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size))
@@ -121,7 +123,8 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
+        forget_encoders()
         return pd.DataFrame([table.value.nearest(t) for t in texts], columns=["lang_pred", "lang_score"])
 
-    found = docs.drop("lang_pred", "lang_score").withColumn("_nearest", nearest("text"))
+    found = in_small_batches(docs).drop("lang_pred", "lang_score").withColumn("_nearest", nearest("text"))
     return found.select("*", "_nearest.lang_pred", "_nearest.lang_score").drop("_nearest")

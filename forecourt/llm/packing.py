@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.storage import in_small_batches
 from forecourt.llm.tokens import slices, tokenizer_json, worker_encoder
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long"
@@ -55,7 +56,7 @@ def pack_documents(docs: DataFrame, end_id: int, longest: int = 1024, tokenizer:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), SCHEMA.types)], schema=SCHEMA)
 
-    pieces = docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    pieces = in_small_batches(docs).select("doc_id", "text").mapInArrow(cut, PIECES)
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.linking import Forest
-from forecourt.llm.storage import stored
+from forecourt.llm.storage import in_small_batches, stored
 from forecourt.operators.graph import link_components
 
 #: Hash seed of shingles.
@@ -114,7 +114,7 @@ def simhash_groups(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     ``doc_id`` link like other rows.
     """
     simhash = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), "long")
-    prints = stored(docs.select("doc_id", simhash("text").alias("fingerprint")), "fingerprints")
+    prints = stored(in_small_batches(docs).select("doc_id", simhash("text").alias("fingerprint")), "fingerprints")
     groups = stored(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
                     "fingerprint-groups")
     slices = max(2, math.ceil(math.sqrt(groups.count() / SLICE_FACTOR)))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import checkpoint_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path under the shared checkpoint folder; nothing exists there yet."""
@@ -23,3 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, after asking Spark to hand 1,000 rows at a time to Python.
+
+    Spark's default of 10,000 suits short rows; with whole texts each batch
+    would take several times the memory. A setting made by the user stays.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(BATCH_ROWS) == "10000":
+        conf.set(BATCH_ROWS, "1000")
+    return texts

@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.bwt import repeated_windows
-from forecourt.llm.storage import stored
-from forecourt.llm.tokens import slices
+from forecourt.llm.storage import in_small_batches, stored
+from forecourt.llm.tokens import forget_encoders, slices
 
 #: Bytes of an anchor, at most; shorter for short windows.
 ANCHOR = 32
 #: Bytes of text whose stretches are compared in one task, and bytes of stretches in one shard.
-TEXT_PER_GROUP, BYTES_PER_SHARD = 24_000_000, 250_000
+TEXT_PER_GROUP, BYTES_PER_SHARD = 8_000_000, 250_000
+#: Bytes of text whose copies are told before anything is shuffled.
+TEXT_GATHERED = 8_000_000
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 18
 
@@ -91,40 +93,45 @@ def _earlier_copies(anchor, content, doc_id, start) -> tuple[np.ndarray, np.ndar
 
 
 def _cut(length: int, groups: int):
-    """Stretches of whole texts, by group; copies within a batch are told at once and not sent on."""
+    """Stretches of whole texts, by group; copies among the texts gathered are told at once and not sent on."""
+    def grouped(found: list, ids: list) -> Iterator[pa.RecordBatch]:
+        anchor, content, start, windows = (np.concatenate(c) for c in zip(*found))
+        doc_id = np.concatenate(ids)
+        order, new, copy = _earlier_copies(anchor, content, doc_id, start)
+        group = (anchor[order] % np.uint64(groups)).astype(np.int32)
+        for known, rows in ((False, new), (True, copy)):
+            at = np.flatnonzero(rows)
+            at = at[np.argsort(group[at], kind="stable")]
+            if not len(at):
+                continue
+            starts = np.flatnonzero(np.diff(group[at], prepend=-1))
+            offsets = pa.array(np.append(starts, len(at)), pa.int32())
+            columns = [x[order[at]] for x in (anchor.view(np.int64), content.view(np.int64), doc_id, start, windows)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[at][starts]), pa.array(np.full(len(starts), known)),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)], ["part", "known", *STRETCH.names])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = Stretches(length)
+        forget_encoders()
+        stretches, found, ids, gathered = Stretches(length), [], [], 0
         for batch in batches:
-            for part in slices(batch, size=32_000_000):
-                found, ids = [], []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    if text.is_valid and len(data := text.as_buffer().to_pybytes()) >= length:
-                        found.append(stretches.of(data))
-                        ids.append(np.full(len(found[-1][0]), doc_id))
-                if not found:
-                    continue
-                anchor, content, start, windows = (np.concatenate(c) for c in zip(*found))
-                doc_id = np.concatenate(ids)
-                order, new, copy = _earlier_copies(anchor, content, doc_id, start)
-                group = (anchor[order] % np.uint64(groups)).astype(np.int32)
-                for known, rows in ((False, new), (True, copy)):
-                    at = np.flatnonzero(rows)
-                    at = at[np.argsort(group[at], kind="stable")]
-                    if not len(at):
-                        continue
-                    starts = np.flatnonzero(np.diff(group[at], prepend=-1))
-                    offsets = pa.array(np.append(starts, len(at)), pa.int32())
-                    columns = [x[order[at]] for x in (anchor.view(np.int64), content.view(np.int64), doc_id, start, windows)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(group[at][starts]), pa.array(np.full(len(starts), known)),
-                         *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)],
-                        ["part", "known", *STRETCH.names])
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if text.is_valid and len(data := text.as_buffer().to_pybytes()) >= length:
+                    found.append(stretches.of(data))
+                    ids.append(np.full(len(found[-1][0]), doc_id))
+                    gathered += len(data)
+                if gathered >= TEXT_GATHERED:
+                    yield from grouped(found, ids)
+                    found, ids, gathered = [], [], 0
+        if found:
+            yield from grouped(found, ids)
 
     return cut
 
 
 def _compared(table: pa.Table) -> pa.Table:
     """What a group's stretches show: copies to remove, and different stretches that share an anchor."""
+    forget_encoders()
     anchor, content, doc_id, start, windows = (
         table[c].combine_chunks().flatten().to_numpy() for c in STRETCH.names)
     sizes = table["anchor"].combine_chunks().value_lengths().to_numpy()
@@ -212,7 +219,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """The windows to remove from each document, as runs of consecutive windows: ``doc_id``, ``_runs``."""
-    with_id = docs.where("doc_id is not null").select("doc_id", "text")
+    with_id = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     total = with_id.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + total // TEXT_PER_GROUP
     lists = ", ".join(f"{name} array<long>" for name in STRETCH.names)

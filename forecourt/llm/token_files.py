@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from forecourt.llm.storage import in_small_batches
 from forecourt.llm.tokens import slices, tokenizer_json, worker_encoder
 
 SKIPPABLE = 0x184D2A5E
@@ -73,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_skippable(table + struct.pack("<Q", len(entries)) + MARK[:-1])], pa.binary())], ["value"])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(frames, "value binary").select(F.col("value").cast("string")).write.text(path)
 
 

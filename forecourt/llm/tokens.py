@@ -54,7 +54,7 @@ class Encoder:
     anew, which changes no result.
     """
 
-    def __init__(self, definition: str, max_chars: int = 10_000_000):
+    def __init__(self, definition: str, max_chars: int = 8_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -146,6 +146,11 @@ def worker_encoder(definition: str) -> Encoder:
     return _encoders[key][1]
 
 
+def forget_encoders() -> None:
+    """Free the cache that an earlier stage left in this Python worker, which Spark uses again for other work."""
+    _encoders.clear()
+
+
 def slices(batch: pa.RecordBatch, column: int = 1, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch where the texts in ``column`` reach about ``size`` bytes, so that few are unpacked at a time."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
