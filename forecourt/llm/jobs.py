@@ -37,7 +37,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Deal the documents into sixteen shards of nearly equal bytes, equal texts together."""
     docs = _table(spark, root, "documents").select(
-        "doc_id", "text", F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+        "doc_id", "text", F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
     return assign_shards(docs, 16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
