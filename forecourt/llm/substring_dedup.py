@@ -8,9 +8,9 @@ that equal windows always meet:
    smallest hash. Consecutive windows mostly share an anchor; together they are
    a stretch. Equal windows have equal anchors, so a stretch whose anchor occurs
    once repeats nothing.
-2. Equal stretches are reduced to the earliest, within a task before anything is
-   shuffled and then over all tasks. So a text with very many copies costs a row
-   per task.
+2. Of equal stretches all but the earliest are removed, within TEXT_GATHERED
+   bytes of text before anything is shuffled and then over all tasks. So a text
+   with very many copies costs a row per TEXT_GATHERED bytes.
 3. Different stretches with one anchor can still share windows. They are dealt
    into shards; for each pair of shards a task builds both transforms, merges
    them and reads the repeated windows off the intervals with a long enough
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.bwt import repeated_windows
@@ -34,15 +34,15 @@ from forecourt.llm.tokens import forget_encoders, slices
 
 #: Bytes of an anchor, at most; shorter for short windows.
 ANCHOR = 32
-#: Bytes of text whose stretches are compared in one task, and bytes of stretches in one shard.
-TEXT_PER_GROUP, BYTES_PER_SHARD = 8_000_000, 250_000
+#: Bytes of stretches in one shard.
+BYTES_PER_SHARD = 250_000
 #: Bytes of text whose copies are told before anything is shuffled.
 TEXT_GATHERED = 8_000_000
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 1 << 18
 
-STRETCH = pa.schema([("anchor", pa.uint64()), ("content", pa.uint64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                     ("windows", pa.int64())])
+#: Rows without an anchor are runs of windows to remove.
+STRETCH = "anchor long, content long, doc_id long, start long, windows long"
 
 
 class Stretches:
@@ -82,73 +82,51 @@ class Stretches:
         return h[place[start]], content, start + first, windows
 
 
-def _earlier_copies(anchor, content, doc_id, start) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order by anchor, content and place; in it, where new contents begin, and which rows have an earlier copy."""
+def _reduced(anchor, content, doc_id, start, windows) -> Iterator[pa.RecordBatch]:
+    """The earliest of equal stretches, and the others as runs to remove; a repeated row is no copy of itself."""
     order = np.lexsort((start, doc_id, content, anchor))
     a, c, d, s = anchor[order], content[order], doc_id[order], start[order]
     new = np.ones(len(a), bool)
     new[1:] = (a[1:] != a[:-1]) | (c[1:] != c[:-1])
     first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(a) else order
-    return order, new, (d != d[first]) | (s != s[first])
-
-
-def _cut(length: int, groups: int):
-    """Stretches of whole texts, by group; copies among the texts gathered are told at once and not sent on."""
-    def grouped(found: list, ids: list) -> Iterator[pa.RecordBatch]:
-        anchor, content, start, windows = (np.concatenate(c) for c in zip(*found))
-        doc_id = np.concatenate(ids)
-        order, new, copy = _earlier_copies(anchor, content, doc_id, start)
-        group = (anchor[order] % np.uint64(groups)).astype(np.int32)
-        for known, rows in ((False, new), (True, copy)):
-            at = np.flatnonzero(rows)
-            at = at[np.argsort(group[at], kind="stable")]
-            if not len(at):
-                continue
-            starts = np.flatnonzero(np.diff(group[at], prepend=-1))
-            offsets = pa.array(np.append(starts, len(at)), pa.int32())
-            columns = [x[order[at]] for x in (anchor.view(np.int64), content.view(np.int64), doc_id, start, windows)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group[at][starts]), pa.array(np.full(len(starts), known)),
-                 *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)], ["part", "known", *STRETCH.names])
-
+    kept, copies = np.sort(order[new]), np.sort(order[(d != d[first]) | (s != s[first])])
+    d, s, w = doc_id[copies], start[copies], windows[copies]
+    run = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (s[1:] != s[:-1] + w[:-1]))[:len(d)])
+    runs = (d[run], s[run], np.add.reduceat(w, run) if len(run) else w)
+    none = np.zeros(len(run), np.int64)
+    for k in range(0, len(kept), 50_000):
+        at = kept[k:k + 50_000]
+        yield _batch(False, anchor.view(np.int64)[at], content.view(np.int64)[at], doc_id[at], start[at], windows[at])
+    for k in range(0, len(run), 50_000):
+        yield _batch(True, *(c[k:k + 50_000] for c in (none, none, *runs)))
+
+
+def _batch(removed: bool, *columns: np.ndarray) -> pa.RecordBatch:
+    hashes = [pa.nulls(len(c), pa.int64()) if removed else pa.array(c) for c in columns[:2]]
+    return pa.RecordBatch.from_arrays([*hashes, *map(pa.array, columns[2:])],
+                                      ["anchor", "content", "doc_id", "start", "windows"])
+
+
+def _cut(length: int):
+    """Stretches of whole texts, reduced among the texts gathered."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        stretches, found, ids, gathered = Stretches(length), [], [], 0
+        stretches, found, gathered = Stretches(length), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if text.is_valid and len(data := text.as_buffer().to_pybytes()) >= length:
-                    found.append(stretches.of(data))
-                    ids.append(np.full(len(found[-1][0]), doc_id))
+                    anchor, content, start, windows = stretches.of(data)
+                    found.append((anchor, content, np.full(len(start), doc_id), start, windows))
                     gathered += len(data)
                 if gathered >= TEXT_GATHERED:
-                    yield from grouped(found, ids)
-                    found, ids, gathered = [], [], 0
+                    yield from _reduced(*map(np.concatenate, zip(*found)))
+                    found, gathered = [], 0
         if found:
-            yield from grouped(found, ids)
+            yield from _reduced(*map(np.concatenate, zip(*found)))
 
     return cut
 
 
-def _compared(table: pa.Table) -> pa.Table:
-    """What a group's stretches show: copies to remove, and different stretches that share an anchor."""
-    forget_encoders()
-    anchor, content, doc_id, start, windows = (
-        table[c].combine_chunks().flatten().to_numpy() for c in STRETCH.names)
-    sizes = table["anchor"].combine_chunks().value_lengths().to_numpy()
-    known = np.repeat(table["known"].to_numpy(), sizes)
-    fresh = np.flatnonzero(~known)
-    order, new, copy = _earlier_copies(anchor[fresh], content[fresh], doc_id[fresh], start[fresh])
-    order = fresh[order]
-    firsts = order[new]
-    first_anchor = anchor[firsts]
-    same = first_anchor[1:] == first_anchor[:-1]
-    shared = np.append(same, False) | np.insert(same, 0, False) if len(firsts) else np.empty(0, bool)
-    removed, open_ = np.concatenate([np.flatnonzero(known), order[copy]]), firsts[shared]
-    at = np.concatenate([removed, open_])
-    return pa.table({"doc_id": doc_id[at], "start": start[at], "windows": windows[at], "anchor": anchor[at],
-                     "removed": np.arange(len(at)) < len(removed)})
-
-
 def _texts_of_stretches(length: int):
     """The bytes of the stretches listed beside each text."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +195,22 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     return cut.select(*docs.columns, "_cut.*")
 
 
+def _later_copies(stretches: DataFrame) -> DataFrame:
+    """Add ``removed``: whether an equal stretch starts earlier. Equal places, of repeated rows, rank equal."""
+    earlier = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
+    return stretches.repartition("anchor", "content").withColumn("removed", F.rank().over(earlier) > 1)
+
+
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """The windows to remove from each document, as runs of consecutive windows: ``doc_id``, ``_runs``."""
+    run = ["doc_id", "start", "windows"]
     with_id = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
-    total = with_id.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + total // TEXT_PER_GROUP
-    lists = ", ".join(f"{name} array<long>" for name in STRETCH.names)
-    cut = with_id.mapInArrow(_cut(length, groups), f"part int, known boolean, {lists}")
-    compared = stored(cut.groupBy("part").applyInArrow(
-        _compared, "doc_id long, start long, windows long, anchor long, removed boolean"), "stretches")
+    cut = stored(with_id.mapInArrow(_cut(length), STRETCH), "stretches")
+    fresh = cut.where("anchor is not null")
+    recurring = fresh.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
+    compared = stored(_later_copies(fresh.join(recurring, "anchor")).where("removed or differ").select(
+        *run, "anchor", "removed"), "recurring-stretches")
 
     open_ = compared.where("not removed")
     bytes_ = F.sum(F.col("windows") + length)
@@ -243,5 +228,6 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     merged = dealt.select("cell", "low", "high", "doc_id", "start", "windows", "piece").groupBy(
         "cell", "low", "high").applyInArrow(_merged(length), "doc_id long, start long, windows long")
 
-    return compared.where("removed").select("doc_id", "start", "windows").unionByName(merged).groupBy("doc_id").agg(
+    removed = cut.where("anchor is null").select(run).unionByName(compared.where("removed").select(run))
+    return removed.unionByName(merged).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows")).alias("_runs"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,10 +48,10 @@ def plain_removal(rows, length):
     return out
 
 
-@pytest.mark.parametrize("shard", [250_000, 3_000])
-def test_removal_against_brute_force(spark, monkeypatch, shard):
+@pytest.mark.parametrize("shard, gathered", [(250_000, 8_000_000), (3_000, 2_000)])
+def test_removal_against_brute_force(spark, monkeypatch, shard, gathered):
     monkeypatch.setattr(substring_dedup, "BYTES_PER_SHARD", shard)
-    monkeypatch.setattr(substring_dedup, "TEXT_PER_GROUP", 20_000)
+    monkeypatch.setattr(substring_dedup, "TEXT_GATHERED", gathered)
     rng = random.Random(5)
     words = ["the", "of", "größe", "été", "word", "a", "zebra", "it", "1984", "über"]
     passages = [" ".join(rng.choices(words, k=rng.choice([15, 30, 60]))) for _ in range(8)]
@@ -75,3 +76,10 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "z" * 50 + "word " * 9)] * 2, "doc_id long, text string")
     assert remove_repeated_strings(docs.limit(0)).count() == 0
     assert [r["n_removed"] for r in remove_repeated_strings(docs).collect()] == [0, 0]
+
+
+def test_copies_and_runs_of_one_character_cost_few_rows():
+    texts = pa.record_batch([pa.array(range(300)), pa.array(["-" * 5000, "one short text, said again " * 5, "=" * 900] * 100)],
+                            ["doc_id", "text"])
+    rows = pa.Table.from_batches(substring_dedup._cut(100)(iter([texts])))
+    assert rows.num_rows < 400
