@@ -11,11 +11,12 @@ that equal windows always meet:
 2. Of equal stretches all but the earliest are removed, within TEXT_GATHERED
    bytes of text before anything is shuffled and then over all tasks. So a text
    with very many copies costs a row per TEXT_GATHERED bytes.
-3. Different stretches with one anchor can still share windows. They are dealt
-   into shards; for each pair of shards a task builds both transforms, merges
-   them and reads the repeated windows off the intervals with a long enough
-   common prefix. A group with one very common anchor gets more shards, not a
-   larger task.
+3. Different stretches with one anchor can still share windows. Their anchors are
+   dealt into cells; for each cell a task builds two transforms, merges them and
+   reads the repeated windows off the intervals with a long enough common prefix.
+4. An anchor with more text than a cell takes has its windows compared one by one,
+   by hash, which deals them over all tasks. So the work grows with the text, not
+   with the pairs of stretches.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from forecourt.llm.tokens import forget_encoders, slices
 
 #: Bytes of an anchor, at most; shorter for short windows.
 ANCHOR = 32
-#: Bytes of stretches in one shard.
-BYTES_PER_SHARD = 250_000
+#: Bytes of stretches whose transforms are merged in one task, on average, and the most that one anchor may add.
+BYTES_PER_CELL = 500_000
 #: Bytes of text whose copies are told before anything is shuffled.
 TEXT_GATHERED = 8_000_000
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -81,6 +82,13 @@ class Stretches:
         content = (sums[end] - sums[start]) * self.inverse[start] + windows.astype(np.uint64) * _MIX
         return h[place[start]], content, start + first, windows
 
+    def single(self, piece: bytes) -> np.ndarray:
+        """Content hash of each window of a stretch."""
+        x = np.frombuffer(piece, np.uint8)
+        sums = np.zeros(len(x) + 1, np.uint64)
+        np.cumsum((x + np.uint64(1)) * self.power[:len(x)], out=sums[1:])
+        return (sums[self.length:] - sums[:-self.length]) * self.inverse[:len(x) - self.length + 1]
+
 
 def _reduced(anchor, content, doc_id, start, windows) -> Iterator[pa.RecordBatch]:
     """The earliest of equal stretches, and the others as runs to remove; a repeated row is no copy of itself."""
@@ -127,6 +135,27 @@ def _cut(length: int):
     return cut
 
 
+def _windows_of_stretches(length: int):
+    """Each window of the stretches listed beside each text as a stretch of its own, reduced among those gathered."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches, found, gathered = Stretches(length), [], 0
+        for batch in batches:
+            for doc_id, text, wanted in zip(*(batch.column(i) for i in range(3))):
+                data, doc_id = text.as_buffer().to_pybytes(), doc_id.as_py()
+                for w in wanted.as_py():
+                    n, start = w["windows"], w["start"]
+                    found.append((np.full(n, w["anchor"]), stretches.single(data[start:start + n + length - 1]).view(np.int64),
+                                  np.full(n, doc_id), np.arange(start, start + n), np.ones(n, np.int64)))
+                    gathered += n
+                    if gathered >= TEXT_GATHERED // 8:
+                        yield from _reduced(*map(np.concatenate, zip(*found)))
+                        found, gathered = [], 0
+        if found:
+            yield from _reduced(*map(np.concatenate, zip(*found)))
+
+    return cut
+
+
 def _texts_of_stretches(length: int):
     """The bytes of the stretches listed beside each text."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +175,7 @@ def _texts_of_stretches(length: int):
 
 
 def _merged(length: int):
-    """Repeated windows of two shards, as runs."""
+    """Repeated windows among the stretches of a cell, as runs."""
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
@@ -210,24 +239,23 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     recurring = fresh.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
     compared = stored(_later_copies(fresh.join(recurring, "anchor")).where("removed or differ").select(
-        *run, "anchor", "removed"), "recurring-stretches")
-
-    open_ = compared.where("not removed")
-    bytes_ = F.sum(F.col("windows") + length)
-    n_cells = 1 + (open_.agg(bytes_).first()[0] or 0) // (2 * BYTES_PER_SHARD)
-    cell = F.pmod(F.xxhash64("anchor"), F.lit(n_cells)).alias("cell")
-    shards = stored(open_.groupBy(cell).agg(
-        F.greatest(F.lit(2), F.ceil(bytes_ / (1.5 * BYTES_PER_SHARD))).cast("int").alias("shards")), "shards")
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted"))
-    pieces = with_id.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        _texts_of_stretches(length), "doc_id long, start long, windows long, anchor long, piece binary")
-    dealt = (pieces.withColumn("cell", cell).join(shards, "cell")
-             .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).where("shard <> other")
-             .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}))
-    merged = dealt.select("cell", "low", "high", "doc_id", "start", "windows", "piece").groupBy(
-        "cell", "low", "high").applyInArrow(_merged(length), "doc_id long, start long, windows long")
-
-    removed = cut.where("anchor is null").select(run).unionByName(compared.where("removed").select(run))
-    return removed.unionByName(merged).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows")).alias("_runs"))
+        *run, "anchor", "removed", (F.col("n") * 2 * length > BYTES_PER_CELL).alias("frequent")), "recurring-stretches")
+
+    def texts_with(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted"))
+        return with_id.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
+    rare = compared.where("not removed and not frequent")
+    n_cells = 1 + (rare.agg(F.sum(F.col("windows") + length)).first()[0] or 0) // BYTES_PER_CELL
+    merged = texts_with(rare).mapInArrow(
+        _texts_of_stretches(length), "doc_id long, start long, windows long, anchor long, piece binary").groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(n_cells))).applyInArrow(_merged(length), "doc_id long, start long, windows long")
+    removed = [cut.where("anchor is null"), compared.where("removed"), merged]
+    if not compared.where("not removed and frequent").isEmpty():
+        single = stored(texts_with(compared.where("not removed and frequent")).mapInArrow(
+            _windows_of_stretches(length), STRETCH), "windows")
+        removed += [single.where("anchor is null"), _later_copies(single.where("anchor is not null")).where("removed")]
+    runs = removed[0].select(run)
+    for more in removed[1:]:
+        runs = runs.unionByName(more.select(run))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("_runs"))

@@ -1,5 +1,6 @@
 """Merged transforms and the removal of repeated strings, against brute force."""
 
+import os
 import random
 
 import numpy as np
@@ -48,9 +49,9 @@ def plain_removal(rows, length):
     return out
 
 
-@pytest.mark.parametrize("shard, gathered", [(250_000, 8_000_000), (3_000, 2_000)])
-def test_removal_against_brute_force(spark, monkeypatch, shard, gathered):
-    monkeypatch.setattr(substring_dedup, "BYTES_PER_SHARD", shard)
+@pytest.mark.parametrize("cell, gathered", [(500_000, 8_000_000), (3_000, 8_000_000), (3_000, 2_000), (0, 2_000)])
+def test_removal_against_brute_force(spark, monkeypatch, cell, gathered):
+    monkeypatch.setattr(substring_dedup, "BYTES_PER_CELL", max(cell, 1))
     monkeypatch.setattr(substring_dedup, "TEXT_GATHERED", gathered)
     rng = random.Random(5)
     words = ["the", "of", "größe", "été", "word", "a", "zebra", "it", "1984", "über"]
@@ -83,3 +84,23 @@ def test_copies_and_runs_of_one_character_cost_few_rows():
                             ["doc_id", "text"])
     rows = pa.Table.from_batches(substring_dedup._cut(100)(iter([texts])))
     assert rows.num_rows < 400
+
+
+def test_a_frequent_phrase_is_not_compared_pair_by_pair(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(substring_dedup, "BYTES_PER_CELL", 20_000)
+
+    def counted(length, merged=substring_dedup._merged):
+        def find(table):
+            with open(tmp_path / f"{os.getpid()}", "a") as sizes:
+                sizes.write(f"{table.num_rows}\n")
+            return merged(length)(table)
+        return find
+
+    monkeypatch.setattr(substring_dedup, "_merged", counted)
+    rng = random.Random(2)
+    phrase = "a phrase of some eighty bytes that very many documents hold, each in its own place"
+    rows = [(i, f"{rng.getrandbits(400):x} {phrase} {rng.getrandbits(400):x}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_strings(docs).collect()}
+    assert got == {i: kept for i, (_, _, _, kept) in plain_removal(rows, 100).items()}
+    assert sum(int(n) for f in tmp_path.iterdir() for n in f.read_text().split()) < 2 * len(rows)
