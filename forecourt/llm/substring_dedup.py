@@ -179,6 +179,9 @@ def _merged(length: int):
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         doc_id, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
+        # A repeated row brings its stretches again; they are no later copies.
+        new = np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1]))
+        table, doc_id, start = table.filter(pa.array(new)), doc_id[new], start[new]
         piece, offset = repeated_windows(table["piece"].to_pylist(), table["windows"].to_numpy(), length)
         run = np.flatnonzero((np.diff(piece, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1))
         return pa.table({"doc_id": doc_id[piece[run]], "start": start[piece[run]] + offset[run],

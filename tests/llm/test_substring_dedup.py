@@ -104,3 +104,11 @@ def test_a_frequent_phrase_is_not_compared_pair_by_pair(spark, monkeypatch, tmp_
     got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_strings(docs).collect()}
     assert got == {i: kept for i, (_, _, _, kept) in plain_removal(rows, 100).items()}
     assert sum(int(n) for f in tmp_path.iterdir() for n in f.read_text().split()) < 2 * len(rows)
+
+
+def test_repeated_rows_keep_what_occurs_once(spark):
+    rng = random.Random(4)
+    shared = "a phrase that both documents hold, shorter than a window but longer than an anchor"
+    rows = [(i, f"{rng.getrandbits(900):x} {shared} {rng.getrandbits(900):x}") for i in (1, 2)]
+    docs = spark.createDataFrame([*rows, *rows, rows[0]], "doc_id long, text string")
+    assert [r["n_removed"] for r in remove_repeated_strings(docs).collect()] == [0] * 5
