@@ -26,6 +26,8 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 #: Their content is never shown as text.
 SILENT = frozenset("head script style noscript template svg math iframe object canvas audio video title".split())
+#: Any other element or text ends a head that isn't closed.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 #: An opening tag of the key closes an open element of the value, up to the nearest element of LIMITS.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -67,11 +69,14 @@ class Blocks(HTMLParser):
         # Open elements: tag, number, place (score of the ancestors), in an article, silent.
         self.open: list[tuple] = [("", 0, 0.0, False, False)]
         self.count = self.links = 0
+        self.begun = False  # whether there was article text, besides headlines
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             self.handle_startendtag(tag, attrs)
             return
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close({"head"})
         if tag not in INLINE:
             self.block = None
             if self.open[-1][0] == "p" or any(e[0] == "p" for e in self.open):
@@ -83,11 +88,16 @@ class Blocks(HTMLParser):
         words = set()
         if names:
             text = re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names.get(k, "") for k in ("class", "id", "role")))
-            words = set(re.split(r"[^a-z]+", text.lower()))
+            # What an element has beside it, as in "has-sidebar", doesn't say what it is.
+            words = set(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_ ]+[a-z]+", " ", text.lower())))
+            if article or place == IN_ARTICLE:
+                words.discard("header")
             silent = silent or "hidden" in names or re.search(r"display:\s*none", names.get("style", "")) is not None
         if tag in BOILERPLATE_TAGS or tag == "header" and not article or (
                 tag not in ("html", "body") and tag not in ARTICLE_TAGS and words & BOILERPLATE_WORDS):
             place = IN_BOILERPLATE
+        elif tag in ARTICLE_TAGS and not self.begun and not any(e[0] in BOILERPLATE_TAGS or e[0] == "header" for e in self.open):
+            place = IN_ARTICLE  # whatever the class of a wrapper says
         elif place == 0 and (tag in ARTICLE_TAGS or tag not in ("html", "body") and words & ARTICLE_WORDS):
             place = IN_ARTICLE
         elif place == IN_ARTICLE and tag == "article" and any(e[0] == "article" for e in self.open):
@@ -125,6 +135,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and not data.isspace():
+            self._close({"head"})
         tag, _, place, _, silent = self.open[-1]
         if silent:
             return
@@ -134,6 +146,7 @@ class Blocks(HTMLParser):
             holders = [e for e in self.open if e[0] not in INLINE]
             self.block = Block([e[1] for e in holders], place, holders[-1][0])
             self.blocks.append(self.block)
+            self.begun |= place == IN_ARTICLE and holders[-1][0] not in ("h1", "h2", "h3")
         self.block.parts.append(data)
         if self.links:
             self.block.linked += len(data)

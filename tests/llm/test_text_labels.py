@@ -21,6 +21,12 @@ PAGES = [
      f"<div class='cookie-notice'>{LONG}</div><form>{LONG}</form>", f"{LONG} a b c {LONG}"),
     (f"<main><header><h2>Title</h2></header><p>{LONG}<script>if (a</p>) b()</script><style>p{{}}</style><!-- no --></main>",
      f"Title {LONG}"),
+    (f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}</p></body></html>", LONG),
+    (f"<head><title>T</title><div><p>{LONG}</p></div>", LONG),
+    (f"<div class='content has-sidebar'><p>{LONG}</p><div class=sidebar>{LONG}</div></div>", LONG),
+    (f"<div class='page sidebar-left'><article><p>{LONG}</p></article><div class=related><article>{LONG}</article></div></div>",
+     LONG),
+    (f"<article><div class='entry-header'><h1>Headline</h1></div><p>{LONG}</p></article>", f"Headline {LONG}"),
     ("", ""), (None, ""), ("<", "<"), ("<nav>x", ""), ("<p></p>", ""), ("</div></p><td>", ""),
 ]
 
