@@ -4,10 +4,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forecourt.llm import embedding_dedup
 from forecourt.llm.embedding_dedup import embedding_groups
 from forecourt.llm.linking import Forest
 from forecourt.llm.simhash_dedup import close_pairs, fingerprint, one_of_each_group, simhash_groups
@@ -82,7 +84,9 @@ def test_groups_of_texts(spark):
     assert simhash_groups(docs.limit(0), 4, 4).count() == 0
 
 
-def test_groups_of_embeddings(spark):
+@pytest.mark.parametrize("per_pivot", [20_000, 40])
+def test_groups_of_embeddings(spark, monkeypatch, per_pivot):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_PIVOT", per_pivot)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
     x = (centres[rng.integers(0, 12, 400)] + rng.normal(size=(400, 16)) * 0.25).astype(np.float32)
