@@ -6,29 +6,36 @@ every round each classifier labels the unlabelled documents it is surest of for
 the other one to learn from. In the end the views' scores are calibrated on
 labelled documents that neither has seen, and combined.
 
-Fitting uses bounded samples of documents; scoring covers all.
+All documents take part, and none leaves the executors: they score the unlabelled
+documents in every round, and they sum up what each step of a fit needs. Which
+documents a classifier labels follows from its scores, so a round is kept as two
+small models and their limits. Only the calibration uses a sample of the labels.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.storage import in_small_batches
+from forecourt.llm.storage import in_small_batches, stored
 
-#: Documents with and without a label that are used to fit, at most.
-LABELLED_SAMPLE, UNLABELLED_SAMPLE = 5_000, 5_000
+#: Labelled documents that are used to calibrate, at most.
+CALIBRATION_SAMPLE = 5_000
 ROUNDS = 3
 #: Of the unlabelled documents, the part labelled per round and view, and the probability needed.
 LABELLED_PER_ROUND, SURE = 0.1, 0.95
 #: Features a classifier uses, and the documents a feature must occur in.
 FEATURES, LEAST_DOCUMENTS = 400, 4
+VIEWS = ("content", "metadata")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -65,82 +72,185 @@ def metadata_features(text: str, source: str | None, lang: str | None) -> np.nda
     return _hashed([f"source {source}", f"language {lang}", *(step for k, v in steps.items() for step in _steps(k, v))])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
-    """Weights and, last, the intercept of a ridge logistic regression, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-3)
-    w = np.zeros(x.shape[1])
+def _sigmoid(x):
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def _newton(sums: Callable, penalty: np.ndarray) -> np.ndarray:
+    """Weights of a ridge logistic regression; ``sums`` gives curvature and gradient of the data, side by side."""
+    w = np.zeros(len(penalty))
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
+        both = sums(w)
+        step = np.linalg.solve(both[:, :-1] + np.diag(penalty), both[:, -1] + penalty * w)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-class View:
-    """A logistic classifier over the presence of hashed features."""
-
-    def __init__(self, rows: list[np.ndarray], y: np.ndarray):
-        flat, of = np.concatenate(rows), np.repeat(y, list(map(len, rows)))
-        names, n = np.unique(flat, return_counts=True)
-        names, n = names[n >= LEAST_DOCUMENTS], n[n >= LEAST_DOCUMENTS]
-        positive = np.sort(flat[of == 1])
-        good = np.searchsorted(positive, names, "right") - np.searchsorted(positive, names)
-        expected = n * y.mean()
-        strength = np.abs(good - expected) / np.sqrt(expected * (1 - y.mean()) + 1e-9)
-        self.names = np.sort(names[np.argsort(-strength, kind="stable")[:FEATURES]])
-        self.weights = _logistic(self._matrix(rows), y, 1.0)
-
-    def _matrix(self, rows: list[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(rows), len(self.names)), np.float32)
-        for i, row in enumerate(rows):
-            x[i, np.searchsorted(self.names, np.intersect1d(row, self.names, assume_unique=True))] = 1
-        return x
+def _sums(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    x = np.column_stack([x, np.ones(len(x), x.dtype)])
+    p = _sigmoid(x @ w)
+    return np.column_stack([(x * (p * (1 - p) + 1e-6).astype(x.dtype)[:, None]).T @ x, x.T @ (p - y)])
 
-    def log_odds(self, rows: list[np.ndarray]) -> np.ndarray:
-        return self._matrix(rows) @ self.weights[:-1] + self.weights[-1]
 
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
+    """Weights and, last, the intercept."""
+    return _newton(lambda w: _sums(x, y, w), np.append(np.full(x.shape[1], ridge), 1e-3))
+
+
+class View(NamedTuple):
+    """A logistic classifier over the presence of hashed features, in ascending order; the intercept is the last weight."""
+
+    names: np.ndarray
+    weights: np.ndarray
+
+    def log_odds(self, rows: pa.Array) -> np.ndarray:
+        row, at = _known(rows, self.names)
+        return np.bincount(row, self.weights[at], len(rows)) + self.weights[-1]
+
+
+class Lesson(NamedTuple):
+    """What a view teaches the other one: documents from ``high`` on are good, those up to ``low`` are bad."""
+
+    teacher: int
+    view: View
+    low: float
+    high: float
+
+
+def _known(rows: pa.Array, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place in ``names`` of each feature that is in ``names``."""
+    flat = rows.flatten().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy(zero_copy_only=False))
+    at = np.searchsorted(names, flat)
+    hit = np.append(names, 0)[at] == flat
+    hit &= at < len(names)
+    return row[hit], at[hit]
+
+
+def _ranked(batch: pa.RecordBatch, teacher: int, view: View) -> np.ndarray:
+    """Log odds, with equal ones spread a little by the document's id."""
+    ids = batch.column("doc_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return view.log_odds(batch.column(VIEWS[teacher])) + (ids >> np.uint64(40)) / 2**24 * 0.05
+
+
+def _taught(batch: pa.RecordBatch, pupil: int, lessons: list[Lesson]) -> np.ndarray:
+    """The labels a view learns from: 1 good, 0 bad, NaN none."""
+    good = batch.column("good").to_numpy(zero_copy_only=False).astype(float)
+    open_ = np.isnan(good)
+    good[batch.column("check").to_numpy(zero_copy_only=False)] = np.nan
+    for teacher, view, low, high in lessons:
+        if teacher != pupil:
+            odds = _ranked(batch, teacher, view)
+            good[open_ & (odds >= high)], good[open_ & (odds <= low)] = 1, 0
+            open_ &= np.isnan(good)
+    return good
+
+
+def _fit(rows: DataFrame, pupil: int, lessons: list[Lesson]) -> View:
+    """Fit a view on all documents with a label, given or taught."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            y = _taught(batch, pupil, lessons)
+            at = np.flatnonzero(~np.isnan(y))
+            column = batch.column(VIEWS[pupil]).take(pa.array(at))
+            of = np.repeat(y[at], column.value_lengths().to_numpy(zero_copy_only=False))
+            names, place = np.unique(column.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *names.tolist()], pa.int32()), pa.array(np.append(len(at), np.bincount(place, minlength=len(names))).astype(np.int64)),
+                 pa.array(np.append(y[at].sum(), np.bincount(place, of, len(names))))], ["name", "n", "good"])
+
+    counts = stored(rows.mapInArrow(count, "name int, n long, good double").groupBy("name").agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good")).where(f"name is null or n >= {LEAST_DOCUMENTS}"), "feature-counts")
+    n, good = counts.where("name is null").select("n", "good").first()
+    share = good / n
+    expected = F.col("n") * share
+    strength = F.abs(F.col("good") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
+    names = np.sort(np.array([r[0] for r in counts.where("name is not null").orderBy(
+        strength.desc(), "name").limit(FEATURES).select("name").collect()], np.int32))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            y = _taught(batch, pupil, lessons)
+            at = np.flatnonzero(~np.isnan(y))
+            row, place = _known(batch.column(VIEWS[pupil]).take(pa.array(at)), names)
+            offsets = np.searchsorted(row, np.arange(len(at) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(y[at]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(place.astype(np.int16)))], ["y", "at"])
+
+    learnt = stored(rows.mapInArrow(known, "y double, at array<short>"), "taught-documents")
+
+    def sums(w: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(w), len(w) + 1))
+            for batch in batches:
+                column = batch.column("at")
+                x = np.zeros((len(column), len(names)), np.float32)
+                x[np.repeat(np.arange(len(x)), column.value_lengths().to_numpy()), column.flatten().to_numpy()] = 1
+                total += _sums(x, batch.column("y").to_numpy(), w)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+        parts = learnt.mapInArrow(add, "total binary").rdd.map(lambda r: np.frombuffer(r[0]))
+        return parts.treeReduce(np.add).reshape(len(w), -1)
+
+    return View(names, _newton(sums, np.append(np.full(len(names), 1.0), 1e-3)))
+
+
+def _lesson(rows: DataFrame, teacher: int, view: View, lessons: list[Lesson], n: float, share: float) -> Lesson:
+    """Have a view label the ``n`` documents it is surest of, among all that the other has no label for.
+
+    Fewer if it is sure of too few of a kind: labels of mostly one kind would
+    tilt the other view towards it.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            open_ = np.isnan(_taught(batch, 1 - teacher, lessons)) & ~batch.column("check").to_numpy(zero_copy_only=False)
+            step, k = np.unique(np.floor(np.clip(_ranked(batch, teacher, view)[open_], -30, 30) * 1000), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(k.astype(np.int64))], ["step", "k"])
 
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    # At most 60,001 steps.
+    steps = rows.mapInArrow(spread, "step double, k long").groupBy("step").agg(F.sum("k").alias("k")).toPandas().sort_values("step")
+    step, k = steps["step"].to_numpy() / 1000, steps["k"].to_numpy()
+    sure = math.log(SURE / (1 - SURE))
+    n = min(n, k[step >= sure].sum() / share, k[step < -sure].sum() / (1 - share))
+    low, high = step[np.cumsum(k) <= n * (1 - share)], step[np.cumsum(k[::-1])[::-1] <= n * share]
+    return Lesson(teacher, view, min(low.max(initial=-np.inf) + 0.001, -sure), max(high.min(initial=np.inf), sure))
 
 
 class QualityModel:
     """Two co-trained views and how their scores are combined."""
 
-    def __init__(self, views: tuple[list, list], labels: np.ndarray):
-        """``views``: each document's features in either view; ``labels``: 1 good, 0 bad, NaN unlabelled."""
-        known = np.flatnonzero(~np.isnan(labels))
+    def __init__(self, rows: DataFrame):
+        """Fit on ``doc_id``, ``good`` (1, 0 or null), ``check``, and each document's features in either view.
+
+        Labelled documents with ``check`` are kept for the calibration.
+        """
+        found = {(r["check"], r["good"]): r["count"] for r in rows.groupBy("check", "good").count().collect()}
+        known = {k: n for k, n in found.items() if k[1] is not None}
         self.constant = None
-        if len(known) < 20 or len(np.unique(labels[known][::4])) < 2 or len(np.unique(np.delete(labels[known], np.s_[::4]))) < 2:
-            self.constant = float(labels[known].mean()) if len(known) else 0.5
+        if sum(known.values()) < 20 or len(known) < 4:
+            self.constant = sum(good * n for (_, good), n in known.items()) / sum(known.values()) if known else 0.5
             return
-        check, train = known[::4], np.delete(known, np.s_[::4])
-        pool = np.flatnonzero(np.isnan(labels))
-        taught = [labels.copy(), labels.copy()]
-        for own in taught:
-            own[check] = np.nan
+        share = known[False, 1] / (known[False, 0] + known[False, 1])
+        pool, lessons = found.get((False, None), 0), []
         for turn in range(ROUNDS + 1):
-            self.views = []
-            for view, own in zip(views, taught):
-                at = np.flatnonzero(~np.isnan(own))
-                self.views.append(View([view[i] for i in at], own[at]))
-            if turn == ROUNDS or not len(pool):
+            self.views = [_fit(rows, k, lessons) for k in (0, 1)]
+            if turn == ROUNDS or not pool:
                 break
-            share = labels[train].mean()
-            for k in (0, 1):
-                open_ = pool[np.isnan(taught[1 - k][pool])]
-                p = _sigmoid(self.views[k].log_odds([views[k][i] for i in open_]))
-                order = np.argsort(p, kind="stable")
-                n = LABELLED_PER_ROUND * len(pool)
-                good, bad = order[::-1][:int(n * share)], order[:int(n * (1 - share))]
-                taught[1 - k][open_[good[p[good] >= SURE]]] = 1
-                taught[1 - k][open_[bad[p[bad] <= 1 - SURE]]] = 0
-        odds = [model.log_odds([view[i] for i in check]) for model, view in zip(self.views, views)]
-        self.calibration = [_logistic(o[:, None], labels[check], 1e-2) for o in odds]
-        self.combination = _logistic(self._calibrated(odds), labels[check], 1e-2)
+            lessons = lessons + [_lesson(rows, k, self.views[k], lessons, LABELLED_PER_ROUND * pool, share) for k in (0, 1)]
+        views = self.views
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([batch.column("good"), *(
+                    pa.array(view.log_odds(batch.column(name))) for name, view in zip(VIEWS, views))], ["good", *VIEWS])
+
+        check = rows.where("check").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_SAMPLE).mapInArrow(
+            score, "good double, content double, metadata double").toPandas()
+        odds, good = [check[name].to_numpy() for name in VIEWS], check["good"].to_numpy()
+        self.calibration = [_logistic(o[:, None], good, 1e-2) for o in odds]
+        self.combination = _logistic(self._calibrated(odds), good, 1e-2)
 
     def _calibrated(self, odds: list[np.ndarray]) -> np.ndarray:
         return np.column_stack([np.clip(o * a + b, -15, 15) for o, (a, b) in zip(odds, self.calibration)])
@@ -149,7 +259,7 @@ class QualityModel:
         """The probability that each document is good."""
         if self.constant is not None:
             return np.full(len(views[0]), self.constant)
-        both = self._calibrated([model.log_odds(view) for model, view in zip(self.views, views)])
+        both = self._calibrated([model.log_odds(pa.array(view, pa.list_(pa.int32()))) for model, view in zip(self.views, views)])
         return _sigmoid(both @ self.combination[:-1] + self.combination[-1])
 
 
@@ -163,22 +273,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     A document is good if its quality is 1 and it isn't marked as toxic. Labels
     with a null quality are passed over; of several labels for a document the
-    worst counts. The documents are drawn by the hash of their id, and only
-    their hashed features reach the driver.
+    worst counts. Only sums over the documents reach the driver, and a sample of scores.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
     marks = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    ids = docs.where("text is not null").select("doc_id").join(marks, "doc_id", "left")
-    drawn = [ids.where(which).orderBy(F.xxhash64("doc_id")).limit(n) for which, n in (
-        ("good is not null", LABELLED_SAMPLE), ("good is null", UNLABELLED_SAMPLE))]
-    features = F.pandas_udf(lambda t, s, g: pd.DataFrame(dict(zip(("content", "metadata"), _views(t, s, g)))),
+    features = F.pandas_udf(lambda t, s, g: pd.DataFrame(dict(zip(VIEWS, _views(t, s, g)))),
                             "content array<int>, metadata array<int>")
-    # Bounded by the two sample sizes.
-    sample = F.broadcast(drawn[0].unionByName(drawn[1]))
-    rows = in_small_batches(docs).select("doc_id", "text", "source", "lang").join(sample, "doc_id").select(
-        "doc_id", "good", features("text", "source", "lang").alias("f")).select("doc_id", "good", "f.*").toPandas()
-    rows = rows.sort_values("doc_id", key=lambda ids: pd.util.hash_array(ids.to_numpy()), ignore_index=True)
-    return QualityModel((rows["content"].tolist(), rows["metadata"].tolist()), rows["good"].to_numpy(float))
+    rows = in_small_batches(docs).where("text is not null and doc_id is not null").select(
+        "doc_id", features("text", "source", "lang").alias("f")).select("doc_id", "f.*")
+    check = F.col("good").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    return QualityModel(stored(rows.join(marks, "doc_id", "left").withColumn("check", check), "document-features"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

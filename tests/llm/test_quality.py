@@ -1,6 +1,7 @@
 """Co-trained quality scores: accuracy on held-out labels, and odd input."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from forecourt.llm import quality
@@ -18,17 +19,19 @@ def test_held_out_accuracy(spark, data_dir):
     assert n > 900 and right > 0.94 and kept > 0.97
 
 
-def test_views_teach_each_other(monkeypatch):
+def test_views_teach_each_other(spark, monkeypatch):
     rng = np.random.default_rng(3)
     good = rng.integers(0, 2, 4000)
     # Made-up features: 150 words tell each class apart, too many for the few labels; the metadata is right 97 times in 100.
     content = [np.unique(np.append(rng.integers(1000, 1400, 5), g * 200 + rng.integers(0, 150, 3))) for g in good]
     metadata = [np.array([g if rng.random() < 0.97 else 1 - g]) for g in good]
-    labels = np.where(np.arange(4000) < 400, good, np.nan)
+    rows = spark.createDataFrame(
+        [(i, float(good[i]) if i < 400 else None, i < 400 and i % 4 == 0, content[i].tolist(), metadata[i].tolist()) for i in range(4000)],
+        "doc_id long, good double, check boolean, content array<int>, metadata array<int>").repartition(4).cache()
 
     def accuracy():
-        model = QualityModel((content, metadata), labels)
-        odds = model.views[0].log_odds(content)
+        model = QualityModel(rows)
+        odds = model.views[0].log_odds(pa.array(content, pa.list_(pa.int32())))
         return [((x >= 0) == good)[400:].mean() for x in (odds, model.score((content, metadata)) - 0.5)]
 
     taught = accuracy()
@@ -50,3 +53,14 @@ def test_odd_rows(spark):
     assert all((score[i] > 0.5) == bool(i % 2) for i in range(120))
     assert {r["quality_score"] for r in score_quality(docs, learn_quality(docs, labels.limit(0))).collect()} == {0.5, 0.0}
     assert score_quality(docs.limit(0), learn_quality(docs.limit(0), labels)).count() == 0
+
+
+def test_every_unlabelled_document_can_teach(spark, monkeypatch):
+    counts = []
+    lesson = quality._lesson
+    monkeypatch.setattr(quality, "_lesson", lambda *args: counts.append(args[4]) or lesson(*args))
+    monkeypatch.setattr(quality, "ROUNDS", 1)
+    docs = spark.range(12_000).selectExpr(
+        "id doc_id", "if(id % 2 = 0, 'fine words', 'bad stuff !!') text", "'s' source", "'en' lang")
+    learn_quality(docs, spark.range(200).selectExpr("id doc_id", "int(id % 2 = 0) quality", "0 toxic"))
+    assert counts == [1180, 1180]
