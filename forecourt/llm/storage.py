@@ -37,3 +37,11 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     if conf.get(BATCH_ROWS) == "10000":
         conf.set(BATCH_ROWS, "1000")
     return texts
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not use, whatever its case: ``name``, with as many ``_`` as that takes."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
