@@ -15,6 +15,7 @@ from forecourt.llm.embedding_dedup import embedding_groups
 from forecourt.llm.html_extract import extract_main_text
 from forecourt.llm.language_id import identify_languages, learn_profiles
 from forecourt.llm.packing import pack_documents
+from forecourt.llm.passage_dedup import remove_repeated_passages as remove_passages
 from forecourt.llm.quality import learn_quality, score_quality
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.simhash_dedup import simhash_groups
@@ -99,6 +100,12 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that occur earlier."""
+    return remove_passages(_table(spark, root, "documents"), 20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being good and whether it is kept, learnt from labels that are not held out."""
     docs = _table(spark, root, "documents")

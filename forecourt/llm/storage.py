@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.session import checkpoint_dir
 
@@ -45,3 +46,8 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    """References by name to all columns of ``df``; names may hold dots and backticks."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]

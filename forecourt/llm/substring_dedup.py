@@ -26,11 +26,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.bwt import repeated_windows
-from forecourt.llm.storage import in_small_batches, stored
+from forecourt.llm.storage import columns_of, in_small_batches, stored, unused_name
+from forecourt.llm.stretches import STRETCH, Stretches, later_copies, reduced
 from forecourt.llm.tokens import forget_encoders, slices
 
 #: Bytes of an anchor, at most; shorter for short windows.
@@ -39,98 +40,24 @@ ANCHOR = 32
 BYTES_PER_CELL = 500_000
 #: Bytes of text whose copies are told before anything is shuffled.
 TEXT_GATHERED = 8_000_000
-_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-_BLOCK = 1 << 18
-
-#: Rows without an anchor are runs of windows to remove.
-STRETCH = "anchor long, content long, doc_id long, start long, windows long"
-
-
-class Stretches:
-    """Cuts texts into stretches of windows that share an anchor."""
-
-    def __init__(self, length: int):
-        self.length, self.anchor = length, min(ANCHOR, length)
-        n = _BLOCK + length + 1
-        self.power = np.cumprod(np.full(n, _BASE, np.uint64)) * np.uint64(pow(_BASE, -1, 1 << 64))
-        self.inverse = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)) * np.uint64(_BASE)
-
-    def of(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """Anchor hash, content hash, first window and number of windows of each stretch."""
-        blocks = [self._of_block(np.frombuffer(text, np.uint8, min(len(text) - k, _BLOCK + self.length - 1), k), k)
-                  for k in range(0, len(text) - self.length + 1, _BLOCK)]
-        return tuple(np.concatenate(c) for c in zip(*blocks)) if blocks else (np.empty(0, np.uint64),) * 4
-
-    def _of_block(self, x: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
-        sums = np.zeros(len(x) + 1, np.uint64)
-        np.cumsum((x + np.uint64(1)) * self.power[:len(x)], out=sums[1:])
-        h = (sums[self.anchor:] - sums[:-self.anchor]) * self.inverse[:len(x) - self.anchor + 1]
-        h ^= h >> np.uint64(32)
-        h *= _MIX
-        h ^= h >> np.uint64(32)
-        # The smallest hash, and the first place of it, in each window: by doubling the span of the minimum.
-        low = h & np.uint64(0xFFFFFFFFFFF00000) | np.arange(len(h), dtype=np.uint64)
-        span, wanted = 1, self.length - self.anchor + 1
-        while span < wanted:
-            step = min(span, wanted - span)
-            low = np.minimum(low[:-step], low[step:])
-            span += step
-        place = (low & np.uint64(0xFFFFF)).astype(np.int64)
-        start = np.flatnonzero(np.diff(place, prepend=-1))
-        windows = np.diff(np.append(start, len(place)))
-        end = start + windows + self.length - 1
-        content = (sums[end] - sums[start]) * self.inverse[start] + windows.astype(np.uint64) * _MIX
-        return h[place[start]], content, start + first, windows
-
-    def single(self, piece: bytes) -> np.ndarray:
-        """Content hash of each window of a stretch."""
-        x = np.frombuffer(piece, np.uint8)
-        sums = np.zeros(len(x) + 1, np.uint64)
-        np.cumsum((x + np.uint64(1)) * self.power[:len(x)], out=sums[1:])
-        return (sums[self.length:] - sums[:-self.length]) * self.inverse[:len(x) - self.length + 1]
-
-
-def _reduced(anchor, content, doc_id, start, windows) -> Iterator[pa.RecordBatch]:
-    """The earliest of equal stretches, and the others as runs to remove; a repeated row is no copy of itself."""
-    order = np.lexsort((start, doc_id, content, anchor))
-    a, c, d, s = anchor[order], content[order], doc_id[order], start[order]
-    new = np.ones(len(a), bool)
-    new[1:] = (a[1:] != a[:-1]) | (c[1:] != c[:-1])
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(a) else order
-    kept, copies = np.sort(order[new]), np.sort(order[(d != d[first]) | (s != s[first])])
-    d, s, w = doc_id[copies], start[copies], windows[copies]
-    run = np.flatnonzero(np.append(True, (d[1:] != d[:-1]) | (s[1:] != s[:-1] + w[:-1]))[:len(d)])
-    runs = (d[run], s[run], np.add.reduceat(w, run) if len(run) else w)
-    none = np.zeros(len(run), np.int64)
-    for k in range(0, len(kept), 50_000):
-        at = kept[k:k + 50_000]
-        yield _batch(False, anchor.view(np.int64)[at], content.view(np.int64)[at], doc_id[at], start[at], windows[at])
-    for k in range(0, len(run), 50_000):
-        yield _batch(True, *(c[k:k + 50_000] for c in (none, none, *runs)))
-
-
-def _batch(removed: bool, *columns: np.ndarray) -> pa.RecordBatch:
-    hashes = [pa.nulls(len(c), pa.int64()) if removed else pa.array(c) for c in columns[:2]]
-    return pa.RecordBatch.from_arrays([*hashes, *map(pa.array, columns[2:])],
-                                      ["anchor", "content", "doc_id", "start", "windows"])
 
 
 def _cut(length: int):
     """Stretches of whole texts, reduced among the texts gathered."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        stretches, found, gathered = Stretches(length), [], 0
+        stretches, found, gathered = Stretches(length, ANCHOR), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if text.is_valid and len(data := text.as_buffer().to_pybytes()) >= length:
-                    anchor, content, start, windows = stretches.of(data)
+                    anchor, content, start, windows = stretches.of(np.frombuffer(data, np.uint8))
                     found.append((anchor, content, np.full(len(start), doc_id), start, windows))
                     gathered += len(data)
                 if gathered >= TEXT_GATHERED:
-                    yield from _reduced(*map(np.concatenate, zip(*found)))
+                    yield from reduced(*map(np.concatenate, zip(*found)))
                     found, gathered = [], 0
         if found:
-            yield from _reduced(*map(np.concatenate, zip(*found)))
+            yield from reduced(*map(np.concatenate, zip(*found)))
 
     return cut
 
@@ -138,20 +65,21 @@ def _cut(length: int):
 def _windows_of_stretches(length: int):
     """Each window of the stretches listed beside each text as a stretch of its own, reduced among those gathered."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches, found, gathered = Stretches(length), [], 0
+        stretches, found, gathered = Stretches(length, ANCHOR), [], 0
         for batch in batches:
             for doc_id, text, wanted in zip(*(batch.column(i) for i in range(3))):
                 data, doc_id = text.as_buffer().to_pybytes(), doc_id.as_py()
                 for w in wanted.as_py():
                     n, start = w["windows"], w["start"]
-                    found.append((np.full(n, w["anchor"]), stretches.single(data[start:start + n + length - 1]).view(np.int64),
+                    piece = np.frombuffer(data, np.uint8, n + length - 1, start)
+                    found.append((np.full(n, w["anchor"]), stretches.single(piece).view(np.int64),
                                   np.full(n, doc_id), np.arange(start, start + n), np.ones(n, np.int64)))
                     gathered += n
                     if gathered >= TEXT_GATHERED // 8:
-                        yield from _reduced(*map(np.concatenate, zip(*found)))
+                        yield from reduced(*map(np.concatenate, zip(*found)))
                         found, gathered = [], 0
         if found:
-            yield from _reduced(*map(np.concatenate, zip(*found)))
+            yield from reduced(*map(np.concatenate, zip(*found)))
 
     return cut
 
@@ -222,26 +150,21 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     document.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    cut = docs.join(_repeated_runs(docs, length), "doc_id", "left").withColumn(
-        "_cut", _without(length)(F.col("text"), F.col("_runs")))
-    return cut.select(*docs.columns, "_cut.*")
-
-
-def _later_copies(stretches: DataFrame) -> DataFrame:
-    """Add ``removed``: whether an equal stretch starts earlier. Equal places, of repeated rows, rank equal."""
-    earlier = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
-    return stretches.repartition("anchor", "content").withColumn("removed", F.rank().over(earlier) > 1)
+    runs, cut = unused_name(docs, "runs"), unused_name(docs, "cut")
+    found = docs.join(_repeated_runs(docs, length).withColumnRenamed("runs", runs), "doc_id", "left").withColumn(
+        cut, _without(length)(F.col("text"), F.col(runs)))
+    return found.select(*columns_of(docs), f"{cut}.*")
 
 
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """The windows to remove from each document, as runs of consecutive windows: ``doc_id``, ``_runs``."""
+    """The windows to remove from each document, as runs of consecutive windows: ``doc_id``, ``runs``."""
     run = ["doc_id", "start", "windows"]
     with_id = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     cut = stored(with_id.mapInArrow(_cut(length), STRETCH), "stretches")
     fresh = cut.where("anchor is not null")
     recurring = fresh.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
-    compared = stored(_later_copies(fresh.join(recurring, "anchor")).where("removed or differ").select(
+    compared = stored(later_copies(fresh.join(recurring, "anchor")).where("removed or differ").select(
         *run, "anchor", "removed", (F.col("n") * 2 * length > BYTES_PER_CELL).alias("frequent")), "recurring-stretches")
 
     def texts_with(stretches: DataFrame) -> DataFrame:
@@ -257,8 +180,8 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     if not compared.where("not removed and frequent").isEmpty():
         single = stored(texts_with(compared.where("not removed and frequent")).mapInArrow(
             _windows_of_stretches(length), STRETCH), "windows")
-        removed += [single.where("anchor is null"), _later_copies(single.where("anchor is not null")).where("removed")]
+        removed += [single.where("anchor is null"), later_copies(single.where("anchor is not null")).where("removed")]
     runs = removed[0].select(run)
     for more in removed[1:]:
         runs = runs.unionByName(more.select(run))
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("_runs"))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import substring_dedup
+from forecourt.llm import stretches, substring_dedup
 from forecourt.llm.bwt import repeated_windows
-from forecourt.llm.substring_dedup import Stretches, remove_repeated_strings
+from forecourt.llm.stretches import Stretches
+from forecourt.llm.substring_dedup import remove_repeated_strings
 
 
 @settings(max_examples=300, deadline=None)
@@ -29,9 +30,9 @@ def test_repeated_windows(texts, length):
 
 
 def test_stretches_cover_every_window_once(monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_BLOCK", 1000)
+    monkeypatch.setattr(stretches, "_BLOCK", 1000)
     text = bytes(random.Random(3).choices(b"abc ", k=5000))
-    _, _, start, windows = Stretches(100).of(text)
+    _, _, start, windows = Stretches(100, 32).of(np.frombuffer(text, np.uint8))
     assert np.concatenate([np.arange(s, s + n) for s, n in zip(start, windows)]).tolist() == list(range(4901))
 
 
