@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans import analytics, audit, bridge, build, followup, identity, lead_scoring, profile, review, rules
+from forecourt.plans import analytics, audit, bridge, build, followup, identity, lead_scoring, profile, review, rules, washout
 from forecourt.plans.suite import dealership_checks, run_dealership_suite
 from forecourt.session import reliable_checkpoint, resolve_as_of
 from forecourt.sources import TableStore, load_sources, new_run_id, publish_views, row_counts
@@ -402,3 +402,14 @@ def profile_tables(spark: SparkSession, root: str, as_of: date | None = None) ->
     raw = _raw(spark, root)
     m = build.build_models(raw, resolve_as_of(spark, as_of))
     return profile.profile_tables({**raw, **{name: m[name] for name in build.MARTS}})
+
+
+def trade_in_washout(spark: SparkSession, root: str) -> DataFrame:
+    """Gross profit of each completed sale, its trade-in followed through later sales."""
+    m = _models(spark, root)
+    return washout.trade_in_washout(m["fct_sales_transactions"], m.keys_of("dim_vehicles", "stg_vehicles"))
+
+
+def resolve_customer_persons(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each customer id, nicknames included; members of a household stay apart."""
+    return identity.resolve_customer_persons(_raw(spark, root)["raw_customers"])
