@@ -3,8 +3,9 @@
 Each ``sql/<name>.sql`` file states what one model or report returns, in
 terms of the raw tables and other models by name. ``reference_sql(name)``
 prefixes the models it depends on as common table expressions, so the
-result runs on a database where only the raw tables exist as views. Tests
-compare each Spark job with it.
+result runs on a database where only the raw tables exist as views. The vehicle
+models have no SQL; queries that read them need them as views too. Tests compare
+each Spark job with it.
 """
 
 from __future__ import annotations

@@ -3,19 +3,37 @@
 from __future__ import annotations
 
 import math
+import tempfile
 from collections import Counter
+from functools import cache
 from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
 
+from forecourt import jobs
 from forecourt.sources.schemas import RAW_TABLES
 
+# Models without reference SQL, tested with rows written by hand; the SQL of others reads them.
+GIVEN_MODELS = ("stg_vehicles", "dim_vehicles")
 
-def duckdb_rows(sql: str, root: str, extra_tables=()) -> tuple[list[str], list[tuple]]:
+
+@cache
+def _given_models(spark, root: str) -> str:
+    folder = tempfile.mkdtemp(prefix="forecourt-given-")
+    for name in GIVEN_MODELS:
+        getattr(jobs, name)(spark, root).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def duckdb_rows(sql: str, root: str, spark=None) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a query over the raw tables, and over the given models as Spark builds them."""
     con = duckdb.connect()
-    for name in tuple(RAW_TABLES) + tuple(extra_tables):
+    for name in RAW_TABLES:
         con.execute(f"create view {name} as select * from read_parquet('{root}/{name}.parquet')")
+    if any(name in sql for name in GIVEN_MODELS):
+        for name in GIVEN_MODELS:
+            con.execute(f"create view {name} as select * from read_parquet('{_given_models(spark, root)}/{name}.parquet/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

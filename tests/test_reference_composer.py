@@ -13,4 +13,4 @@ def test_raw_only_queries_need_no_prefix_and_as_of_is_filled():
     assert not reference_sql("raw_phone_sample").startswith("with ")
     assert "{as_of}" not in reference_sql("stg_customers")
     assert "2026-01-01" in reference_sql("stg_customers")
-    assert len(available()) >= 60
+    assert len(available()) >= 58

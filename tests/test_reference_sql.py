@@ -14,7 +14,7 @@ DATASETS = ["sf0.001", "odd"]
 def test_matches_reference_sql(spark, data_dir, dataset, name):
     root = f"{data_dir}/{dataset}"
     df = getattr(jobs, name)(spark, root)
-    cols, ref = duckdb_rows(reference_sql(name), root)
+    cols, ref = duckdb_rows(reference_sql(name), root, spark)
     assert df.columns == cols
     problem = diff([tuple(r) for r in df.collect()], ref)
     assert not problem, problem

@@ -11,7 +11,7 @@ from forecourt.plans.reference_sql import reference_sql
 from forecourt.sources import RAW_TABLES, load_sources
 
 SKEWED_QUERIES = [
-    "dim_customers", "int_customer_dedup", "stg_customers", "dim_vehicles", "fct_sales_transactions",
+    "dim_customers", "int_customer_dedup", "stg_customers", "fct_sales_transactions",
     "fct_service_line_items", "fct_service_orders", "part_usage_summary", "odometer_rollbacks",
     "customer_identity_clusters", "payment_reconciliation", "technician_rework_rate", "reject_report",
     "parts_reorder_report", "customer_churn_risk", "payment_aging", "vehicle_gross_margin",
@@ -47,6 +47,6 @@ def skewed_root(spark, data_dir):
 @pytest.mark.parametrize("name", SKEWED_QUERIES)
 def test_skewed_keys_keep_results_exact(spark, skewed_root, name):
     df = getattr(jobs, name)(spark, skewed_root)
-    cols, ref = duckdb_rows(reference_sql(name), skewed_root)
+    cols, ref = duckdb_rows(reference_sql(name), skewed_root, spark)
     problem = diff([tuple(r) for r in df.select(*cols).collect()], ref)
     assert not problem, problem
