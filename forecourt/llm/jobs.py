@@ -16,7 +16,7 @@ from forecourt.llm.html_extract import extract_main_text
 from forecourt.llm.language_id import identify_languages, learn_profiles
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.passage_dedup import remove_repeated_passages as remove_passages
-from forecourt.llm.quality import learn_quality, score_quality
+from forecourt.llm.quality import document_features, learn_quality, score_quality
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.simhash_dedup import simhash_groups
 from forecourt.llm.storage import shared_path
@@ -108,7 +108,6 @@ def remove_repeated_words(spark: SparkSession, root: str) -> DataFrame:
 
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being good and whether it is kept, learnt from labels that are not held out."""
-    docs = _table(spark, root, "documents")
-    model = learn_quality(docs.where(~held_out()), _table(spark, root, "labels"))
-    return score_quality(docs, model).select(
+    features = document_features(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return score_quality(features, learn_quality(features.where(~held_out()))).select(
         "doc_id", held_out().alias("held_out"), "quality_score", (F.col("quality_score") >= 0.5).alias("keep"))

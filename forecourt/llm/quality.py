@@ -6,10 +6,14 @@ every round each classifier labels the unlabelled documents it is surest of for
 the other one to learn from. In the end the views' scores are calibrated on
 labelled documents that neither has seen, and combined.
 
-All documents take part, and none leaves the executors: they score the unlabelled
-documents in every round, and they sum up what each step of a fit needs. Which
-documents a classifier labels follows from its scores, so a round is kept as two
-small models and their limits. Only the calibration uses a sample of the labels.
+All documents take part, and none leaves the executors. Their features are
+computed once and hashed into FEATURES slots, whatever the number of words. All
+count, each by the evidence for it: how far its documents are from the usual share
+of good ones. To fit, every task goes through its documents in small steps,
+starting from the weights so far; the tasks' weights are then averaged, each by
+how often the task saw the feature. Which documents a classifier labels follows from its scores, so
+a round is kept as two small models and their limits. Only the calibration uses
+a sample of the labels.
 """
 
 from __future__ import annotations
@@ -33,14 +37,20 @@ CALIBRATION_SAMPLE = 5_000
 ROUNDS = 3
 #: Of the unlabelled documents, the part labelled per round and view, and the probability needed.
 LABELLED_PER_ROUND, SURE = 0.1, 0.95
-#: Features a classifier uses, and the documents a feature must occur in.
-FEATURES, LEAST_DOCUMENTS = 400, 4
+#: What a label that a view was taught counts, against 1 for a given one.
+TRUST = 0.2
+#: Slots that features are hashed into.
+FEATURES = 1 << 18
+#: Standard deviations from the usual share that give a feature its full effect.
+FULL_EVIDENCE = 10
+#: How a view is fitted: times through the data, documents in a step, length of a step, and pull of the weights to zero.
+PASSES, STEP_DOCUMENTS, STEP, DECAY = 4, 16, 1.0, 1e-4
 VIEWS = ("content", "metadata")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _hashed(names) -> np.ndarray:
-    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.uint32)).view(np.int32)
+    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.int64) % FEATURES).astype(np.int32)
 
 
 def _steps(name: str, value: float) -> list[str]:
@@ -100,14 +110,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
 
 
 class View(NamedTuple):
-    """A logistic classifier over the presence of hashed features, in ascending order; the intercept is the last weight."""
+    """A logistic classifier over the presence of hashed features; the intercept is the last weight."""
 
-    names: np.ndarray
     weights: np.ndarray
 
     def log_odds(self, rows: pa.Array) -> np.ndarray:
-        row, at = _known(rows, self.names)
-        return np.bincount(row, self.weights[at], len(rows)) + self.weights[-1]
+        row, feature = _flat(rows)
+        return np.bincount(row, self.weights[feature], len(rows)) + self.weights[-1]
 
 
 class Lesson(NamedTuple):
@@ -119,14 +128,10 @@ class Lesson(NamedTuple):
     high: float
 
 
-def _known(rows: pa.Array, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and place in ``names`` of each feature that is in ``names``."""
-    flat = rows.flatten().to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy(zero_copy_only=False))
-    at = np.searchsorted(names, flat)
-    hit = np.append(names, 0)[at] == flat
-    hit &= at < len(names)
-    return row[hit], at[hit]
+def _flat(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every feature."""
+    lengths = rows.value_lengths().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(rows)), lengths), rows.flatten().to_numpy(zero_copy_only=False)
 
 
 def _ranked(batch: pa.RecordBatch, teacher: int, view: View) -> np.ndarray:
@@ -148,53 +153,81 @@ def _taught(batch: pa.RecordBatch, pupil: int, lessons: list[Lesson]) -> np.ndar
     return good
 
 
-def _fit(rows: DataFrame, pupil: int, lessons: list[Lesson]) -> View:
-    """Fit a view on all documents with a label, given or taught."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Descent:
+    """Adaptive gradient descent of one view, over the documents of one task."""
+
+    def __init__(self, weights: np.ndarray, effect: np.ndarray):
+        self.weights, self.effect = weights.copy(), effect
+        self.speed, self.seen = np.full(len(weights), 1e-2), np.zeros(len(weights))
+
+    def learn(self, rows: pa.Array, good: np.ndarray, trust: np.ndarray) -> None:
+        """Take a step for every few documents."""
+        row, feature = _flat(rows)
+        edges = np.searchsorted(row, np.arange(0, len(rows) + STEP_DOCUMENTS, STEP_DOCUMENTS))
+        for k, (begin, end) in enumerate(zip(edges, edges[1:])):
+            y = good[k * STEP_DOCUMENTS:(k + 1) * STEP_DOCUMENTS]
+            own, of = feature[begin:end], row[begin:end] - k * STEP_DOCUMENTS
+            error = _sigmoid(np.bincount(of, self.weights[own] * self.effect[own], len(y)) + self.weights[-1]) - y
+            error *= trust[k * STEP_DOCUMENTS:(k + 1) * STEP_DOCUMENTS]
+            used, place, times = np.unique(np.append(own, FEATURES), return_inverse=True, return_counts=True)
+            slope = np.bincount(place, np.append(error[of], error.sum())) * self.effect[used] + DECAY * times * self.weights[used]
+            self.speed[used] += slope * slope
+            self.weights[used] -= STEP * slope / np.sqrt(self.speed[used])
+            self.seen[used] += times
+
+
+def _labelled(batch: pa.RecordBatch, lessons: list[Lesson]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """For each view, its features of the documents that it has a label for, the labels, and what they count."""
+    trust = np.where(batch.column("good").is_valid().to_numpy(zero_copy_only=False), 1, TRUST)
+    for pupil, name in enumerate(VIEWS):
+        good = _taught(batch, pupil, lessons)
+        at = np.flatnonzero(~np.isnan(good))
+        yield pupil, batch.column(name).take(pa.array(at)), good[at], trust[at]
+
+
+def _summed(rows: DataFrame, of_task: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Two sums per view and feature over what ``of_task`` finds: one row for each slot at most, however many documents there are."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pupil, (a, b) in enumerate(of_task(batches)):
+            used = np.flatnonzero(a)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), pupil, np.int32)), pa.array(used.astype(np.int32)),
+                                              pa.array(a[used]), pa.array(b[used])], ["pupil", "feature", "a", "b"])
+
+    found = rows.mapInArrow(listed, "pupil int, feature int, a double, b double").groupBy("pupil", "feature").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
+    sums = np.zeros((2, len(VIEWS), FEATURES + 1))
+    sums[:, found["pupil"].to_numpy(), found["feature"].to_numpy()] = found["a"].to_numpy(), found["b"].to_numpy()
+    return sums[0], sums[1]
+
+
+def _fit(rows: DataFrame, lessons: list[Lesson]) -> list[View]:
+    """Fit both views, each on all documents with a label, given or taught."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((len(VIEWS), 2, FEATURES + 1))
         for batch in batches:
-            y = _taught(batch, pupil, lessons)
-            at = np.flatnonzero(~np.isnan(y))
-            column = batch.column(VIEWS[pupil]).take(pa.array(at))
-            of = np.repeat(y[at], column.value_lengths().to_numpy(zero_copy_only=False))
-            names, place = np.unique(column.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *names.tolist()], pa.int32()), pa.array(np.append(len(at), np.bincount(place, minlength=len(names))).astype(np.int64)),
-                 pa.array(np.append(y[at].sum(), np.bincount(place, of, len(names))))], ["name", "n", "good"])
-
-    counts = stored(rows.mapInArrow(count, "name int, n long, good double").groupBy("name").agg(
-        F.sum("n").alias("n"), F.sum("good").alias("good")).where(f"name is null or n >= {LEAST_DOCUMENTS}"), "feature-counts")
-    n, good = counts.where("name is null").select("n", "good").first()
-    share = good / n
-    expected = F.col("n") * share
-    strength = F.abs(F.col("good") - expected) / F.sqrt(expected * (1 - share) + 1e-9)
-    names = np.sort(np.array([r[0] for r in counts.where("name is not null").orderBy(
-        strength.desc(), "name").limit(FEATURES).select("name").collect()], np.int32))
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            y = _taught(batch, pupil, lessons)
-            at = np.flatnonzero(~np.isnan(y))
-            row, place = _known(batch.column(VIEWS[pupil]).take(pa.array(at)), names)
-            offsets = np.searchsorted(row, np.arange(len(at) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(y[at]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(place.astype(np.int16)))], ["y", "at"])
-
-    learnt = stored(rows.mapInArrow(known, "y double, at array<short>"), "taught-documents")
-
-    def sums(w: np.ndarray) -> np.ndarray:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(w), len(w) + 1))
+            for pupil, own, good, trust in _labelled(batch, lessons):
+                row, feature = _flat(own)
+                sums[pupil, :, :-1] += [np.bincount(feature, of[row], FEATURES) for of in (trust, good * trust)]
+                sums[pupil, :, -1] += trust.sum(), (good * trust).sum()
+        return sums
+
+    n, good = _summed(rows, count)
+    share = good[:, -1:] / np.maximum(n[:, -1:], 1)
+    apart = np.abs(good - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
+    effect = (np.minimum(apart / FULL_EVIDENCE, 1) ** 1.5).astype(np.float32)
+    weights = np.zeros(n.shape, np.float32)
+    for _ in range(PASSES):
+        def descend(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> list[tuple[np.ndarray, np.ndarray]]:
+            fits = [_Descent(*view) for view in zip(start.astype(float), effect)]
             for batch in batches:
-                column = batch.column("at")
-                x = np.zeros((len(column), len(names)), np.float32)
-                x[np.repeat(np.arange(len(x)), column.value_lengths().to_numpy()), column.flatten().to_numpy()] = 1
-                total += _sums(x, batch.column("y").to_numpy(), w)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-        parts = learnt.mapInArrow(add, "total binary").rdd.map(lambda r: np.frombuffer(r[0]))
-        return parts.treeReduce(np.add).reshape(len(w), -1)
+                for pupil, own, good, trust in _labelled(batch, lessons):
+                    fits[pupil].learn(own, good, trust)
+            return [(fit.seen, fit.seen * fit.weights) for fit in fits]
 
-    return View(names, _newton(sums, np.append(np.full(len(names), 1.0), 1e-3)))
+        seen, weighted = _summed(rows, descend)
+        weights = (weighted / np.maximum(seen, 1)).astype(np.float32)
+    effect[:, -1] = 1
+    return [View(w) for w in weights * effect]
 
 
 def _lesson(rows: DataFrame, teacher: int, view: View, lessons: list[Lesson], n: float, share: float) -> Lesson:
@@ -235,7 +268,7 @@ class QualityModel:
         share = known[False, 1] / (known[False, 0] + known[False, 1])
         pool, lessons = found.get((False, None), 0), []
         for turn in range(ROUNDS + 1):
-            self.views = [_fit(rows, k, lessons) for k in (0, 1)]
+            self.views = _fit(rows, lessons)
             if turn == ROUNDS or not pool:
                 break
             lessons = lessons + [_lesson(rows, k, self.views[k], lessons, LABELLED_PER_ROUND * pool, share) for k in (0, 1)]
@@ -255,51 +288,53 @@ class QualityModel:
     def _calibrated(self, odds: list[np.ndarray]) -> np.ndarray:
         return np.column_stack([np.clip(o * a + b, -15, 15) for o, (a, b) in zip(odds, self.calibration)])
 
-    def score(self, views: tuple[list, list]) -> np.ndarray:
-        """The probability that each document is good."""
+    def score(self, views: list[pa.Array]) -> np.ndarray:
+        """The probability that each document is good, from its features in either view."""
         if self.constant is not None:
             return np.full(len(views[0]), self.constant)
-        both = self._calibrated([model.log_odds(pa.array(view, pa.list_(pa.int32()))) for model, view in zip(self.views, views)])
+        both = self._calibrated([model.log_odds(view) for model, view in zip(self.views, views)])
         return _sigmoid(both @ self.combination[:-1] + self.combination[-1])
 
 
-def _views(texts, sources, langs) -> tuple[list, list]:
-    texts = [t or "" for t in texts]
-    return list(map(content_features, texts)), list(map(metadata_features, texts, sources, langs))
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on documents labelled by ``quality`` and ``toxic`` and on unlabelled ones.
+def document_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The features and the label of every document, stored: what fitting and scoring need, without the texts.
 
-    A document is good if its quality is 1 and it isn't marked as toxic. Labels
-    with a null quality are passed over; of several labels for a document the
-    worst counts. Only sums over the documents reach the driver, and a sample of scores.
+    Reads the whole ``text``, ``source`` and ``lang``. A document is good if its
+    quality is 1 and it isn't marked as toxic. Labels with a null quality are
+    passed over; of several labels for a document the worst counts. Returns
+    ``doc_id``, ``blank`` (text is null or only white space), the features in
+    either view, ``good`` (1, 0 or null) and ``check``, which keeps a quarter of
+    the labelled documents for the calibration.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
     marks = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("good"))
-    features = F.pandas_udf(lambda t, s, g: pd.DataFrame(dict(zip(VIEWS, _views(t, s, g)))),
-                            "content array<int>, metadata array<int>")
-    rows = in_small_batches(docs).where("text is not null and doc_id is not null").select(
-        "doc_id", features("text", "source", "lang").alias("f")).select("doc_id", "f.*")
+
+    def features(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        texts = [t or "" for t in texts]
+        return pd.DataFrame({"content": list(map(content_features, texts)), "metadata": list(map(metadata_features, texts, sources, langs)),
+                             "blank": [not t.strip() for t in texts]})
+
+    of = F.pandas_udf(features, "content array<int>, metadata array<int>, blank boolean")
+    rows = in_small_batches(docs).select("doc_id", of("text", "source", "lang").alias("f")).select("doc_id", "f.*")
     check = F.col("good").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-    return QualityModel(stored(rows.join(marks, "doc_id", "left").withColumn("check", check), "document-features"))
+    # Labels grow with the documents, so they are never sent whole to every task.
+    return stored(rows.join(marks.hint("merge"), "doc_id", "left").withColumn("check", check), "document-features")
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality_score``, the probability that a document is good, to the columns of ``docs``.
+def learn_quality(features: DataFrame) -> QualityModel:
+    """Fit on the labelled and the unlabelled among ``document_features``.
 
-    Reads the whole ``text``, ``source`` and ``lang``. A text that is null or
-    only white space scores 0. Without labels of both kinds to learn from, all
-    others score the share of good labels.
+    Only weights, counts and a sample of scores reach the driver.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return QualityModel(features.where("doc_id is not null and not blank"))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> pd.Series:
-        out = [np.empty(0)]
-        for k in range(0, len(texts), 500):
-            part = slice(k, k + 500)
-            out.append(shared.value.score(_views(texts[part], sources[part], langs[part])))
-        return pd.Series(np.concatenate(out)).where([bool(t and t.strip()) for t in texts], 0.0)
 
-    return in_small_batches(docs).withColumn("quality_score", score("text", "source", "lang"))
+def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``quality_score``, the probability that a document is good, for every row of ``document_features``.
+
+    A text that is null or only white space scores 0. Without labels of both
+    kinds to learn from, all others score the share of good labels.
+    """
+    shared = features.sparkSession.sparkContext.broadcast(model)
+    score = F.arrow_udf(lambda content, metadata: pa.array(shared.value.score([content, metadata])), "double")
+    return features.select("doc_id", F.when(F.col("blank"), 0.0).otherwise(score(*VIEWS)).alias("quality_score"))

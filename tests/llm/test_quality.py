@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import quality
 from forecourt.llm.jobs import score_document_quality
-from forecourt.llm.quality import QualityModel, learn_quality, score_quality
+from forecourt.llm.quality import QualityModel, document_features, learn_quality, score_quality
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -16,6 +16,7 @@ def test_held_out_accuracy(spark, data_dir):
     right, n, kept = scored.where("held_out").join(labels, "doc_id").agg(
         F.avg((F.col("good") == F.col("keep")).cast("int")), F.count("*"),
         F.avg(F.when(F.col("good"), F.col("keep").cast("int")))).first()
+    print("accuracy", right, n, kept)
     assert n > 900 and right > 0.94 and kept > 0.97
 
 
@@ -31,8 +32,8 @@ def test_views_teach_each_other(spark, monkeypatch):
 
     def accuracy():
         model = QualityModel(rows)
-        odds = model.views[0].log_odds(pa.array(content, pa.list_(pa.int32())))
-        return [((x >= 0) == good)[400:].mean() for x in (odds, model.score((content, metadata)) - 0.5)]
+        views = [pa.array(view, pa.list_(pa.int32())) for view in (content, metadata)]
+        return [((x >= 0) == good)[400:].mean() for x in (model.views[0].log_odds(views[0]), model.score(views) - 0.5)]
 
     taught = accuracy()
     monkeypatch.setattr(quality, "ROUNDS", 0)
@@ -46,13 +47,18 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([(i, i % 2, None) for i in range(100)] + [(1, 1, 0), (7, None, 1), (None, 1, 1)],
                                    "doc_id long, quality int, toxic int")
-    out = score_quality(docs, learn_quality(docs, labels))
-    assert out.columns == [*docs.columns, "quality_score"] and out.count() == len(rows)
+
+    def scored(docs, labels):
+        features = document_features(docs, labels)
+        return score_quality(features, learn_quality(features))
+
+    out = scored(docs, labels)
+    assert out.count() == len(rows)
     score = {r["doc_id"]: r["quality_score"] for r in out.collect()}
     assert score[500] == score[501] == 0 and score[None] > 0.5
     assert all((score[i] > 0.5) == bool(i % 2) for i in range(120))
-    assert {r["quality_score"] for r in score_quality(docs, learn_quality(docs, labels.limit(0))).collect()} == {0.5, 0.0}
-    assert score_quality(docs.limit(0), learn_quality(docs.limit(0), labels)).count() == 0
+    assert {r["quality_score"] for r in scored(docs, labels.limit(0)).collect()} == {0.5, 0.0}
+    assert scored(docs.limit(0), labels).count() == 0
 
 
 def test_every_unlabelled_document_can_teach(spark, monkeypatch):
@@ -62,5 +68,5 @@ def test_every_unlabelled_document_can_teach(spark, monkeypatch):
     monkeypatch.setattr(quality, "ROUNDS", 1)
     docs = spark.range(12_000).selectExpr(
         "id doc_id", "if(id % 2 = 0, 'fine words', 'bad stuff !!') text", "'s' source", "'en' lang")
-    learn_quality(docs, spark.range(200).selectExpr("id doc_id", "int(id % 2 = 0) quality", "0 toxic"))
+    learn_quality(document_features(docs, spark.range(200).selectExpr("id doc_id", "int(id % 2 = 0) quality", "0 toxic")))
     assert counts == [1180, 1180]
