@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.storage import stored
+from forecourt.llm.storage import columns_of, stored
 
 #: Of two shingle sets with a similarity of 0.8, one pair in a thousand has fingerprints further apart.
 RADIUS = 19
@@ -147,4 +147,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle: int
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all columns; rows without an id stay."""
     found = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(*columns_of(docs))

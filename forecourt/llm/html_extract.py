@@ -13,7 +13,7 @@ is found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,6 +33,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 LIMITS = frozenset("ul ol dl table body article main section div nav aside footer header form select".split())
 
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = frozenset("article main".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button select textarea fieldset".split())
 #: Words in an element's class, id or role.
@@ -43,20 +44,55 @@ BOILERPLATE_WORDS = frozenset(
     "newsletter notice notices notification pagination pager popup promo promotion recommended related reply replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split())
 
+#: Words that say how an element is laid out, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons content container fixed form icon icons inner item items left link links "
+    "list main more on outer page panel post posts right row section site slot sticky stories this top unit us wrap wrapper".split())
+
 #: Classifier weights, in units of one smoothness edge between siblings.
 IN_ARTICLE, IN_BOILERPLATE, BIAS = 6.0, -14.0, -2.0
+#: Weight of a boilerplate word that names a subject, as in "market-share".
+AMBIGUOUS = -5.0
 PER_LENGTH, PER_LINKED_SHARE, SENTENCE, HEADLINE = 0.6, -5.0, 0.5, 1.0
 #: Weight of an edge between blocks one step apart in the tree; siblings are two steps apart.
 SMOOTHNESS = 2.0
 
 
+def boilerplate_label(attributes: str) -> float:
+    """How surely classes, ids and roles name boilerplate: 1, or less if the word is part of a name for something else."""
+    best = 0.0
+    for name in re.sub(r"([a-z])([A-Z])", r"\1 \2", attributes).lower().split():
+        # What an element has beside it, as in "has-sidebar", doesn't say what it is.
+        words = [w for w in re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_]+[a-z]+", "", name)) if w]
+        if not BOILERPLATE_WORDS.isdisjoint(words):
+            best = max(best, sum(w in BOILERPLATE_WORDS or w in LAYOUT_WORDS for w in words) / len(words))
+    return best
+
+
+class Element:
+    """An open element: what it passes on to the text in it, and its place in the tree of block elements."""
+
+    __slots__ = ("tag", "place", "article", "boilerplate", "silent", "holder", "parent", "depth")
+
+    def __init__(self, tag: str, above: Element | None):
+        self.tag = tag
+        self.place = above.place if above else 0.0
+        # Whether it lies in an article element, in a boilerplate element, and in one that is not shown.
+        self.article, self.boilerplate, self.silent = (above.article, above.boilerplate, above.silent) if above else (False,) * 3
+        if above and tag in INLINE:
+            self.holder = above.holder
+        else:
+            self.holder, self.parent = self, above.holder if above else None
+            self.depth = self.parent.depth + 1 if above else 0
+
+
 class Block:
     """Text between two borders of block elements, with what the classifier needs."""
 
-    __slots__ = ("parts", "linked", "path", "place", "tag")
+    __slots__ = ("parts", "linked", "holder", "place")
 
-    def __init__(self, path, place, tag):
-        self.parts, self.linked, self.path, self.place, self.tag = [], 0, path, place, tag
+    def __init__(self, holder: Element, place: float):
+        self.parts, self.linked, self.holder, self.place = [], 0, holder, place
 
 
 class Blocks(HTMLParser):
@@ -66,45 +102,50 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.block: Block | None = None
-        # Open elements: tag, number, place (score of the ancestors), in an article, silent.
-        self.open: list[tuple] = [("", 0, 0.0, False, False)]
-        self.count = self.links = 0
+        self.open = [Element("", None)]
+        self.number = Counter()  # open elements by tag
         self.begun = False  # whether there was article text, besides headlines
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             self.handle_startendtag(tag, attrs)
             return
-        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in HEAD_TAGS:
             self._close({"head"})
         if tag not in INLINE:
             self.block = None
-            if self.open[-1][0] == "p" or any(e[0] == "p" for e in self.open):
-                self._close({"p"})
+            self._close({"p"})
             if tag in CLOSES:
                 self._close(CLOSES[tag])
-        _, _, place, article, silent = self.open[-1]
-        names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
-        words = set()
-        if names:
-            text = re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names.get(k, "") for k in ("class", "id", "role")))
-            # What an element has beside it, as in "has-sidebar", doesn't say what it is.
-            words = set(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no|without)[-_ ]+[a-z]+", " ", text.lower())))
-            if article or place == IN_ARTICLE:
-                words.discard("header")
-            silent = silent or "hidden" in names or re.search(r"display:\s*none", names.get("style", "")) is not None
-        if tag in BOILERPLATE_TAGS or tag == "header" and not article or (
-                tag not in ("html", "body") and tag not in ARTICLE_TAGS and words & BOILERPLATE_WORDS):
-            place = IN_BOILERPLATE
-        elif tag in ARTICLE_TAGS and not self.begun and not any(e[0] in BOILERPLATE_TAGS or e[0] == "header" for e in self.open):
-            place = IN_ARTICLE  # whatever the class of a wrapper says
-        elif place == 0 and (tag in ARTICLE_TAGS or tag not in ("html", "body") and words & ARTICLE_WORDS):
-            place = IN_ARTICLE
-        elif place == IN_ARTICLE and tag == "article" and any(e[0] == "article" for e in self.open):
-            place = IN_BOILERPLATE  # articles within an article are readers' comments
-        self.count += 1
-        self.links += tag == "a"
-        self.open.append((tag, self.count, place, article or tag in ARTICLE_TAGS, silent or tag in SILENT))
+        element = Element(tag, self.open[-1])
+        self._judge(element, {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")})
+        self.open.append(element)
+        self.number[tag] += 1
+
+    def _judge(self, element: Element, names: dict[str, str]) -> None:
+        """Set what an element's tag and attributes say about the text in it."""
+        tag, place, article = element.tag, element.place, element.article
+        labels, words = 0.0, set()
+        if names and tag not in ("html", "body"):
+            # The id of a headline is made of its text.
+            given = " ".join(names.get(k, "") for k in ("class", "role") + (() if tag in HEADLINES else ("id",)))
+            words = set(re.split(r"[^a-z]+", given.lower()))
+            if (article or place == IN_ARTICLE) and "header" in words or tag in ("figure", "figcaption"):
+                given = re.sub("header|banner", "", given.lower())
+            labels = 0.0 if tag in ARTICLE_TAGS else boilerplate_label(given)
+        element.silent |= tag in SILENT or "hidden" in names or re.search(r"display:\s*none", names.get("style", "")) is not None
+        if tag in BOILERPLATE_TAGS or tag == "header" and not article or labels == 1:
+            element.place = IN_BOILERPLATE
+        elif tag in ARTICLE_TAGS and not self.begun and not element.boilerplate:
+            element.place = IN_ARTICLE  # whatever the class of a wrapper says
+        elif place == 0 and (tag in ARTICLE_TAGS or words & ARTICLE_WORDS):
+            element.place = IN_ARTICLE
+        elif place == IN_ARTICLE and tag == "article" and self.number["article"]:
+            element.place = IN_BOILERPLATE  # articles within an article are readers' comments
+        elif labels and place > AMBIGUOUS:
+            element.place += AMBIGUOUS
+        element.article |= tag in ARTICLE_TAGS
+        element.boilerplate |= tag in BOILERPLATE_TAGS or tag == "header"
 
     def handle_startendtag(self, tag, attrs):
         if tag == "br":
@@ -113,42 +154,45 @@ class Blocks(HTMLParser):
             self.block = None
 
     def _close(self, tags) -> None:
+        if not any(self.number[t] for t in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
+            if self.open[k].tag in tags:
                 self._cut(k)
                 return
-            if self.open[k][0] in LIMITS:
+            if self.open[k].tag in LIMITS:
                 return
 
     def _cut(self, k: int) -> None:
-        self.links -= sum(e[0] == "a" for e in self.open[k:])
+        self.number.subtract(e.tag for e in self.open[k:])
         del self.open[k:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.block = None
+        if not self.number[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 self._cut(k)
                 return
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
     def handle_data(self, data):
-        if self.open[-1][0] == "head" and not data.isspace():
+        if self.open[-1].tag == "head" and not data.isspace():
             self._close({"head"})
-        tag, _, place, _, silent = self.open[-1]
-        if silent:
+        inner = self.open[-1]
+        if inner.silent:
             return
         if self.block is None:
             if data.isspace():
                 return
-            holders = [e for e in self.open if e[0] not in INLINE]
-            self.block = Block([e[1] for e in holders], place, holders[-1][0])
+            self.block = Block(inner.holder, inner.place)
             self.blocks.append(self.block)
-            self.begun |= place == IN_ARTICLE and holders[-1][0] not in ("h1", "h2", "h3")
+            self.begun |= inner.place == IN_ARTICLE and inner.holder.tag not in HEADLINES
         self.block.parts.append(data)
-        if self.links:
+        if self.number["a"]:
             self.block.linked += len(data)
 
 
@@ -156,17 +200,18 @@ def block_score(block: Block, text: str) -> float:
     """How much more a block looks like article text than like boilerplate."""
     score = BIAS + block.place + PER_LENGTH * min(text.count(" ") + 1, 100).bit_length()
     score += PER_LINKED_SHARE * min(1.0, block.linked / len(text))
-    return score + SENTENCE * (text[-1] in ".!?…\"”") + HEADLINE * (block.tag in ("h1", "h2", "h3"))
+    return score + SENTENCE * (text[-1] in ".!?…\"”") + HEADLINE * (block.holder.tag in HEADLINES)
 
 
-def tree_steps(a: list[int], b: list[int]) -> int:
-    """Steps between two blocks in the document tree, each one step below its parent."""
-    common = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        common += 1
-    return len(a) + len(b) - 2 * common + 2
+def tree_steps(a: Element, b: Element) -> int:
+    """Steps between blocks in two elements of the document tree, each one step below its element."""
+    steps = 2
+    while a is not b:
+        if a.depth < b.depth:
+            a, b = b, a
+        a = a.parent
+        steps += 1
+    return steps
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -239,10 +284,10 @@ def main_text(html: str | None) -> str:
     blocks = [(b, text) for b in page.blocks if (text := " ".join("".join(b.parts).split()))]
     edges, last = [], {}
     for i, (b, _) in enumerate(blocks):
-        near = {i - 1} if i else set()
-        near.add(last.get(b.path[-2] if len(b.path) > 1 else 0, i))
-        last[b.path[-2] if len(b.path) > 1 else 0] = i
-        edges += [(j, i, SMOOTHNESS / tree_steps(blocks[j][0].path, b.path)) for j in near - {i}]
+        above = b.holder.parent or b.holder
+        near = {i - 1, last.get(above, i)} if i else set()
+        last[above] = i
+        edges += [(j, i, SMOOTHNESS / tree_steps(blocks[j][0].holder, b.holder)) for j in near - {i}]
     content = minimum_cut([block_score(b, text) for b, text in blocks], edges)
     return " ".join(text for (_, text), keep in zip(blocks, content) if keep)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from forecourt.llm.storage import in_small_batches
+from forecourt.llm.storage import in_small_batches, unused_name
 from forecourt.llm.tokens import forget_encoders, slices
 
 #: N-grams in a profile and, at most, taken of a document.
@@ -126,5 +126,6 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
         forget_encoders()
         return pd.DataFrame([table.value.nearest(t) for t in texts], columns=["lang_pred", "lang_score"])
 
-    found = in_small_batches(docs).drop("lang_pred", "lang_score").withColumn("_nearest", nearest("text"))
-    return found.select("*", "_nearest.lang_pred", "_nearest.lang_score").drop("_nearest")
+    docs = in_small_batches(docs).drop("lang_pred", "lang_score")
+    found = unused_name(docs, "nearest")
+    return docs.withColumn(found, nearest("text")).select("*", f"{found}.lang_pred", f"{found}.lang_score").drop(found)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from forecourt.llm.storage import unused_name
+
 #: Bundles of small groups for each shard. More bundles make sizes more equal.
 BUNDLES_PER_SHARD = 256
 #: Rows of a shard are numbered in cells of about this many rows.
@@ -119,22 +121,23 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
                         for r in items}, n_shards)
     shard_of = [(small, key, shard) for shard, content in enumerate(packed) for small, key in content]
     placed = spark.createDataFrame(shard_of, "small boolean, key long, shard int")
+    own_key, own, shared_key, shared = (unused_name(docs, n) for n in ("group", "own_shard", "bundle", "shared_shard"))
     large_groups, bundles = (F.broadcast(placed.where(F.col("small") == small).select(
         F.col("key").alias(key), F.col("shard").alias(shard)))
-        for small, key, shard in ((False, "_group", "_own"), (True, "_bundle", "_shared")))
-    dealt = (docs.withColumn("_group", group).join(large_groups, "_group", "left")
-             .withColumn("_bundle", F.pmod("_group", F.lit(n_bundles))).join(bundles, "_bundle", "left")
-             .withColumn("shard", F.coalesce("_own", "_shared")).drop("_group", "_bundle", "_own", "_shared"))
+        for small, key, shard in ((False, own_key, own), (True, shared_key, shared)))
+    dealt = (docs.withColumn(own_key, group).join(large_groups, own_key, "left")
+             .withColumn(shared_key, F.pmod(own_key, F.lit(n_bundles))).join(bundles, shared_key, "left")
+             .withColumn("shard", F.coalesce(own, shared)).drop(own_key, shared_key, own, shared))
     return _numbered(dealt, sum(r["n"] for r in items))
 
 
 def _numbered(dealt: DataFrame, n_rows: int) -> DataFrame:
     """Number the rows of each shard: within cells of bounded size, plus the rows of the cells before."""
-    cell = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 + n_rows // ROWS_PER_CELL))
-    dealt = dealt.withColumn("_cell", cell)
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = dealt.groupBy("shard", "_cell").agg(F.count(F.lit(1)).alias("_n")).select(
-        "shard", "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("shard", "_cell").orderBy("doc_id", "size")
-    return (dealt.withColumn("_row", F.row_number().over(within)).join(cells, ["shard", "_cell"])
-            .withColumn("slot", F.col("_before") + F.col("_row") - 1).drop("_cell", "_row", "_before"))
+    cell, n, before, row = (unused_name(dealt, name) for name in ("cell", "n", "before", "row"))
+    dealt = dealt.withColumn(cell, F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 + n_rows // ROWS_PER_CELL)))
+    earlier = Window.partitionBy("shard").orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
+    cells = dealt.groupBy("shard", cell).agg(F.count(F.lit(1)).alias(n)).select(
+        "shard", cell, F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(before))
+    within = Window.partitionBy("shard", cell).orderBy("doc_id", "size")
+    return (dealt.withColumn(row, F.row_number().over(within)).join(cells, ["shard", cell])
+            .withColumn("slot", F.col(before) + F.col(row) - 1).drop(cell, row, before))

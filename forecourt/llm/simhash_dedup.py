@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.linking import Forest
-from forecourt.llm.storage import in_small_batches, stored
+from forecourt.llm.storage import columns_of, in_small_batches, stored
 from forecourt.operators.graph import link_components
 
 #: Hash seed of shingles.
@@ -133,4 +133,4 @@ def simhash_groups(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
 def one_of_each_group(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """The documents that have the smallest id of their group, with all columns; rows without an id stay."""
     groups = simhash_groups(docs, shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*columns_of(docs))

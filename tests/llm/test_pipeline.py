@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,7 +15,7 @@ def test_stages(spark, scratch_dir):
     words = ["".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 9))) for _ in range(3000)]
 
     def text(n):
-        return " ".join(rng.choices(words, k=n))
+        return " ".join(rng.choices(words, k=n - 1)) + " \ufffd"
 
     item, passage = text(30), text(40)
     clean = [(i, text(80), "en", "s", 1) for i in range(30)]
@@ -27,9 +29,14 @@ def test_stages(spark, scratch_dir):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
 
     docs, kept = spark.read.parquet(f"{scratch_dir}/documents.parquet"), []
+    # Columns of the user's own, some with names that operators use.
+    own = {"kept": "k", "lang_pred": "l", "meta.url": "u", "runs": "r", "document": "d", "n_removed": "n"}
+    docs = docs.select("*", *(F.concat(F.lit(v), "doc_id").alias(c) for c, v in own.items()))
+    columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, scratch_dir)
-        assert docs.dtypes == [tuple(c.split()) if c.split()[1] != "long" else (c.split()[0], "bigint") for c in schema.split(", ")]
+        assert docs.dtypes == columns
+        assert all(r[c] == f"{v}{r['doc_id']}" for r in docs.collect() for c, v in own.items())
         rows = {r["doc_id"]: r for r in docs.collect()}
         kept.append(set(rows))
     ids = [{r[0] for r in group} for group in (clean, copies, leaks, shared, rejected)]

@@ -55,7 +55,9 @@ def test_shards(spark):
 
 
 def test_empty_and_repeated_rows(spark):
-    docs = spark.createDataFrame([(1, "a")] * 5 + [(None, "b")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "a", 7)] * 5 + [(None, "b", 7)], "doc_id long, text string, group int")
+    docs = docs.selectExpr("*", "7 as cell", "7 as row", "7 as shared_shard", "7 as `n`")
     assert sorted(r["slot"] for r in assign_shards(docs.where("text = 'a'"), 3).collect()) == list(range(5))
-    assert assign_shards(docs, 3).count() == 6
+    out = assign_shards(docs, 3)
+    assert set(docs.columns) < set(out.columns) and [r["group"] + r["cell"] + r["row"] + r["n"] for r in out.collect()] == [28] * 6
     assert assign_shards(docs.limit(0), 3).count() == 0

@@ -1,12 +1,13 @@
 """Main text of pages, minimum cuts, and language identification."""
 
+import time
 from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forecourt.llm.html_extract import extract_main_text, main_text, minimum_cut
+from forecourt.llm.html_extract import Blocks, block_score, extract_main_text, main_text, minimum_cut
 from forecourt.llm.jobs import predict_languages
 from forecourt.llm.language_id import identify_languages, learn_profiles
 
@@ -27,6 +28,9 @@ PAGES = [
     (f"<div class='page sidebar-left'><article><p>{LONG}</p></article><div class=related><article>{LONG}</article></div></div>",
      LONG),
     (f"<article><div class='entry-header'><h1>Headline</h1></div><p>{LONG}</p></article>", f"Headline {LONG}"),
+    (f"<article><h2 id='market-share'>Market share</h2><p>{LONG}</p><h3 id=related-work class=header>Related work</h3><section class='search-engines'>"
+     f"<p>{LONG}</p></section><figure class=banner><figcaption>A view.</figcaption></figure><div class=related-posts>More</div></article>",
+     f"Market share {LONG} Related work {LONG} A view."),
     ("", ""), (None, ""), ("<", "<"), ("<nav>x", ""), ("<p></p>", ""), ("</div></p><td>", ""),
 ]
 
@@ -37,6 +41,20 @@ def test_main_text():
             assert main_text(page) == text
 
 
+def test_neighbours_outweigh_the_score_of_a_single_block():
+    # Without an article element, only the text and its neighbours tell.
+    page = Blocks()
+    page.feed(f"<p>{LONG}</p><p>So be it</p><p>{LONG}</p><div><div><div>So be it</div></div></div>")
+    assert [block_score(b, "".join(b.parts)) > 0 for b in page.blocks] == [True, False, True, False]
+    assert main_text(f"<p>{LONG}</p><p>So be it</p><p>{LONG}</p><div><div><div>So be it</div></div></div>") == f"{LONG} So be it {LONG}"
+
+
+def test_time_grows_with_the_page_not_with_its_nesting():
+    begin = time.process_time()
+    assert main_text("<article>" + "<div><li>One more line.</b>" * 20_000).count("One") == 20_000
+    assert time.process_time() - begin < 10
+
+
 def test_main_text_of_any_markup():
     parts = ["<p>", "</p>", "<div>", "</div>", "<li>", "<a>", "</a>", "<b>", "<td>", "word. ", "&amp;", "<br/>", "<script>"]
     for combination in product(parts, repeat=3):
