@@ -1,13 +1,15 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, as a table of the same
-columns, and returns what it keeps; the last returns the packed sequences.
+columns, and returns what it keeps; the last returns the packed sequences. Columns
+that no stage knows are kept as they are, whatever their names.
 Between stages the rows are stored in the session's shared checkpoint folder,
 so a lost executor never costs more than the present stage.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,19 @@ from forecourt.llm.jobs import PACKED_END_ID, SIMHASH_DISTANCE, SIMHASH_SHINGLE
 from forecourt.llm.language_id import UNKNOWN, identify_languages, learn_profiles
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.simhash_dedup import one_of_each_group
-from forecourt.llm.storage import stored
+from forecourt.llm.storage import columns_of, stored
 from forecourt.llm.substring_dedup import remove_repeated_strings
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """What the operators read, and the whole row as ``document``, so that no column they add can replace one of it."""
+    return docs.select("doc_id", "text", "lang", F.struct(*columns_of(docs)).alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language; give those without a language the recognised one."""
-    found = identify_languages(docs, learn_profiles(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(_carried(docs), learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("document", F.col("document").withField("lang", F.coalesce("lang", "lang_pred"))).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,13 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages of 100 bytes and more that occur earlier; drop documents of which nothing is left.
 
-    A cut can fall within a character, whose remaining bytes then go too, as do
-    replacement characters in the texts that are cut.
+    A cut can fall within a character, whose remaining bytes then go too.
     """
-    cut = remove_repeated_strings(docs, 100).withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))))
-    return cut.where("n_removed = 0 or trim(text) <> ''").withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+    whole = F.arrow_udf(lambda texts: pa.array([t.as_buffer().to_pybytes().decode("utf-8", "ignore") for t in texts], pa.string()), "string")
+    cut = remove_repeated_strings(_carried(docs), 100).withColumn(
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole("kept")))
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return cut.where("n_removed = 0 or trim(text) <> ''").select(document.alias("document")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
