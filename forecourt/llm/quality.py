@@ -7,9 +7,9 @@ the other one to learn from. In the end the views' scores are calibrated on
 labelled documents that neither has seen, and combined.
 
 All documents take part, and none leaves the executors. Their features are
-computed once and hashed into FEATURES slots, whatever the number of words. All
-count, each by the evidence for it: how far its documents are from the usual share
-of good ones. To fit, every task goes through its documents in small steps,
+computed once and hashed into FEATURES slots, whatever the number of words. Each
+slot counts by the evidence for it: how far its documents are from the usual share
+of good ones, beyond what chance explains. To fit, every task goes through its documents in small steps,
 starting from the weights so far; the tasks' weights are then averaged, each by
 how often the task saw the feature. Which documents a classifier labels follows from its scores, so
 a round is kept as two small models and their limits. Only the calibration uses
@@ -39,10 +39,10 @@ ROUNDS = 3
 LABELLED_PER_ROUND, SURE = 0.1, 0.95
 #: What a label that a view was taught counts, against 1 for a given one.
 TRUST = 0.2
-#: Slots that features are hashed into.
-FEATURES = 1 << 18
-#: Standard deviations from the usual share that give a feature its full effect.
-FULL_EVIDENCE = 10
+#: Slots that features are hashed into; two bytes tell them apart.
+FEATURES = 1 << 16
+#: Standard deviations from the usual share that may be chance, and those that give a feature its full effect.
+CHANCE, FULL_EVIDENCE = 2, 10
 #: How a view is fitted: times through the data, documents in a step, length of a step, and pull of the weights to zero.
 PASSES, STEP_DOCUMENTS, STEP, DECAY = 4, 16, 1.0, 1e-4
 VIEWS = ("content", "metadata")
@@ -50,7 +50,7 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _hashed(names) -> np.ndarray:
-    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.int64) % FEATURES).astype(np.int32)
+    return np.unique(np.fromiter((crc32(n.encode("utf-8", "replace")) for n in names), np.int64) % FEATURES).astype(np.uint16).view(np.int16)
 
 
 def _steps(name: str, value: float) -> list[str]:
@@ -110,13 +110,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
 
 
 class View(NamedTuple):
-    """A logistic classifier over the presence of hashed features; the intercept is the last weight."""
+    """A logistic classifier over the presence of hashed features. It has no intercept; the calibration adds one."""
 
     weights: np.ndarray
 
     def log_odds(self, rows: pa.Array) -> np.ndarray:
         row, feature = _flat(rows)
-        return np.bincount(row, self.weights[feature], len(rows)) + self.weights[-1]
+        return np.bincount(row, self.weights[feature], len(rows))
 
 
 class Lesson(NamedTuple):
@@ -131,7 +131,7 @@ class Lesson(NamedTuple):
 def _flat(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every feature."""
     lengths = rows.value_lengths().to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(rows)), lengths), rows.flatten().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(rows)), lengths), rows.flatten().to_numpy(zero_copy_only=False).astype(np.uint16)
 
 
 def _ranked(batch: pa.RecordBatch, teacher: int, view: View) -> np.ndarray:
@@ -167,21 +167,26 @@ class _Descent:
         for k, (begin, end) in enumerate(zip(edges, edges[1:])):
             y = good[k * STEP_DOCUMENTS:(k + 1) * STEP_DOCUMENTS]
             own, of = feature[begin:end], row[begin:end] - k * STEP_DOCUMENTS
-            error = _sigmoid(np.bincount(of, self.weights[own] * self.effect[own], len(y)) + self.weights[-1]) - y
+            error = _sigmoid(np.bincount(of, self.weights[own] * self.effect[own], len(y))) - y
             error *= trust[k * STEP_DOCUMENTS:(k + 1) * STEP_DOCUMENTS]
-            used, place, times = np.unique(np.append(own, FEATURES), return_inverse=True, return_counts=True)
-            slope = np.bincount(place, np.append(error[of], error.sum())) * self.effect[used] + DECAY * times * self.weights[used]
+            used, place, times = np.unique(own, return_inverse=True, return_counts=True)
+            slope = np.bincount(place, error[of], len(used)) * self.effect[used] + DECAY * times * self.weights[used]
             self.speed[used] += slope * slope
             self.weights[used] -= STEP * slope / np.sqrt(self.speed[used])
             self.seen[used] += times
 
 
-def _labelled(batch: pa.RecordBatch, lessons: list[Lesson]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """For each view, its features of the documents that it has a label for, the labels, and what they count."""
+def _labelled(
+    batch: pa.RecordBatch, lessons: list[Lesson], counted: list[Lesson] | None = None
+) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """For each view, its features of the documents that it has a label for, the labels, and what they count.
+
+    Documents that had a label after the lessons ``counted`` are left out.
+    """
     trust = np.where(batch.column("good").is_valid().to_numpy(zero_copy_only=False), 1, TRUST)
     for pupil, name in enumerate(VIEWS):
         good = _taught(batch, pupil, lessons)
-        at = np.flatnonzero(~np.isnan(good))
+        at = np.flatnonzero(~np.isnan(good) & (counted is None or np.isnan(_taught(batch, pupil, counted or []))))
         yield pupil, batch.column(name).take(pa.array(at)), good[at], trust[at]
 
 
@@ -191,30 +196,36 @@ def _summed(rows: DataFrame, of_task: Callable) -> tuple[np.ndarray, np.ndarray]
         for pupil, (a, b) in enumerate(of_task(batches)):
             used = np.flatnonzero(a)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), pupil, np.int32)), pa.array(used.astype(np.int32)),
-                                              pa.array(a[used]), pa.array(b[used])], ["pupil", "feature", "a", "b"])
+                                              pa.array(a[used].astype(np.float32)), pa.array(b[used].astype(np.float32))],
+                                             ["pupil", "feature", "a", "b"])
 
-    found = rows.mapInArrow(listed, "pupil int, feature int, a double, b double").groupBy("pupil", "feature").agg(
+    found = rows.mapInArrow(listed, "pupil int, feature int, a float, b float").groupBy("pupil", "feature").agg(
         F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
     sums = np.zeros((2, len(VIEWS), FEATURES + 1))
     sums[:, found["pupil"].to_numpy(), found["feature"].to_numpy()] = found["a"].to_numpy(), found["b"].to_numpy()
     return sums[0], sums[1]
 
 
-def _fit(rows: DataFrame, lessons: list[Lesson]) -> list[View]:
-    """Fit both views, each on all documents with a label, given or taught."""
+def _counted(rows: DataFrame, lessons: list[Lesson], before: list[Lesson] | None) -> np.ndarray:
+    """Labelled documents per view and feature, and the good ones of them, without those labelled ``before``."""
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros((len(VIEWS), 2, FEATURES + 1))
         for batch in batches:
-            for pupil, own, good, trust in _labelled(batch, lessons):
+            for pupil, own, good, trust in _labelled(batch, lessons, before):
                 row, feature = _flat(own)
                 sums[pupil, :, :-1] += [np.bincount(feature, of[row], FEATURES) for of in (trust, good * trust)]
                 sums[pupil, :, -1] += trust.sum(), (good * trust).sum()
         return sums
 
-    n, good = _summed(rows, count)
+    return np.stack(_summed(rows, count))
+
+
+def _fit(rows: DataFrame, lessons: list[Lesson], counts: np.ndarray) -> list[View]:
+    """Fit both views, each on all documents with a label, given or taught; ``counts`` describes these."""
+    n, good = counts
     share = good[:, -1:] / np.maximum(n[:, -1:], 1)
     apart = np.abs(good - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
-    effect = (np.minimum(apart / FULL_EVIDENCE, 1) ** 1.5).astype(np.float32)
+    effect = np.clip((apart - CHANCE) / (FULL_EVIDENCE - CHANCE), 0, 1).astype(np.float32)
     weights = np.zeros(n.shape, np.float32)
     for _ in range(PASSES):
         def descend(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -222,12 +233,13 @@ def _fit(rows: DataFrame, lessons: list[Lesson]) -> list[View]:
             for batch in batches:
                 for pupil, own, good, trust in _labelled(batch, lessons):
                     fits[pupil].learn(own, good, trust)
+            for fit in fits:
+                fit.seen[fit.effect == 0] = 0
             return [(fit.seen, fit.seen * fit.weights) for fit in fits]
 
         seen, weighted = _summed(rows, descend)
         weights = (weighted / np.maximum(seen, 1)).astype(np.float32)
-    effect[:, -1] = 1
-    return [View(w) for w in weights * effect]
+    return [View(w[:-1]) for w in weights * effect]
 
 
 def _lesson(rows: DataFrame, teacher: int, view: View, lessons: list[Lesson], n: float, share: float) -> Lesson:
@@ -267,11 +279,13 @@ class QualityModel:
             return
         share = known[False, 1] / (known[False, 0] + known[False, 1])
         pool, lessons = found.get((False, None), 0), []
+        counts = _counted(rows, lessons, None)
         for turn in range(ROUNDS + 1):
-            self.views = _fit(rows, lessons)
+            self.views = _fit(rows, lessons, counts)
             if turn == ROUNDS or not pool:
                 break
-            lessons = lessons + [_lesson(rows, k, self.views[k], lessons, LABELLED_PER_ROUND * pool, share) for k in (0, 1)]
+            before, lessons = lessons, lessons + [_lesson(rows, k, self.views[k], lessons, LABELLED_PER_ROUND * pool, share) for k in (0, 1)]
+            counts = counts + _counted(rows, lessons, before)
         views = self.views
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,7 +328,7 @@ def document_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return pd.DataFrame({"content": list(map(content_features, texts)), "metadata": list(map(metadata_features, texts, sources, langs)),
                              "blank": [not t.strip() for t in texts]})
 
-    of = F.pandas_udf(features, "content array<int>, metadata array<int>, blank boolean")
+    of = F.pandas_udf(features, "content array<short>, metadata array<short>, blank boolean")
     rows = in_small_batches(docs).select("doc_id", of("text", "source", "lang").alias("f")).select("doc_id", "f.*")
     check = F.col("good").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
     # Labels grow with the documents, so they are never sent whole to every task.
