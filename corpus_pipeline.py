@@ -9,8 +9,7 @@ so a lost executor never costs more than the present stage.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import without_benchmark
@@ -23,14 +22,36 @@ from forecourt.llm.substring_dedup import remove_repeated_strings
 
 
 def _carried(docs: DataFrame) -> DataFrame:
-    """What the operators read, and the whole row as ``document``, so that no column they add can replace one of it."""
-    return docs.select("doc_id", "text", "lang", F.struct(*columns_of(docs)).alias("document"))
+    """What the operators read, and the rest of the row as ``document``, so that no column they add can replace one of it."""
+    rest = F.struct(*columns_of(docs)).withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", "lang", rest.alias("document"))
+
+
+def _delivered(carried: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of the documents again, with their text and what a stage changed."""
+    document = F.col("document").withField("text", F.col("text"))
+    for name, value in changed.items():
+        document = document.withField(name, value)
+    return carried.select(document.alias("document")).select("document.*")
+
+
+def _whole_characters(data: Column) -> Column:
+    """The text in UTF-8 bytes, without the parts of characters that cuts have left.
+
+    Spark turns such parts into replacement characters. Those that the text
+    itself holds are written otherwise meanwhile, and so they stay.
+    """
+    def put(text: Column, old: str, new: str) -> Column:
+        return F.replace(text, F.lit(old), F.lit(new))
+
+    escaped = put(put(data.cast("string"), "\x01", "\x01a"), "\ufffd", "\x01b")
+    return put(put(put(F.make_valid_utf8(escaped), "\ufffd", ""), "\x01b", "\ufffd"), "\x01a", "\x01")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language; give those without a language the recognised one."""
     found = identify_languages(_carried(docs), learn_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("document", F.col("document").withField("lang", F.coalesce("lang", "lang_pred"))).select("document.*")
+    return _delivered(found, lang=F.coalesce("lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,11 +64,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     A cut can fall within a character, whose remaining bytes then go too.
     """
-    whole = F.arrow_udf(lambda texts: pa.array([t.as_buffer().to_pybytes().decode("utf-8", "ignore") for t in texts], pa.string()), "string")
     cut = remove_repeated_strings(_carried(docs), 100).withColumn(
-        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole("kept")))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cut.where("n_removed = 0 or trim(text) <> ''").select(document.alias("document")).select("document.*")
+        "text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_whole_characters(F.col("kept"))))
+    return _delivered(cut.where("n_removed = 0 or trim(text) <> ''"), n_chars=F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

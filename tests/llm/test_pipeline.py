@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -15,7 +14,7 @@ def test_stages(spark, scratch_dir):
     words = ["".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 9))) for _ in range(3000)]
 
     def text(n):
-        return " ".join(rng.choices(words, k=n - 1)) + " \ufffd"
+        return " ".join(rng.choices(words, k=n - 1)) + " \x01b\ufffd"
 
     item, passage = text(30), text(40)
     clean = [(i, text(80), "en", "s", 1) for i in range(30)]
@@ -44,8 +43,17 @@ def test_stages(spark, scratch_dir):
     assert kept[1] == kept[2] == ids[0] | ids[2] | ids[3]
     assert kept[3] == ids[0] | ids[3]
     assert all(rows[r[0]]["text"] == r[1] for r in clean)
+    assert all(rows[300 + i]["text"].endswith(shared[i][1][-20:]) for i in range(3))
     assert passage in rows[300]["text"] and passage not in rows[301]["text"] and passage not in rows[302]["text"]
 
     pieces = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r["doc_id"] for r in pieces} == kept[3]
     assert all(len(np.frombuffer(r["tokens"], "<u4")) == r["length"] for r in pieces)
+
+
+def test_characters_cut_in_two(spark):
+    data = "aé�\x01a€\x01b\U0001f600�z".encode()
+    cuts = [data[:i] + data[j:] for i in range(len(data) + 1) for j in range(i, len(data) + 1)]
+    cut = spark.createDataFrame([(bytearray(c),) for c in cuts], "kept binary")
+    whole = cut.select("kept", corpus_pipeline._whole_characters(F.col("kept")).alias("text")).collect()
+    assert all(r["text"] == bytes(r["kept"]).decode("utf-8", "ignore") for r in whole)
