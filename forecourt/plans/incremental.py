@@ -2,47 +2,52 @@
 
 Every batch is first recorded in a ledger of raw rows, once: a batch id that
 is already recorded is not appended again, so a rerun or a restart after a
-stop neither loses nor doubles rows. The marts are then brought up to date:
-
-* the service chain (line fact, order fact, service rollup) is recomputed
-  only for the orders the batch touches, merged by key into the stored
-  tables, and the rollup only for the (month, dealership) groups those
-  orders fall in before and after the change;
-* the other marts depend on whole-table rules (lowest-id survivors of
-  re-entries, canonical customer ids, duplicate VINs, sale status), so they
-  are rebuilt from the ledger.
-
-After the last batch every mart equals a full build over all rows received.
+stop neither loses nor doubles rows. A refresh then takes the recorded batches
+that it hasn't seen and, mart by mart, works out which rows they can change:
+
+* customers and vehicles: those that arrived, those they re-enter or that
+  re-enter them, and those that share their contact fields or VIN;
+* sales: the bookings that arrived, and those that name a customer or vehicle
+  that is new or gone;
+* service orders and lines: the orders that arrived or got lines, and those
+  of new technicians and parts;
+* rollups: the groups of all facts that changed.
+
+Only these rows are computed anew, and only the parts of a mart in which they
+differ from the stored ones are written. All marts change in one publication.
+Every mart then equals a full build over all rows received.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import null_safe_lookup
+from forecourt import functions as fx
 from forecourt.plans import marts as mm
-from forecourt.plans.build import DIMENSIONS, MARTS, Models
+from forecourt.plans import staging as st
+from forecourt.plans.build import MARTS, Models
 from forecourt.sources import RAW_SCHEMAS, RAW_TABLES, TableStore, new_run_id
+from forecourt.sources.revision import Revision, with_keys_of
 
 BATCH_MARKER = "_raw_batch"
+REFRESHED = "_refreshed"
+ORDERS_UPSERTED = "_orders_upserted"
+AS_OF = "_as_of_"
 # Separates a batch id from the id of one attempt at writing it.
 ATTEMPT_SEP = "~"
-SERVICE_MARTS = ("fct_service_line_items", "fct_service_orders", "mart_service_revenue")
-
-# Raw tables each rebuilt mart depends on; a mart whose sources got no rows keeps its published version.
-MART_SOURCES = {
-    "dim_dealerships": ("raw_dealerships",),
-    "dim_salespeople": ("raw_salespeople",),
-    "dim_technicians": ("raw_technicians",),
-    "dim_customers": ("raw_customers",),
-    "dim_vehicles": ("raw_vehicles", "raw_sales_transactions"),
-    "dim_parts": ("raw_parts",),
-    "fct_sales_transactions": ("raw_sales_transactions", "raw_customers", "raw_vehicles"),
-    "mart_sales_performance": ("raw_sales_transactions", "raw_customers", "raw_vehicles"),
+# Ids that share one part of a stored mart: a part then holds some hundred megabytes.
+IDS_PER_PART = 2_000_000
+
+# Dimensions whose rows depend on nothing but their own raw row.
+PLAIN_DIMENSIONS = {
+    "dim_dealerships": ("raw_dealerships", "dealership_id"),
+    "dim_salespeople": ("raw_salespeople", "salesperson_id"),
+    "dim_technicians": ("raw_technicians", "technician_id"),
+    "dim_parts": ("raw_parts", "part_id"),
 }
 
 
@@ -59,11 +64,6 @@ def _batch_of(run_id: str) -> str:
     return run_id.split(ATTEMPT_SEP)[0]
 
 
-def batch_done(store: TableStore, table: str, batch_id: str) -> bool:
-    """Whether some attempt at ``batch_id`` has published ``table``."""
-    return any(_batch_of(r) == batch_id for r in store.published_runs(table))
-
-
 class RawLedger:
     """The raw rows received so far, stored per batch and committed by one publication."""
 
@@ -79,7 +79,7 @@ class RawLedger:
         return list(seen.values())
 
     def has_batch(self, batch_id: str) -> bool:
-        return batch_done(self.store, BATCH_MARKER, batch_id)
+        return any(_batch_of(run) == batch_id for run in self.store.published_runs(BATCH_MARKER))
 
     def append(self, batch_id: str, tables: Mapping[str, DataFrame]) -> bool:
         """Record a batch; returns False (and writes nothing) if it was recorded before."""
@@ -106,126 +106,195 @@ class RawLedger:
         ids = self.batches()
         return {name: self.table(name, ids) for name in RAW_TABLES}
 
-
-def _touched_orders(batch: Mapping[str, DataFrame]) -> DataFrame:
-    orders = batch["raw_service_orders"].select("service_order_id")
-    lines = batch["raw_service_line_items"].select("service_order_id")
-    return orders.unionByName(lines).where(F.col("service_order_id").isNotNull()).distinct()
-
-
-def _orders_to_refresh(store: TableStore, models: Models, batch: Mapping[str, DataFrame]) -> DataFrame:
-    """Orders whose fact rows may change: those the batch touches, or all when reference rows arrive.
-
-    A new technician can bring back an earlier order, and a new part can
-    restore an earlier line's part id, so reference rows refresh every order.
-    """
-    reference_changed = any(batch[t].limit(1).count() for t in ("raw_technicians", "raw_parts"))
-    if reference_changed or not store.exists("fct_service_orders"):
-        return models["stg_service_orders"].select("service_order_id")
-    return _touched_orders(batch)
-
-
-def _rollup_groups(fct_orders: DataFrame) -> DataFrame:
-    done = fct_orders.where(F.col("status") == mm.COMPLETED)
-    return done.select(F.trunc(F.col("started_at").cast("date"), "month").cast("timestamp_ntz")
-                       .alias("service_month"), "dealership_id")
-
-
-def refresh_service_chain(
-    store: TableStore, models: Models, touched: DataFrame, run_id: str, tables=SERVICE_MARTS
-) -> dict[str, DataFrame]:
-    """Recompute the service marts for the ``touched`` order ids and merge them by key."""
-    out: dict[str, DataFrame] = {}
-    ids = touched.select("service_order_id").distinct()
-    scoped = Models(models.raw, models.as_of, {
-        "stg_service_orders": models["stg_service_orders"].join(ids, "service_order_id", "left_semi"),
-        "stg_service_line_items": models["stg_service_line_items"].join(ids, "service_order_id", "left_semi"),
-        "dim_technicians": models["dim_technicians"],
-        "dim_parts": models["dim_parts"],
-    })
-    first = not store.exists("fct_service_orders")
-    before = None if first else store.read("fct_service_orders").join(ids, "service_order_id", "left_semi")
-    if "fct_service_line_items" in tables:
-        old_lines = None if first else store.read("fct_service_line_items").join(ids, "service_order_id", "left_semi")
-        out["fct_service_line_items"] = store.merge(
-            "fct_service_line_items", scoped["fct_service_line_items"], ["line_item_id"], run_id,
-            deletes=None if old_lines is None else old_lines.select("line_item_id"),
-        )
-    new_orders = scoped["fct_service_orders"]
-    out["fct_service_orders"] = store.merge(
-        "fct_service_orders", new_orders, ["service_order_id"], run_id,
-        deletes=None if before is None else before.select("service_order_id"),
-    )
-    if "mart_service_revenue" in tables:
-        groups = _rollup_groups(new_orders)
-        if before is not None:
-            groups = groups.unionByName(_rollup_groups(before))
-        groups = groups.distinct()
-        fact = out["fct_service_orders"]
-        in_groups = null_safe_lookup(
-            fact.withColumn("service_month", F.trunc(F.col("started_at").cast("date"), "month").cast("timestamp_ntz")),
-            groups.withColumn("__g", F.lit(1)), ["service_month", "dealership_id"], how="inner",
-        ).drop("service_month", "__g")
-        rollup = mm.mart_service_revenue(in_groups)
-        out["mart_service_revenue"] = store.merge(
-            "mart_service_revenue", rollup, ["service_month", "dealership_id"], run_id, deletes=groups
-        )
-    return out
+    def unseen(self, marker: str) -> list[str]:
+        """Recorded batches for which ``marker`` isn't published yet, oldest first."""
+        seen = set(self.store.published_runs(marker))
+        return [run for run in self.batches() if run not in seen]
+
+
+def _ids(df: DataFrame, column: str, name: str) -> DataFrame:
+    return df.select(F.col(column).alias(name))
+
+
+class _Refresh:
+    """The changes that unseen batches make to the marts."""
+
+    def __init__(self, store: TableStore, ledger: RawLedger, batches: Sequence[str], as_of: date, ids_per_part: int):
+        self.revision = Revision(store, new_run_id())
+        self.models = Models(ledger.raw(), as_of)
+        self.batch = Models({name: ledger.table(name, list(batches)) for name in RAW_TABLES}, as_of)
+        self.arrived = {name for name, df in self.batch.raw.items() if not df.isEmpty()}
+        self.ids_per_part = ids_per_part
+
+    def _replace(self, mart: str, keys: DataFrame, rows: DataFrame, id_column: str) -> None:
+        self.revision.replace_rows(mart, keys, rows, F.floor(F.col(id_column) / self.ids_per_part))
+
+    def is_new(self, mart: str) -> bool:
+        return not self.revision.parts(mart)
+
+    def plain_dimensions(self) -> None:
+        for mart, (source, key) in PLAIN_DIMENSIONS.items():
+            if source in self.arrived or self.is_new(mart):
+                ids = self.batch.raw[source].select(key).distinct()
+                self._replace(mart, ids, with_keys_of(self.models[mart], ids), key)
+
+    def _restaged(
+        self, source: str, key: str, reentry: Sequence[str], stage: Callable[[DataFrame], DataFrame], arrived: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Ids whose staged rows the arrived rows can change, and those ids' staged rows as they are now.
+
+        Of rows that re-enter each other only the lowest id is staged, so a
+        late row can displace a stored one.
+        """
+        raw = self.models.raw[source]
+        ids = self.revision.keep(f"ids_{source}", with_keys_of(
+            raw, arrived.select(*reentry).distinct()).select(key).distinct())
+        groups = with_keys_of(raw, ids).select(*reentry).distinct()
+        return ids, self.revision.keep(f"staged_{source}", with_keys_of(stage(with_keys_of(raw, groups)), ids))
+
+    def customers(self, all_again: bool) -> DataFrame:
+        """Refresh the customer dimension; returns the ids that may have come or gone."""
+        mart, keys = "dim_customers", mm.CUSTOMER_MATCH_KEYS
+        arrived = (self.models if all_again else self.batch).raw["raw_customers"]
+        if self.is_new(mart):
+            self._replace(mart, arrived.select(*keys).limit(0), self.models[mart], "customer_id")
+            return _ids(self.revision.read(mart), "customer_id", "customer_id")
+        ids, staged = self._restaged("raw_customers", "customer_id", st.CUSTOMER_REENTRY_KEYS,
+                                     lambda raw: st.stg_customers(raw, self.models.as_of), arrived)
+        stored = self.revision.read(mart).withColumnRenamed("email", "email_cleaned").drop(
+            "canonical_customer_id", "is_likely_duplicate")
+        now = staged.select(*stored.columns)
+        groups = self.revision.keep("groups_of_customers", with_keys_of(stored, ids).select(*keys).unionByName(
+            now.select(*keys)).distinct())
+        members = with_keys_of(with_keys_of(stored, groups), ids, "left_anti").unionByName(now)
+        self._replace(mart, groups, mm.dim_customers(members), "customer_id")
+        return ids
+
+    def vehicles(self) -> DataFrame:
+        """Refresh the vehicle dimension; returns the ids that may have come or gone."""
+        mart = "dim_vehicles"
+        if self.is_new(mart):
+            self._replace(mart, self.batch.raw["raw_vehicles"].select("vin").limit(0), self.models[mart], "vehicle_id")
+            return _ids(self.revision.read(mart), "vehicle_id", "vehicle_id")
+        ids, staged = self._restaged("raw_vehicles", "vehicle_id", st.VEHICLE_REENTRY_KEYS, st.stg_vehicles,
+                                     self.batch.raw["raw_vehicles"])
+        stored = self.revision.read(mart).drop("status").withColumnRenamed("recorded_status_raw", "status").select(
+            *staged.columns)
+        sold = self.batch["stg_sales_transactions"].where(F.col("sale_status") == mm.COMPLETED).select("vehicle_id")
+        groups = self.revision.keep("groups_of_vehicles", with_keys_of(
+            stored, ids.unionByName(sold).distinct()).select("vin").unionByName(staged.select("vin")).distinct())
+        members = self.revision.keep("members_of_vehicles", with_keys_of(
+            with_keys_of(stored, groups), ids, "left_anti").unionByName(staged))
+        sales = with_keys_of(self.models["stg_sales_transactions"], members.select("vehicle_id").distinct())
+        self._replace(mart, groups, mm.dim_vehicles(members, sales), "vehicle_id")
+        return ids
+
+    def _rollup(
+        self, mart: str, fact: str, month_name: str, month: Column, others: Sequence[str], before: DataFrame | None,
+        changed: DataFrame, roll_up: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Recompute the rollup for the groups that changed rows of its fact were in or are in now."""
+        facts = self.revision.read(fact).withColumn(month_name, month)
+        rows = changed if before is None else changed.unionByName(before)
+        groups = self.revision.keep(f"groups_of_{mart}", rows.select(month.alias(month_name), *others).distinct())
+        rows = roll_up(with_keys_of(facts, groups).drop(month_name))
+        self.revision.replace_rows(mart, groups, rows, F.year(month_name))
+
+    def sales(self, customer_ids: DataFrame | None, vehicle_ids: DataFrame | None) -> None:
+        """Refresh the sales fact and its rollup, given the customers and vehicles that may have come or gone."""
+        mart, booking = "fct_sales_transactions", mm.SALE_BOOKING_KEYS
+        staged = self.models["stg_sales_transactions"]
+        touched = self.batch["stg_sales_transactions"].select(*booking)
+        for column, ids in (("customer_id", customer_ids), ("vehicle_id", vehicle_ids), ("trade_in_vehicle_id", vehicle_ids)):
+            if ids is not None and not self.is_new(mart):
+                known = ids.where(F.col(ids.columns[0]).isNotNull()).toDF(column)
+                touched = touched.unionByName(staged.join(known, column, "left_semi").select(*booking))
+        # A sale without customer or vehicle is never part of the fact.
+        bookings = self.revision.keep("bookings", touched.where(
+            "customer_id is not null and vehicle_id is not null").distinct())
+        before = None if self.is_new(mart) else self.revision.keep(
+            "sales_before", with_keys_of(self.revision.read(mart), bookings))
+        rows = self.revision.keep("sales_now", mm.fct_sales_transactions(
+            with_keys_of(staged, bookings), self.revision.read("dim_customers"), self.revision.read("dim_vehicles")))
+        self._replace(mart, bookings, rows, "transaction_id")
+        self._rollup("mart_sales_performance", mart, "sale_month", fx.month_start("sale_date"),
+                     ["dealership_id", "salesperson_id"], before, rows, mm.mart_sales_performance)
+
+    def service(self, technicians: DataFrame, parts: DataFrame, order_fact_only: bool = False) -> None:
+        """Refresh the service facts and their rollup for the orders that the batches can change."""
+        key, orders, lines = "service_order_id", self.models["stg_service_orders"], self.models["stg_service_line_items"]
+        touched = self.batch["stg_service_orders"].select(key).unionByName(self.batch["stg_service_line_items"].select(key))
+        if not self.is_new("fct_service_orders"):
+            if "raw_technicians" in self.arrived:
+                new = self.batch["stg_technicians"].select("technician_id")
+                touched = touched.unionByName(orders.join(new, "technician_id", "left_semi").select(key))
+            if "raw_parts" in self.arrived:
+                new = self.batch["stg_parts"].select("part_id")
+                touched = touched.unionByName(lines.join(new, "part_id", "left_semi").select(key))
+        touched = self.revision.keep("orders", touched.distinct())
+        scoped = Models({}, self.models.as_of, {
+            "stg_service_orders": self.revision.keep("staged_orders", with_keys_of(orders, touched)),
+            "stg_service_line_items": self.revision.keep("staged_lines", with_keys_of(lines, touched)),
+            "dim_technicians": technicians, "dim_parts": parts,
+        })
+        mart = "fct_service_orders"
+        before = None if self.is_new(mart) else self.revision.keep(
+            "orders_before", with_keys_of(self.revision.read(mart), touched))
+        rows = self.revision.keep("orders_now", scoped[mart])
+        self._replace(mart, touched, rows, key)
+        if not order_fact_only:
+            self._replace("fct_service_line_items", touched, scoped["fct_service_line_items"], key)
+            self._rollup("mart_service_revenue", mart, "service_month", fx.month_start_timestamp("started_at"),
+                         ["dealership_id"], before, rows, mm.mart_service_revenue)
 
 
 def upsert_service_orders(
     spark: SparkSession, store: TableStore, ledger: RawLedger, batch_id: str, batch: Mapping[str, DataFrame],
-    as_of: date,
+    as_of: date, ids_per_part: int = IDS_PER_PART,
 ) -> DataFrame:
-    """Merge one batch of raw orders and lines into the stored order fact, keyed by order id."""
+    """Bring the stored order fact, and nothing else, up to date after one batch of raw orders and lines.
+
+    Use either this or ``refresh_marts`` on a store, not both.
+    """
     ledger.append(batch_id, batch)
-    if batch_done(store, "fct_service_orders", batch_id):
-        return store.read("fct_service_orders")
-    models = Models(ledger.raw(), as_of)
-    batch = {k: batch.get(k, spark.createDataFrame([], RAW_SCHEMAS[k])) for k in RAW_SCHEMAS}
-    touched = _orders_to_refresh(store, models, batch)
-    run_id = attempt_id(batch_id)
-    return refresh_service_chain(store, models, touched, run_id, ("fct_service_orders",))["fct_service_orders"]
+    batches = ledger.unseen(ORDERS_UPSERTED)
+    if batches:
+        refresh = _Refresh(store, ledger, batches, as_of, ids_per_part)
+        refresh.service(refresh.models["dim_technicians"], refresh.models["dim_parts"], order_fact_only=True)
+        refresh.revision.publish([(ORDERS_UPSERTED, run) for run in batches])
+    return store.read("fct_service_orders")
+
+
+def _last_as_of(store: TableStore) -> str | None:
+    """The as-of date of the last refresh."""
+    return store.publications().where(F.col("table_name").startswith(AS_OF)).agg(
+        F.max_by("table_name", "published_at")).first()[0]
 
 
 def refresh_marts(
     spark: SparkSession, store: TableStore, ledger: RawLedger, batch_id: str, batch: Mapping[str, DataFrame],
-    as_of: date,
+    as_of: date, ids_per_part: int = IDS_PER_PART,
 ) -> dict[str, DataFrame]:
-    """Bring all eleven marts up to date after one batch; returns the stored marts."""
+    """Bring all eleven marts up to date after one batch; returns the stored marts.
+
+    Batches that were recorded before, but not refreshed because a run
+    stopped, are taken up too. ``ids_per_part`` sets how finely the marts are
+    divided and must stay the same for a store. A new as-of date judges the
+    birth dates of all customers again.
+    """
     ledger.append(batch_id, batch)
-    if batch_done(store, "_refreshed", batch_id):
-        return {name: store.read(name) for name in MARTS}
-    run_id = attempt_id(batch_id)
-    batch = {k: batch.get(k, spark.createDataFrame([], RAW_SCHEMAS[k])) for k in RAW_SCHEMAS}
-    arrived = {t for t in RAW_TABLES if batch[t].limit(1).count()}
-    stale = {name for name, sources in MART_SOURCES.items()
-             if not store.exists(name) or arrived.intersection(sources)}
-    models = Models(ledger.raw(), as_of)
-    stored: dict[str, DataFrame] = {}
-    for name in DIMENSIONS:
-        if name in stale:
-            store.write(name, models[name], run_id)
-            stored[name] = store.read_version(name, run_id, models[name].schema)
-        else:
-            stored[name] = store.read(name)
-    stored_models = Models(models.raw, as_of, {**{n: models[n] for n in ("stg_sales_transactions",
-                                                                       "stg_service_orders",
-                                                                       "stg_service_line_items")}, **stored})
-    touched = _orders_to_refresh(store, models, batch)
-    if arrived.intersection(("raw_service_orders", "raw_service_line_items", "raw_technicians", "raw_parts")) \
-            or not store.exists("mart_service_revenue"):
-        stored.update(refresh_service_chain(store, stored_models, touched, run_id))
-    else:
-        stored.update({name: store.read(name) for name in SERVICE_MARTS})
-    for name in ("fct_sales_transactions", "mart_sales_performance"):
-        if name in stale:
-            df = (stored_models["fct_sales_transactions"] if name == "fct_sales_transactions"
-                  else mm.mart_sales_performance(stored["fct_sales_transactions"]))
-            store.write(name, df, run_id)
-            stored[name] = store.read_version(name, run_id, df.schema)
-        else:
-            stored[name] = store.read(name)
-    rebuilt = [n for n in MART_SOURCES if n in stale]
-    store.publish(run_id, {name: None for name in rebuilt} | {"_refreshed": None})
-    return stored
+    batches = ledger.unseen(REFRESHED)
+    if batches:
+        refresh = _Refresh(store, ledger, batches, as_of, ids_per_part)
+        arrived, read = refresh.arrived, refresh.revision.read
+        date_moved = _last_as_of(store) != f"{AS_OF}{as_of}"
+        first = refresh.is_new("fct_service_orders")
+        refresh.plain_dimensions()
+        customers = refresh.customers(date_moved) if date_moved or "raw_customers" in arrived else None
+        vehicles = refresh.vehicles() if first or arrived & {"raw_vehicles", "raw_sales_transactions"} else None
+        if first or arrived & {"raw_customers", "raw_vehicles", "raw_sales_transactions"}:
+            refresh.sales(customers, vehicles)
+        if first or arrived & {"raw_service_orders", "raw_service_line_items", "raw_technicians", "raw_parts"}:
+            refresh.service(read("dim_technicians"), read("dim_parts"))
+        refresh.revision.publish([(REFRESHED, run) for run in batches] + [(f"{AS_OF}{as_of}", refresh.revision.run_id)])
+    return {name: store.read(name) for name in MARTS}

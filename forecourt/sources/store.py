@@ -5,13 +5,16 @@ and never touches earlier versions. A run becomes visible only when it is
 published: one small file in its own folder under ``<root>/_publications``,
 committed as a single job. Readers take the latest published version, so a failed or
 unpublished run never leaves a partial table behind.
+
+A table may also be kept in numbered parts, each with a version of its own
+(``forecourt.sources.revision``); readers then take every part's latest one.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from forecourt.session import shared_warehouse
 
 PUBLICATIONS = "_publications"
+PART = "part_no"
 WAREHOUSE_CONF = "spark.forecourt.warehouse"
 
 _LOG_SCHEMA = StructType([
@@ -28,6 +32,7 @@ _LOG_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
     StructField("row_count", LongType(), True),
     StructField("published_at", StringType(), False),
+    StructField("part", LongType(), True),
 ])
 
 # Version folders that this process wrote: the only ones it may delete.
@@ -73,7 +78,13 @@ class TableStore:
         return reader.parquet(self.version_path(table, run_id))
 
     def publish(self, run_id: str, row_counts: Mapping[str, int | None]) -> None:
-        """Make the run's tables current in one committed write.
+        """Make the run's tables current in one committed write."""
+        self.publish_all([(name, run_id, None if n is None else int(n), None) for name, n in row_counts.items()])
+
+    def publish_all(self, entries: Iterable[tuple[str, str, int | None, int | None]]) -> None:
+        """Make versions current, given as (table, run id, row count, part or None for a whole table).
+
+        A part published with a row count of 0 is empty and has no files.
 
         Each publication is its own folder, so concurrent publishers never
         share a commit; an unfinished one holds only hidden files, which
@@ -81,7 +92,7 @@ class TableStore:
         """
         seconds, fraction = divmod(time.time_ns(), 1_000_000_000)
         now = time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime(seconds)) + f".{fraction:09d}"
-        rows = [(name, run_id, None if n is None else int(n), now) for name, n in row_counts.items()]
+        rows = [(name, run_id, n, now, part) for name, run_id, n, part in entries]
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
         log.write.mode("errorifexists").parquet(f"{self.root}/{PUBLICATIONS}/p_{uuid.uuid4().hex}")
 
@@ -111,12 +122,35 @@ class TableStore:
         )
         return row[0]["run_id"] if row else None
 
+    def current_parts(self, table: str) -> dict[int | None, str]:
+        """The run that wrote each part's current version; a table stored whole is its only part, None.
+
+        A whole version replaces all parts published before it, and parts a whole version before them.
+        """
+        rows = self.publications().where(F.col("table_name") == table).groupBy("part").agg(
+            F.max_by(F.struct("run_id", "row_count", "published_at"), F.struct("published_at", "run_id")).alias("last")
+        ).collect()
+        latest = {r["part"]: r["last"] for r in rows}
+        whole = latest.pop(None, None)
+        later = {p: v for p, v in latest.items() if whole is None or v["published_at"] > whole["published_at"]}
+        if whole is not None and not later:
+            return {None: whole["run_id"]}
+        return {p: v["run_id"] for p, v in later.items() if v["row_count"] != 0}
+
+    def part_path(self, table: str, run_id: str, part: int | None) -> str:
+        path = self.version_path(table, run_id)
+        return path if part is None else f"{path}/{PART}={part}"
+
+    def read_parts(self, table: str, parts: Mapping[int | None, str]) -> DataFrame:
+        """The given parts of a table, each in the version of the given run."""
+        return self.spark.read.parquet(*[self.part_path(table, run, part) for part, run in parts.items()])
+
     def read(self, table: str) -> DataFrame:
         """The latest published version of a table."""
-        run_id = self.current_run(table)
-        if run_id is None:
+        parts = self.current_parts(table)
+        if not parts:
             raise FileNotFoundError(f"no published version of {table} under {self.root}")
-        return self.read_version(table, run_id)
+        return self.read_parts(table, parts)
 
     def exists(self, table: str) -> bool:
         return self.current_run(table) is not None
@@ -134,9 +168,8 @@ class TableStore:
         build of it is under way. If the publications can't be read, it fails
         and deletes nothing.
         """
-        latest = self.publications().groupBy("table_name").agg(
-            F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")).collect()
-        current = {self.version_path(r["table_name"], r["run_id"]) for r in latest}
+        tables = [r["table_name"] for r in self.publications().select("table_name").distinct().collect()]
+        current = {self.part_path(t, run, part) for t in tables for part, run in self.current_parts(t).items()}
         stale = sorted(p for p in _WRITTEN if p.startswith(f"{self.root}/") and p not in current)
         context = self.spark.sparkContext
         for p in stale:
@@ -145,6 +178,17 @@ class TableStore:
             _WRITTEN.discard(p)
         return stale
 
+    def write_parts(self, table: str, df: DataFrame, run_id: str) -> set[int]:
+        """Write a version in parts by the column ``part_no``; returns the parts that have rows."""
+        path = self.write(table, df.repartition(PART), run_id, [PART])
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        names = [f.getPath().getName() for f in folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(folder)]
+        parts = {int(n.split("=")[1]) for n in names if n.startswith(f"{PART}=")}
+        _WRITTEN.discard(path)
+        _WRITTEN.update(self.part_path(table, run_id, part) for part in parts)
+        return parts
+
     def stored_rows(self, table: str) -> int:
         """Rows in all versions of a table that lie in storage, published or not."""
         return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{table}").count()
