@@ -60,7 +60,7 @@ def run_quality_suite(
     The models are written once as an unpublished run and checked from there.
     """
     store = TableStore(spark, warehouse)
-    models = build.materialize_models(_raw(spark, root), store, resolve_as_of(spark, as_of), new_run_id())
+    models = build.store_checked_models(_raw(spark, root), store, resolve_as_of(spark, as_of), new_run_id())
     return run_dealership_suite(models)
 
 

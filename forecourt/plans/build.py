@@ -8,7 +8,7 @@ the lineage a lost executor would have to replay.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.plans import marts as mm
 from forecourt.plans import staging as st
-from forecourt.plans.suite import run_dealership_suite
+from forecourt.plans.suite import CHECKED_COLUMNS, run_dealership_suite
 from forecourt.sources import TableStore, new_run_id, publish_views, row_counts
 
 STAGING_MODELS = (
@@ -161,6 +161,26 @@ def materialize_models(raw: Mapping[str, DataFrame], store: TableStore, as_of: d
     return models
 
 
+def store_checked_models(
+    raw: Mapping[str, DataFrame], store: TableStore, as_of: date, run_id: str, whole: Collection[str] = ()
+) -> Models:
+    """Write, of every model that has checks, the columns that they read (unpublished), and return the stored models.
+
+    Models named in ``whole`` are written with all their columns. Dimensions
+    and intermediate models are computed from the raw tables, not from the
+    stored staging models, which lack most columns.
+    """
+    def checked(models: Models, names: Collection[str]) -> dict[str, DataFrame]:
+        return {name: models[name] if name in whole else models[name].select(*CHECKED_COLUMNS[name])
+                for name in names if name in whole or name in CHECKED_COLUMNS}
+
+    stored = _write_layer(store, run_id, checked(Models(raw, as_of), STAGING_MODELS + INTERMEDIATE_MODELS + DIMENSIONS))
+    dimensions = {name: stored[name] for name in DIMENSIONS}
+    stored |= _write_layer(store, run_id, checked(Models(raw, as_of, dimensions), FACTS))
+    stored |= _write_layer(store, run_id, checked(Models(raw, as_of, stored), ROLLUPS))
+    return Models(raw, as_of, stored)
+
+
 def staging_views(models: Models) -> dict[str, DataFrame]:
     """The staging and intermediate models, to publish as temp views."""
     return {name: models[name] for name in STAGING_MODELS + INTERMEDIATE_MODELS}
@@ -207,9 +227,9 @@ def full_build(
     Returns (published, check report with a ``published`` column).
     """
     run_id = run_id or new_run_id()
-    models = materialize_models(raw, store, as_of, run_id)
+    models = store_checked_models(raw, store, as_of, run_id, whole=MARTS)
     stored = {name: models[name] for name in MARTS}
-    publish_views(staging_views(models))
+    publish_views(staging_views(Models(raw, as_of)))
     report_rows = run_dealership_suite(models).orderBy("check_order").collect()
     blocked = any(r["status"] == "error" for r in report_rows)
     if not blocked:

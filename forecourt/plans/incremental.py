@@ -21,6 +21,7 @@ Every mart then equals a full build over all rows received.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from forecourt import functions as fx
 from forecourt.plans import marts as mm
 from forecourt.plans import staging as st
-from forecourt.plans.build import MARTS, Models
+from forecourt.plans.build import MARTS, WRITE_PARALLELISM, Models
 from forecourt.sources import RAW_SCHEMAS, RAW_TABLES, TableStore, new_run_id
 from forecourt.sources.revision import Revision, with_keys_of
 
@@ -132,11 +133,11 @@ class _Refresh:
     def is_new(self, mart: str) -> bool:
         return not self.revision.parts(mart)
 
-    def plain_dimensions(self) -> None:
-        for mart, (source, key) in PLAIN_DIMENSIONS.items():
-            if source in self.arrived or self.is_new(mart):
-                ids = self.batch.raw[source].select(key).distinct()
-                self._replace(mart, ids, with_keys_of(self.models[mart], ids), key)
+    def plain_dimension(self, mart: str) -> None:
+        source, key = PLAIN_DIMENSIONS[mart]
+        if source in self.arrived or self.is_new(mart):
+            ids = self.batch.raw[source].select(key).distinct()
+            self._replace(mart, ids, with_keys_of(self.models[mart], ids), key)
 
     def _restaged(
         self, source: str, key: str, reentry: Sequence[str], stage: Callable[[DataFrame], DataFrame], arrived: DataFrame
@@ -289,12 +290,19 @@ def refresh_marts(
         arrived, read = refresh.arrived, refresh.revision.read
         date_moved = _last_as_of(store) != f"{AS_OF}{as_of}"
         first = refresh.is_new("fct_service_orders")
-        refresh.plain_dimensions()
-        customers = refresh.customers(date_moved) if date_moved or "raw_customers" in arrived else None
-        vehicles = refresh.vehicles() if first or arrived & {"raw_vehicles", "raw_sales_transactions"} else None
-        if first or arrived & {"raw_customers", "raw_vehicles", "raw_sales_transactions"}:
-            refresh.sales(customers, vehicles)
-        if first or arrived & {"raw_service_orders", "raw_service_line_items", "raw_technicians", "raw_parts"}:
-            refresh.service(read("dim_technicians"), read("dim_parts"))
+        sales_arrived = first or arrived & {"raw_vehicles", "raw_sales_transactions"}
+        # Marts of one layer don't depend on each other and are refreshed at the same time.
+        with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+            vehicles = pool.submit(refresh.vehicles) if sales_arrived else None
+            customers = pool.submit(refresh.customers, date_moved) if date_moved or "raw_customers" in arrived else None
+            list(pool.map(refresh.plain_dimension, PLAIN_DIMENSIONS))
+            customer_ids, vehicle_ids = (ids and ids.result() for ids in (customers, vehicles))
+            facts = []
+            if sales_arrived or "raw_customers" in arrived:
+                facts.append(pool.submit(refresh.sales, customer_ids, vehicle_ids))
+            if first or arrived & {"raw_service_orders", "raw_service_line_items", "raw_technicians", "raw_parts"}:
+                facts.append(pool.submit(refresh.service, read("dim_technicians"), read("dim_parts")))
+            for fact in facts:
+                fact.result()
         refresh.revision.publish([(REFRESHED, run) for run in batches] + [(f"{AS_OF}{as_of}", refresh.revision.run_id)])
     return {name: store.read(name) for name in MARTS}

@@ -50,6 +50,36 @@ MODEL_KEYS = {
     "fct_service_line_items": "line_item_id",
 }
 
+# What the checks read of each model; the two rollups have no checks.
+CHECKED_COLUMNS = {
+    "stg_dealerships": ["dealership_id"],
+    "stg_salespeople": ["salesperson_id", "dealership_id"],
+    "stg_technicians": ["technician_id", "dealership_id"],
+    "stg_customers": ["customer_id", "email_cleaned", "is_valid_email", "is_valid_date_of_birth"],
+    "stg_leads": ["lead_id", "customer_id"],
+    "stg_vehicles": ["vehicle_id", "vin", "dealership_id", "title_status"],
+    "stg_sales_transactions": ["transaction_id", "customer_id", "vehicle_id", "financing_type"],
+    "stg_parts": ["part_id"],
+    "stg_service_orders": ["service_order_id", "technician_id", "vehicle_id"],
+    "stg_service_line_items": ["line_item_id", "service_order_id", "part_id", "quantity", "unit_price", "line_total"],
+    "stg_payments": ["payment_id", "reference_type", "reference_id", "amount"],
+    "int_customer_dedup": ["customer_id"],
+    "int_service_order_totals": ["service_order_id"],
+    "int_vehicle_sale_status": ["vehicle_id"],
+    "dim_dealerships": ["dealership_id"],
+    "dim_salespeople": ["salesperson_id", "phone"],
+    "dim_technicians": ["technician_id"],
+    "dim_customers": ["customer_id", "email", "is_valid_email", "phone"],
+    "dim_vehicles": ["vehicle_id", "acquisition_date", "condition", "title_status", "status", "status_matches",
+                     "is_valid_pricing", "is_duplicate_vin"],
+    "dim_parts": ["part_id", "is_valid_pricing", "is_valid_quantity"],
+    "fct_sales_transactions": ["transaction_id", "customer_id", "vehicle_id", "sale_date", "sale_price",
+                               "financing_type", "sale_status"],
+    "fct_service_orders": ["service_order_id", "technician_id", "started_at", "completed_at", "has_timestamp_anomaly",
+                           "status", "total_amount"],
+    "fct_service_line_items": ["line_item_id", "service_order_id", "part_id", "line_total", "is_valid_line"],
+}
+
 
 def dealership_checks(m: dict[str, DataFrame]) -> list[Check]:
     """All 88 checks over a dictionary of the 25 models."""

@@ -1,6 +1,10 @@
 from collections import Counter
+from datetime import date
 
 from forecourt import jobs
+from forecourt.plans import build
+from forecourt.plans.suite import run_dealership_suite
+from forecourt.sources import TableStore, load_sources
 
 
 def test_suite_report_and_failure_rows_agree(spark, data_dir):
@@ -20,10 +24,17 @@ def test_audit_has_every_section(spark, data_dir):
 
 
 def test_full_build_on_delivered_tables_is_blocked(spark, data_dir, scratch_dir):
-    from forecourt.sources import TableStore
-
     report = jobs.full_build(spark, f"{data_dir}/sf0.001", warehouse=f"{scratch_dir}/marts").collect()
     assert len(report) == 88
     assert {r.published for r in report} == {False}
     assert any(r.status == "error" for r in report)
     assert TableStore(spark, f"{scratch_dir}/marts").current_run("fct_service_orders") is None
+
+
+def test_checks_on_stored_columns_equal_checks_on_whole_models(spark, scratch_dir, data_dir):
+    raw, store = load_sources(spark, f"{data_dir}/odd"), TableStore(spark, scratch_dir)
+    stored = build.store_checked_models(raw, store, date(2026, 1, 1), "run")
+    assert "description" not in stored["stg_service_line_items"].columns
+    reports = [sorted(map(tuple, run_dealership_suite(m).collect()))
+               for m in (stored, build.materialize_models(raw, store, date(2026, 1, 1), "whole"))]
+    assert reports[0] == reports[1] and len(reports[0]) == 88
