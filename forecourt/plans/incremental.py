@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from forecourt import functions as fx
 from forecourt.plans import marts as mm
 from forecourt.plans import staging as st
-from forecourt.plans.build import MARTS, WRITE_PARALLELISM, Models
+from forecourt.plans.build import MARTS, Models
 from forecourt.sources import RAW_SCHEMAS, RAW_TABLES, TableStore, new_run_id
 from forecourt.sources.revision import Revision, with_keys_of
 
@@ -43,6 +43,9 @@ ATTEMPT_SEP = "~"
 # Ids that share one part of a stored mart: a part then holds some hundred megabytes.
 IDS_PER_PART = 2_000_000
 
+# How many marts are refreshed at the same time; each holds plans and broadcast tables in the driver's memory.
+MARTS_AT_ONCE = 2
+
 # Dimensions whose rows depend on nothing but their own raw row.
 PLAIN_DIMENSIONS = {
     "dim_dealerships": ("raw_dealerships", "dealership_id"),
@@ -168,7 +171,7 @@ class _Refresh:
         groups = self.revision.keep("groups_of_customers", with_keys_of(stored, ids).select(*keys).unionByName(
             now.select(*keys)).distinct())
         members = with_keys_of(with_keys_of(stored, groups), ids, "left_anti").unionByName(now)
-        self._replace(mart, groups, mm.dim_customers(members), "customer_id")
+        self._replace(mart, groups, self.revision.keep("customers_now", mm.dim_customers(members)), "customer_id")
         return ids
 
     def vehicles(self) -> DataFrame:
@@ -187,7 +190,7 @@ class _Refresh:
         members = self.revision.keep("members_of_vehicles", with_keys_of(
             with_keys_of(stored, groups), ids, "left_anti").unionByName(staged))
         sales = with_keys_of(self.models["stg_sales_transactions"], members.select("vehicle_id").distinct())
-        self._replace(mart, groups, mm.dim_vehicles(members, sales), "vehicle_id")
+        self._replace(mart, groups, self.revision.keep("vehicles_now", mm.dim_vehicles(members, sales)), "vehicle_id")
         return ids
 
     def _rollup(
@@ -198,7 +201,7 @@ class _Refresh:
         facts = self.revision.read(fact).withColumn(month_name, month)
         rows = changed if before is None else changed.unionByName(before)
         groups = self.revision.keep(f"groups_of_{mart}", rows.select(month.alias(month_name), *others).distinct())
-        rows = roll_up(with_keys_of(facts, groups).drop(month_name))
+        rows = self.revision.keep(f"rows_of_{mart}", roll_up(with_keys_of(facts, groups).drop(month_name)))
         self.revision.replace_rows(mart, groups, rows, F.year(month_name))
 
     def sales(self, customer_ids: DataFrame | None, vehicle_ids: DataFrame | None) -> None:
@@ -244,7 +247,8 @@ class _Refresh:
         rows = self.revision.keep("orders_now", scoped[mart])
         self._replace(mart, touched, rows, key)
         if not order_fact_only:
-            self._replace("fct_service_line_items", touched, scoped["fct_service_line_items"], key)
+            lines_now = self.revision.keep("lines_now", scoped["fct_service_line_items"])
+            self._replace("fct_service_line_items", touched, lines_now, key)
             self._rollup("mart_service_revenue", mart, "service_month", fx.month_start_timestamp("started_at"),
                          ["dealership_id"], before, rows, mm.mart_service_revenue)
 
@@ -292,7 +296,7 @@ def refresh_marts(
         first = refresh.is_new("fct_service_orders")
         sales_arrived = first or arrived & {"raw_vehicles", "raw_sales_transactions"}
         # Marts of one layer don't depend on each other and are refreshed at the same time.
-        with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        with ThreadPoolExecutor(max_workers=MARTS_AT_ONCE) as pool:
             vehicles = pool.submit(refresh.vehicles) if sales_arrived else None
             customers = pool.submit(refresh.customers, date_moved) if date_moved or "raw_customers" in arrived else None
             list(pool.map(refresh.plain_dimension, PLAIN_DIMENSIONS))
