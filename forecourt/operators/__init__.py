@@ -6,6 +6,8 @@ from forecourt.operators.dedupe import (
     duplicate_keys,
     flag_duplicates,
     group_stats,
+    repeated_hashes,
+    treat_repeated,
 )
 from forecourt.operators.keys import (
     cascade_drop,
@@ -47,7 +49,9 @@ __all__ = [
     "reconcile_totals",
     "repair_interval",
     "recompute_total",
+    "repeated_hashes",
     "resolve_polymorphic",
     "sum_by_key",
+    "treat_repeated",
     "within_tolerance",
 ]

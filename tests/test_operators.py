@@ -17,7 +17,9 @@ from forecourt.operators import (
     reconcile_totals,
     recompute_total,
     repair_interval,
+    repeated_hashes,
     resolve_polymorphic,
+    treat_repeated,
 )
 from forecourt.quality import check_no_future_date, check_positive_value, check_valid_phone_format, run_checks
 
@@ -106,3 +108,18 @@ def test_row_checks(spark):
         check_no_future_date(df, "d", date(2026, 1, 1), "t"),
     ]).collect()}
     assert report == {"positive_value": 2, "valid_phone_format": 2, "no_future_date": 1}
+
+
+def test_only_rows_with_repeated_keys_are_treated_together(spark):
+    rows = [(1, "a", "x"), (2, "a", "x"), (3, None, "x"), (4, None, "x"), (5, "b", None), (6, None, None), (6, "c", "y")]
+    df, keys, given = spark.createDataFrame(rows, "id long, k string, l string"), ["k", "l"], []
+
+    def link(part):
+        given.append(sorted(r.id for r in part.collect()))
+        return assign_canonical_id(part, "id", keys)
+
+    alone = {"canonical_id": F.col("id"), "is_likely_duplicate": F.lit(False)}
+    got = treat_repeated(df, keys, repeated_hashes(df, keys), link, alone)
+    whole = treat_repeated(df, keys, None, link)
+    assert given == [[1, 2, 3, 4], [1, 2, 3, 4, 5, 6, 6]]
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))

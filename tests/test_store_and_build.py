@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.plans import build
 from forecourt.plans.build import MARTS, build_marts, full_build
 from forecourt.sources import SchemaMismatch, TableStore, load_sources
 from scenario import raw_tables
@@ -145,3 +146,17 @@ def test_incremental_refresh_with_partial_batches_equals_full_build(spark, scrat
         got = sorted(map(tuple, store.read(name).select(*full[name].columns).collect()))
         assert got == sorted(map(tuple, full[name].collect())), name
     assert store.read("fct_service_orders").first().total_amount == 48.0
+
+
+@pytest.mark.parametrize("most", [0, build.MOST_REPEATED])
+def test_stored_dimensions_equal_the_models_however_many_keys_repeat(spark, data_dir, scratch_dir, monkeypatch, most):
+    monkeypatch.setattr(build, "MOST_REPEATED", most)
+    raw = load_sources(spark, f"{data_dir}/sf0.001")
+    # Every third customer and vehicle comes again under a new id (made up for the test).
+    again = {t: raw[t].unionByName(raw[t].where(F.col(c) % 3 == 0).withColumn(c, F.col(c) + 900_000_000))
+             for t, c in (("raw_customers", "customer_id"), ("raw_vehicles", "vehicle_id"))}
+    lazy = build.build_models(raw | again, AS_OF)
+    _, stored = build.write_marts(raw | again, TableStore(spark, scratch_dir), AS_OF, "r1")
+    for name in ("dim_customers", "dim_vehicles"):
+        assert stored[name].count() == lazy[name].count()
+        assert stored[name].exceptAll(lazy[name]).isEmpty()
