@@ -48,6 +48,25 @@ def test_replaced_rows_touch_only_the_parts_that_differ(spark, scratch_dir):
     assert store.read("t").collect() == [(7, "again")]
 
 
+def test_a_replacement_notices_moved_values_and_keeps_only_keys(spark, scratch_dir):
+    store, schema, part = TableStore(spark, scratch_dir), "id long, a string, b string", F.floor(F.col("id") / 10)
+    rows = [(i, "x", None) for i in range(40)]
+    revision = Revision(store, "first")
+    revision.replace_rows("t", spark.createDataFrame([], "id long"), spark.createDataFrame(rows, schema), part)
+    revision.publish()
+    kept = []
+
+    class Watched(Revision):
+        def keep(self, name, df):
+            kept.append(df.columns)
+            return super().keep(name, df)
+
+    # a value that moves to the next column and a doubled row are differences; rows in another order are none
+    moved = [(i, None, "x") if i == 5 else (i, "x", None) for i in reversed(range(40))] + [(25, "x", None)]
+    written = Watched(store, "second").replace_rows("t", spark.range(100), spark.createDataFrame(moved, schema), part)
+    assert written == [0, 2] and kept == [["id"]]
+
+
 def test_an_unpublished_revision_changes_nothing(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.merge("t", spark.range(5), ["id"], "whole")
