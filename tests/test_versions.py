@@ -1,6 +1,6 @@
 """Clean-up of table versions and comparison of builds."""
 
-from forecourt.plans.compare import changed_rows
+from forecourt.plans.compare import changed_rows, differing_slots, rows_at
 from forecourt.sources import TableStore, new_run_id
 
 
@@ -26,3 +26,15 @@ def test_changes_between_builds(spark):
            for r in changed_rows(old, new, ["k", "j"]).collect()}
     assert out == {1: ("changed", "a", "A"), 2: ("changed", None, "b"), 3: ("removed", "x", None), None: ("added", None, "new")}
     assert changed_rows(new, new, ["k", "j"]).count() == 0
+
+
+def test_only_rows_that_differ_are_compared_whole(spark):
+    old = spark.range(1000).selectExpr("id k", "if(id = 7, null, 'a') v", "if(id = 7, 'a', null) w")
+    new = spark.range(1, 1001).selectExpr("id k", "if(id = 8, 'b', 'a') v", "string(null) w")
+    slots = differing_slots(old, new, ["k"])
+    left = [rows_at(df, ["k"], slots) for df in (old, new)]
+    assert [sorted(r["k"] for r in df.collect()) for df in left] == [[0, 7, 8], [7, 8, 1000]]
+    assert {(r["k"], r["change"]) for r in changed_rows(*left, ["k"]).collect()} == {
+        (0, "removed"), (7, "changed"), (8, "changed"), (1000, "added")}
+    twice = new.unionByName(new)
+    assert differing_slots(twice, twice, ["k"]).count() == 0 and rows_at(new, ["k"], differing_slots(old, twice, ["k"])).count() == 1000
