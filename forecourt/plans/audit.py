@@ -12,6 +12,12 @@ from forecourt.plans.rules import unreconciled_order_totals
 PHONE_SAMPLE = 8
 STATE_SAMPLE = 12
 VARIANCE_SAMPLE = 5
+# Columns of the marts that the previews of cleaned values read.
+AUDITED_COLUMNS = {
+    "dim_customers": ["customer_id", "phone", "state"],
+    "fct_service_orders": ["service_order_id", "total_amount"],
+    "fct_service_line_items": ["service_order_id", "line_total", "is_valid_line"],
+}
 
 
 def raw_phone_sample(raw_customers: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def test_audit_has_every_section(spark, data_dir):
             ("duplicate_vin", "before"), ("order_total_variance", "before")} <= got
 
 
+def test_audit_reads_stored_marts_instead_of_joining_all_their_sources_at_once(spark, data_dir):
+    plan = jobs.data_quality_audit(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # One join per variance preview: orders with the sums of their lines.
+    assert plan.count("Join ") == 2 and "Window" not in plan
+
+
 def test_full_build_on_delivered_tables_is_blocked(spark, data_dir, scratch_dir):
     report = jobs.full_build(spark, f"{data_dir}/sf0.001", warehouse=f"{scratch_dir}/marts").collect()
     assert len(report) == 88
